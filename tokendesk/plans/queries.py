@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tokendesk.operators import cases, evaluation, extract, features, planning, quality, tax
+from tokendesk.operators import cases, evaluation, extract, features, planning, quality, reports, tax
 from tokendesk.plans.desk import Desk
 
 # ----------------------------------------------------------------------------- extract
@@ -241,6 +241,25 @@ def reviewer_sla_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cases.reviewer_sla_performance(Desk(spark, tables_dir).case_log)
 
 
+# ----------------------------------------------------------------------------- reports
+
+
+def run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The run-metrics record of all stages, on the stand-in anomaly score."""
+    d = Desk(spark, tables_dir)
+    return reports.run_metrics(
+        quality.quality_report(d.best),
+        planning.variance_summary(d.flash_report),
+        d.tax_summary,
+        d.aml_summary,
+        cases.case_summary(d.case_log),
+    )
+
+
+def kpi_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.kpi_table(run_metrics(spark, tables_dir))
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in (
     "DataFrame", "SparkSession", "Desk", "annotations", "cases", "evaluation", "extract",
-    "features", "planning", "quality", "tax")]
+    "features", "planning", "quality", "reports", "tax")]
