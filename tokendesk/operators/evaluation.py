@@ -55,7 +55,14 @@ def exact_quantile(values: DataFrame, col: str, q: float,
     Equals ``percentile(col, q)``. Each narrowing pass is one aggregate; the range shrinks by about
     ``accuracy / 4`` per pass, so a few passes suffice at any size.
     """
-    x = values.select(F.col(col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    x = values.select(F.col(col).cast("double").alias("_v")).where(F.col("_v").isNotNull()).persist()
+    try:
+        return _exact_quantile(x, q, max_rows, accuracy)
+    finally:
+        x.unpersist()
+
+
+def _exact_quantile(x: DataFrame, q: float, max_rows: int, accuracy: int) -> float | None:
     n = x.count()
     if n == 0:
         return None
