@@ -37,40 +37,69 @@ def client_trades(clean: DataFrame) -> DataFrame:
     )
 
 
+def ordered_chunks(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """Tag rows with ``name``: the index of their range of the total order ``order``.
+
+    Range partitioning splits the order into balanced, contiguous chunks, so a large account is
+    spread over several chunks; the tagged rows are checkpointed so the assignment stays fixed.
+    """
+    return df.repartitionByRange(*order).withColumn(name, F.spark_partition_id()).checkpoint()
+
+
 def fifo_positions(trades: DataFrame) -> DataFrame:
     """Per trade, its place on the account's cumulative-quantity axis.
 
     Adds ``is_buy``, ``pos`` (``B`` for a buy, ``E`` for a sell), ``pos_start`` (``B - q`` or
     ``E_prev``) and, for sells, ``dropped`` (quantity of this sell that found no open lot).
+
+    Two-level scan: running totals within each chunk of an account's time order, plus per-chunk
+    offsets from a small table with one row per (account, chunk).
     """
-    order = Window.partitionBy(*ACCOUNT).orderBy("timestamp", "event_id")
-    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_buy = F.col("side") == "BUY"
     qty = F.col("quantity").cast(RUNNING)
     zero = F.lit(0).cast(RUNNING)
-    staged = trades.withColumns(
-        {
-            "is_buy": is_buy,
-            "_b": F.sum(F.when(is_buy, qty).otherwise(zero)).over(upto),
-            "_s": F.sum(F.when(is_buy, zero).otherwise(qty)).over(upto),
-        }
+    chunked = ordered_chunks(
+        trades.withColumns({"is_buy": is_buy,
+                            "_bq": F.when(is_buy, qty).otherwise(zero),
+                            "_sq": F.when(is_buy, zero).otherwise(qty)}),
+        [*[F.col(c) for c in ACCOUNT], F.col("timestamp"), F.col("event_id")],
+        "_chunk",
     )
-    staged = staged.withColumn(
-        "_d", F.greatest(zero, F.max(F.col("_s") - F.col("_b")).over(upto)).cast(RUNNING)
+    local = Window.partitionBy(*ACCOUNT, "_chunk").orderBy("timestamp", "event_id")
+    upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = local.rowsBetween(Window.unboundedPreceding, -1)
+    rows = chunked.withColumns({"_bl": F.sum("_bq").over(upto), "_sl": F.sum("_sq").over(upto)})
+    rows = rows.withColumns({
+        "_ml": F.max(F.col("_sl") - F.col("_bl")).over(upto),
+        "_ml_prev": F.max(F.col("_sl") - F.col("_bl")).over(before),
+    })
+    totals = rows.groupBy(*ACCOUNT, "_chunk").agg(
+        F.sum("_bq").alias("_tb"), F.sum("_sq").alias("_ts"), F.max(F.col("_sl") - F.col("_bl")).alias("_mx")
     )
-    staged = staged.withColumn("_e", (F.col("_s") - F.col("_d")).cast(RUNNING))
-    staged = staged.withColumns(
-        {
-            "_e_prev": F.lag("_e", 1, 0).over(order).cast(RUNNING),
-            "_d_prev": F.lag("_d", 1, 0).over(order).cast(RUNNING),
-        }
+    earlier = Window.partitionBy(*ACCOUNT).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *ACCOUNT, "_chunk", "_mx",
+        F.coalesce(F.sum("_tb").over(earlier), zero).cast(RUNNING).alias("_ob"),
+        F.coalesce(F.sum("_ts").over(earlier), zero).cast(RUNNING).alias("_os"),
     )
-    return staged.select(
+    offsets = offsets.withColumn(
+        "_db",
+        F.greatest(zero, F.max(F.col("_os") - F.col("_ob") + F.col("_mx")).over(earlier)).cast(RUNNING),
+    ).drop("_mx")
+    joined = rows.join(offsets, [*ACCOUNT, "_chunk"], "inner")
+    gap = F.col("_os") - F.col("_ob")
+    b = F.col("_ob") + F.col("_bl")
+    s_ = F.col("_os") + F.col("_sl")
+    d = F.greatest(F.col("_db"), gap + F.col("_ml"), zero)
+    d_prev = F.greatest(F.col("_db"), gap + F.col("_ml_prev"), zero)
+    e = s_ - d
+    e_prev = s_ - F.col("_sq") - d_prev
+    return joined.select(
         *trades.columns,
         "is_buy",
-        F.when(F.col("is_buy"), F.col("_b")).otherwise(F.col("_e")).alias("pos"),
-        F.when(F.col("is_buy"), F.col("_b") - qty).otherwise(F.col("_e_prev")).cast(RUNNING).alias("pos_start"),
-        F.when(F.col("is_buy"), zero).otherwise(F.col("_d") - F.col("_d_prev")).cast(RUNNING).alias("dropped"),
+        F.when(F.col("is_buy"), b).otherwise(e).cast(RUNNING).alias("pos"),
+        F.when(F.col("is_buy"), b - qty).otherwise(e_prev).cast(RUNNING).alias("pos_start"),
+        F.when(F.col("is_buy"), zero).otherwise(d - d_prev).cast(RUNNING).alias("dropped"),
     )
 
 
@@ -78,26 +107,59 @@ def fifo_segments(positions: DataFrame) -> DataFrame:
     """Every piece of the cumulative axis between consecutive end points, with its owning buy and sell.
 
     ``sell_event_id`` is null for pieces above the last matched sale: inventory still open.
+
+    End points are split into contiguous chunks of the (account, position) order. Within a chunk a
+    descending scan carries the nearest buy and sell at or above each point; a point with none in
+    its own chunk takes the lowest one of the nearest higher chunk, from a table with one row per
+    (account, chunk).
     """
-    desc = Window.partitionBy(*ACCOUNT).orderBy(
+    chunked = ordered_chunks(
+        positions.select(
+            *ACCOUNT, "pos", "timestamp", "event_id", "is_buy",
+            F.struct("event_id", "timestamp", "price_usd").alias("_me"),
+        ),
+        [*[F.col(c) for c in ACCOUNT], F.col("pos"), F.col("timestamp"), F.col("event_id")],
+        "_chunk",
+    )
+    desc = Window.partitionBy(*ACCOUNT, "_chunk").orderBy(
         F.col("pos").desc(), F.col("timestamp").desc(), F.col("event_id").desc()
     )
     upto = desc.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    def carried(value: Column, buy: bool) -> Column:
-        side = F.col("is_buy") if buy else ~F.col("is_buy")
-        return F.last(F.when(side, value), ignorenulls=True).over(upto)
-
-    size = (F.col("pos") - F.lead("pos", 1, 0).over(desc)).cast(QTY)
-    return positions.select(
+    buy_me = F.when(F.col("is_buy"), F.col("_me"))
+    sell_me = F.when(~F.col("is_buy"), F.col("_me"))
+    rows = chunked.select(
+        *ACCOUNT, "_chunk", "pos",
+        F.last(buy_me, ignorenulls=True).over(upto).alias("_buy"),
+        F.last(sell_me, ignorenulls=True).over(upto).alias("_sell"),
+        F.lead("pos", 1).over(desc).alias("_next"),
+    )
+    point = F.struct("pos", "timestamp", "event_id")
+    summary = chunked.groupBy(*ACCOUNT, "_chunk").agg(
+        F.min_by(buy_me, F.when(F.col("is_buy"), point)).alias("_low_buy"),
+        F.min_by(sell_me, F.when(~F.col("is_buy"), point)).alias("_low_sell"),
+        F.max("pos").alias("_top"),
+    )
+    higher = Window.partitionBy(*ACCOUNT).orderBy(F.col("_chunk").desc())
+    above = higher.rowsBetween(Window.unboundedPreceding, -1)
+    carries = summary.select(
+        *ACCOUNT, "_chunk",
+        F.last("_low_buy", ignorenulls=True).over(above).alias("_carry_buy"),
+        F.last("_low_sell", ignorenulls=True).over(above).alias("_carry_sell"),
+        F.lead("_top", 1).over(higher).alias("_below_top"),
+    )
+    joined = rows.join(carries, [*ACCOUNT, "_chunk"], "inner")
+    buy = F.coalesce(F.col("_buy"), F.col("_carry_buy"))
+    sell = F.coalesce(F.col("_sell"), F.col("_carry_sell"))
+    size = (F.col("pos") - F.coalesce(F.col("_next"), F.col("_below_top"), F.lit(0))).cast(QTY)
+    return joined.select(
         *ACCOUNT,
         size.alias("quantity"),
-        carried(F.col("event_id"), True).alias("buy_event_id"),
-        carried(F.col("timestamp"), True).alias("buy_date"),
-        carried(F.col("price_usd"), True).alias("buy_price_usd"),
-        carried(F.col("event_id"), False).alias("sell_event_id"),
-        carried(F.col("timestamp"), False).alias("sell_date"),
-        carried(F.col("price_usd"), False).alias("sell_price_usd"),
+        buy["event_id"].alias("buy_event_id"),
+        buy["timestamp"].alias("buy_date"),
+        buy["price_usd"].alias("buy_price_usd"),
+        sell["event_id"].alias("sell_event_id"),
+        sell["timestamp"].alias("sell_date"),
+        sell["price_usd"].alias("sell_price_usd"),
     ).where((F.col("quantity") > 0) & F.col("buy_event_id").isNotNull())
 
 
