@@ -74,11 +74,16 @@ def normalize_ledger(ledger: DataFrame) -> DataFrame:
     """Raw ledger rows to the normalized schema; one output row per input row, copies included.
 
     Values stay raw text. The side is BUY only for the exact inflow directions; the counterparty is
-    the memo's external wallet (``wallet_from`` on a buy, else ``wallet_to``).
+    the memo's external wallet (``wallet_from`` on a buy, else ``wallet_to``). The memo is parsed
+    once per row (``json_tuple``); an unparseable memo gives nulls.
     """
-    memo = parsed_memo(F.col("memo_json"))
+    memo_cols = [f"_m_{name}" for name in MEMO_FIELDS]
+    parsed = ledger.select(
+        "event_id", "timestamp", "symbol", "direction", "quantity", "price_usd", "ingested_at",
+        F.json_tuple("memo_json", *MEMO_FIELDS).alias(*memo_cols),
+    )
     side = F.when(F.col("direction").isin(*INFLOW_DIRECTIONS), "BUY").otherwise("SELL")
-    return ledger.select(
+    return parsed.select(
         F.lit(LEDGER_SOURCE).alias("source"),
         "event_id",
         "timestamp",
@@ -87,9 +92,10 @@ def normalize_ledger(ledger: DataFrame) -> DataFrame:
         "quantity",
         "price_usd",
         F.lit(None).cast("string").alias("client_id"),
-        F.when(side == "BUY", memo["wallet_from"]).otherwise(memo["wallet_to"]).alias("counterparty"),
-        memo["chain"].alias("chain_or_broker"),
-        memo["settlement_ref"].alias("settlement_ref"),
+        F.when(F.col("direction").isin(*INFLOW_DIRECTIONS), F.col("_m_wallet_from"))
+        .otherwise(F.col("_m_wallet_to")).alias("counterparty"),
+        F.col("_m_chain").alias("chain_or_broker"),
+        F.col("_m_settlement_ref").alias("settlement_ref"),
         F.lit(1.0).alias("extraction_confidence"),
         F.col("ingested_at").alias("received_at"),
     )
@@ -181,8 +187,12 @@ def file_offsets(lines: DataFrame) -> DataFrame:
 def normalize_confirmations(lines: DataFrame, templates=TEMPLATES,
                             confidence: float = TEMPLATE_CONFIDENCE) -> DataFrame:
     """Matched confirmation lines as normalized transactions, ids numbered across files."""
-    extracted = extract_confirmations(lines, templates, confidence).where("matched")
-    numbered = extracted.join(file_offsets(lines), "feed_file", "inner")
+    return normalize_extracted(extract_confirmations(lines, templates, confidence), confidence)
+
+
+def normalize_extracted(extracted: DataFrame, confidence: float = TEMPLATE_CONFIDENCE) -> DataFrame:
+    """Normalized transactions from the output of :func:`extract_confirmations` (all lines)."""
+    numbered = extracted.where("matched").join(file_offsets(extracted), "feed_file", "inner")
     line_number = F.col("line_no") + F.col("_offset")
     return numbered.select(
         F.lit(BROKER_SOURCE).alias("source"),
@@ -211,12 +221,16 @@ def union_feeds(*frames: DataFrame) -> DataFrame:
 
 
 def extraction_report(ledger: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row of extract-stage counts; total = blank + matched + unmatched.
+    """One row of extract-stage counts; total = blank + matched + unmatched."""
+    return extraction_counts(extract_confirmations(lines), ledger)
+
+
+def extraction_counts(extracted: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Extract-stage counts from the matched lines and the ledger rows.
 
     Both inputs are reduced to three flags and counted in a single aggregate over their union, so
     the report costs one pass over each table and no join.
     """
-    extracted = extract_confirmations(lines)
     line_flags = extracted.select(
         F.lit(False).alias("_ledger"),
         is_blank(F.col("line")).alias("_blank"),

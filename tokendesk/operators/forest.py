@@ -194,4 +194,9 @@ def score_anomalies(features: DataFrame, nodes: DataFrame) -> DataFrame:
             s = np.power(2.0, -mean_path_length(x, f) / norm)
             yield pd.DataFrame({"event_id": batch["event_id"], "raw_score": s})
 
-    return features.select("event_id", "features").mapInPandas(score, "event_id string, raw_score double")
+    rows = features.select("event_id", "features")
+    # Scoring is CPU-bound per row: spread it over every core even when the input has few files.
+    target = spark.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < target:
+        rows = rows.repartition(target)
+    return rows.mapInPandas(score, "event_id string, raw_score double")

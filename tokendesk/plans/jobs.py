@@ -33,25 +33,25 @@ def _read(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _write_one_row(df: DataFrame, path: str) -> DataFrame:
-    sinks.write_json(df, path)
-    return df
-
-
 # ----------------------------------------------------------------------------- extract
 
 
 def run_extract(spark: SparkSession, tables_dir: str, out: Outputs) -> None:
-    """Normalize both feeds into the staged table; unmatched lines to the quarantine table."""
+    """Normalize both feeds into the staged table; unmatched lines to the quarantine table.
+
+    Lines are matched once into a staged table that the exceptions, the numbered broker rows and
+    the counts all read.
+    """
     t = Tables(spark, tables_dir)
-    lines = t.confirmation_lines
-    extracted = extract.extract_confirmations(lines)
+    sinks.write_parquet(extract.extract_confirmations(t.confirmation_lines), out.extracted_lines)
+    extracted = _read(spark, out.extracted_lines)
     sinks.write_parquet(extract.extraction_exceptions(extracted), out.extraction_exceptions)
     normalized = extract.union_feeds(
-        extract.normalize_ledger(t.ledger_events), extract.normalize_confirmations(lines)
+        extract.normalize_ledger(t.ledger_events), extract.normalize_extracted(extracted)
     )
     sinks.write_parquet(normalized, out.normalized)
-    sinks.write_json(extract.extraction_report(t.ledger_events, lines), out.extraction_report)
+    ledger_rows = _read(spark, out.normalized).where(F.col("source") == extract.LEDGER_SOURCE)
+    sinks.write_json(extract.extraction_counts(extracted, ledger_rows), out.extraction_report)
 
 
 def ingest_raw_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
