@@ -7,13 +7,20 @@ from pyspark.sql import functions as F
 
 
 def side_by_side(*frames: DataFrame) -> DataFrame:
-    """Put the columns of one-row aggregates (or attach a one-row aggregate to every row) together.
+    """The columns of several one-row aggregates, in one row.
 
-    An equi-join on a constant key: every frame after the first must hold exactly one row, so the
-    result has as many rows as the first frame.
+    Each frame is widened to all columns (nulls elsewhere) and the union is reduced by a global
+    aggregate that keeps each column's one non-null value: no join, and no pairing of rows.
     """
-    out = None
+    fields = [(f.name, f.dataType) for df in frames for f in df.schema.fields]
+    names = [n for n, _ in fields]
+    if len(set(names)) != len(names):
+        raise ValueError("summaries to combine must have distinct column names")
+    widened = None
     for df in frames:
-        df = df.withColumn("_one", F.lit(1))
-        out = df if out is None else out.join(df, "_one", "inner")
-    return out.drop("_one")
+        own = set(df.columns)
+        part = df.select(
+            *[F.col(n) if n in own else F.lit(None).cast(t).alias(n) for n, t in fields]
+        )
+        widened = part if widened is None else widened.unionByName(part)
+    return widened.agg(*[F.first(n, ignorenulls=True).alias(n) for n in names])

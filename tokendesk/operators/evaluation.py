@@ -18,7 +18,6 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tokendesk.operators.combine import side_by_side
 
 CONTAMINATION = 0.012
 # Rows of a candidate range whose value counts may be brought to the driver to finish a quantile.
@@ -111,18 +110,18 @@ def flag_anomalies(scores: DataFrame, score_col: str = "score",
 def approx_alert_threshold(scores: DataFrame, score_col: str = "score",
                            contamination: float = CONTAMINATION,
                            accuracy: int = APPROX_ACCURACY) -> DataFrame:
-    """Threshold from one approximate-quantile aggregate (rank error 1/accuracy), and the flag count."""
+    """Threshold from one approximate-quantile aggregate (rank error 1/accuracy), and the flag count.
+
+    Two passes: the sketch aggregate, then one count against the resulting scalar.
+    """
     s = F.col(score_col)
-    threshold = scores.agg(
-        F.percentile_approx(s, 1.0 - contamination, accuracy).alias("threshold"),
+    threshold = scores.agg(F.percentile_approx(s, 1.0 - contamination, accuracy)).first()[0]
+    cut = F.lit(threshold).cast("double")
+    return scores.agg(
+        cut.alias("threshold"),
+        F.count_if(s > cut).alias("n_flagged"),
         F.count(F.lit(1)).alias("n_rows"),
     )
-    flagged = side_by_side(scores.select(s.alias("_s")), threshold)
-    return flagged.agg(
-        F.first("threshold").alias("threshold"),
-        F.count_if(F.col("_s") > F.col("threshold")).alias("n_flagged"),
-        F.first("n_rows").alias("n_rows"),
-    ).select(F.col("threshold").cast("double"), "n_flagged", F.col("n_rows").cast("long"))
 
 
 def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
