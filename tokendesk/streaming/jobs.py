@@ -25,10 +25,14 @@ from tokendesk.sources.tables import read_table, job_dir
 
 KEY = list(quality.KEY)
 
+# Version of the streaming plans. A checkpoint only resumes the plan that wrote it, so a change to
+# a plan's stateful part takes a new version and with it fresh checkpoints and sinks.
+PLAN_VERSION = "v2"
+
 
 class StreamPaths:
     def __init__(self, spark: SparkSession, tables_dir: str, job: str):
-        self.root = job_dir(spark, job, tables_dir)
+        self.root = job_dir(spark, f"{job}-{PLAN_VERSION}", tables_dir)
 
     def __getattr__(self, name: str) -> str:
         return f"{self.root}/{name}"
