@@ -87,7 +87,10 @@ def _exact_quantile(x: DataFrame, q: float, max_rows: int, accuracy: int) -> flo
             F.count_if((F.col("_v") >= new_lo) & (F.col("_v") <= new_hi)).alias("inside"),
         ).first()
         new_below = below + counts["lt"]
-        if new_below <= k0 and k1 < new_below + counts["inside"] and counts["inside"] < m:
+        holds = new_below <= k0 and k1 < new_below + counts["inside"]
+        if holds and new_lo == new_hi:
+            return float(new_lo)
+        if holds and counts["inside"] < m:
             lo, hi, below, m = new_lo, new_hi, new_below, counts["inside"]
         elif margin >= 1.0:
             max_rows = max(max_rows, m)
