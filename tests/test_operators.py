@@ -220,3 +220,12 @@ def test_money_and_percent_text(spark):
     assert got == ["$141.4M", "$352K", "$1,000", "$12", "$-2.5M"]
     pct = spark.createDataFrame([(0.99305,)], "x double").select(percent_text("x").alias("p")).first().p
     assert pct == "99.3%"
+
+
+def test_exact_quantile_with_a_dominant_value(spark):
+    rng = np.random.default_rng(8)
+    values = np.concatenate([np.full(2000, 1.5), np.round(rng.normal(size=4000), 4)])
+    df = spark.createDataFrame([(float(v),) for v in values], "v double")
+    for q in (0.2, 0.5, 0.988):
+        got = evaluation.exact_quantile(df, "v", q, max_rows=100, accuracy=50)
+        assert abs(got - float(np.quantile(values, q))) < 1e-12
