@@ -16,7 +16,7 @@ the resulting table; calling it again after new input arrives processes only the
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokendesk.operators import cases, extract, features, planning, quality
@@ -27,7 +27,7 @@ KEY = list(quality.KEY)
 
 # Version of the streaming plans. A checkpoint only resumes the plan that wrote it, so a change to
 # a plan's stateful part takes a new version and with it fresh checkpoints and sinks.
-PLAN_VERSION = "v2"
+PLAN_VERSION = "v3"
 
 
 class StreamPaths:
@@ -67,8 +67,31 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+def _write_batch(df: DataFrame, sink: str, batch_id: int, partition_by: str | None = None) -> None:
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(f"{sink}/batch_id={batch_id}")
+
+
+# Changelogs of keyed rows are also split by a hash bucket of the key, so a batch that needs the
+# earlier versions of its keys reads only the buckets those keys fall in.
+KEY_BUCKETS = 64
+
+
+def _key_bucket(*cols: str) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(KEY_BUCKETS)).cast("int")
+
+
+def _earlier_versions(spark: SparkSession, changes_path: str, batch: DataFrame, batch_id: int) -> DataFrame:
+    """The latest version before ``batch_id`` of every key in ``batch``, reading only its buckets."""
+    buckets = [r[0] for r in batch.select("key_bucket").distinct().collect()]
+    earlier = (
+        spark.read.parquet(changes_path)
+        .where((F.col("batch_id") < batch_id) & F.col("key_bucket").isin(buckets))
+        .join(batch.select(*KEY), KEY, "left_semi")
+    )
+    return latest_versions(earlier.drop("key_bucket"), KEY)
 
 
 def latest_versions(changes: DataFrame, key: list[str], before: int | None = None) -> DataFrame:
@@ -142,13 +165,16 @@ def _best_copy_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _gold_from_changes(changes: DataFrame) -> DataFrame:
+    if "key_bucket" in changes.columns:
+        changes = changes.drop("key_bucket")
     best = latest_versions(changes, KEY)
     return quality.clean_transactions(best)
 
 
 def _run_clean_stream(spark: SparkSession, tables_dir: str, paths: StreamPaths, after_batch=None) -> None:
     def process(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, paths.changes, batch_id)
+        keyed = batch.withColumn("key_bucket", _key_bucket(*KEY))
+        _write_batch(keyed, paths.changes, batch_id, "key_bucket")
         written = spark.read.parquet(f"{paths.changes}/batch_id={batch_id}")
         _write_batch(quality.quarantined_transactions(written), paths.quarantine, batch_id)
         if after_batch is not None:
@@ -186,11 +212,8 @@ def intraday_flash_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     classes = read_table(spark, tables_dir, "asset_classes")
 
     def deltas(batch: DataFrame, batch_id: int) -> None:
-        new_gold = quality.clean_transactions(batch)
-        earlier = spark.read.parquet(paths.changes).where(F.col("batch_id") < batch_id)
-        touched = batch.select(*KEY)
-        old_best = latest_versions(earlier.join(touched, KEY, "left_semi"), KEY)
-        old_gold = quality.clean_transactions(old_best)
+        new_gold = quality.clean_transactions(batch.drop("key_bucket"))
+        old_gold = quality.clean_transactions(_earlier_versions(spark, paths.changes, batch, batch_id))
         delta = _hourly(new_gold, classes, 1).unionByName(_hourly(old_gold, classes, -1))
         _write_batch(delta, paths.deltas, batch_id)
 
@@ -214,11 +237,8 @@ def stream_trailing_trade_count(spark: SparkSession, tables_dir: str) -> DataFra
 
     def recount(batch: DataFrame, batch_id: int) -> None:
         changes = spark.read.parquet(paths.changes).where(F.col("batch_id") <= batch_id)
-        touched = batch.select(*KEY)
-        old = quality.clean_transactions(
-            latest_versions(changes.join(touched, KEY, "left_semi"), KEY, before=batch_id)
-        )
-        new = quality.clean_transactions(batch)
+        old = quality.clean_transactions(_earlier_versions(spark, paths.changes, batch, batch_id))
+        new = quality.clean_transactions(batch.drop("key_bucket"))
         moved = old.select("counterparty", "timestamp").unionByName(new.select("counterparty", "timestamp"))
         spans = moved.groupBy("counterparty").agg(
             F.min("timestamp").alias("_from"), F.max("timestamp").alias("_to")
