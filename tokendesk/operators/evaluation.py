@@ -18,6 +18,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tokendesk.operators.lineage import materialize
+
 
 CONTAMINATION = 0.012
 # Rows of a candidate range whose value counts may be brought to the driver to finish a quantile.
@@ -133,7 +135,7 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     The sort is range-partitioned; the sorted rows are checkpointed so their partition and position
     ids stay fixed, then each row's rank is its partition's offset plus its position.
     """
-    sorted_rows = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
+    sorted_rows = materialize(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()))
     pid = F.shiftright(F.col("_mid"), 33)
     with_pid = sorted_rows.withColumn("_pid", pid)
     sizes = with_pid.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokendesk.operators.combine import side_by_side
+from tokendesk.operators.lineage import materialize
 
 ACCOUNT = ("client_id", "symbol")
 LONG_TERM_DAYS = 365
@@ -43,7 +44,7 @@ def ordered_chunks(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     Range partitioning splits the order into balanced, contiguous chunks, so a large account is
     spread over several chunks; the tagged rows are checkpointed so the assignment stays fixed.
     """
-    return df.repartitionByRange(*order).withColumn(name, F.spark_partition_id()).checkpoint()
+    return materialize(df.repartitionByRange(*order).withColumn(name, F.spark_partition_id()))
 
 
 def fifo_positions(trades: DataFrame) -> DataFrame:
