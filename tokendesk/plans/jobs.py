@@ -16,7 +16,7 @@ from tokendesk.operators.combine import side_by_side
 from tokendesk.sources import sinks
 from tokendesk.sources.tables import Tables, job_dir
 
-LOT_COLUMNS_ORDER = ["client_id", "symbol", "sell_date", "buy_event_id"]
+LOT_REPORT_ORDER = ["client_id", "symbol", "sell_date", "buy_event_id"]
 
 
 class Outputs:
@@ -116,7 +116,7 @@ def run_tax(spark: SparkSession, out: Outputs) -> None:
     lots = tax.lot_tax_estimate(tax.flag_wash_sales(realized, trades))
     sinks.write_parquet(lots, out.lot_detail)
     lots = _read(spark, out.lot_detail)
-    sinks.write_report_csv(lots, out.lot_detail_csv, LOT_COLUMNS_ORDER)
+    sinks.write_report_csv(lots, out.lot_detail_csv, LOT_REPORT_ORDER)
     staging = tax.form_1099da_staging(lots)
     sinks.write_parquet(staging, out.staging)
     staging = _read(spark, out.staging)

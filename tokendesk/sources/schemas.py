@@ -7,7 +7,6 @@ column's type and every job sees the same columns.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType,
     DoubleType,
     IntegerType,
     LongType,
@@ -87,13 +86,11 @@ NORMALIZED = _schema(
 
 NORMALIZED_COLUMNS = [f.name for f in NORMALIZED.fields]
 
-# Columns after typing; quantity and price become decimal(18,6) and time a zoneless timestamp.
-TYPED_COLUMNS = NORMALIZED_COLUMNS
+# Gold rows add the exact notional and the trade date and month to the typed columns.
 GOLD_COLUMNS = NORMALIZED_COLUMNS + ["notional_usd", "trade_date", "trade_month"]
 
 __all__ = [
     "ASSET_CLASSES",
-    "BooleanType",
     "CASE_EVENTS",
     "CONFIRMATION_LINES",
     "GOLD_COLUMNS",
