@@ -121,3 +121,9 @@ def test_rerun_without_new_input_changes_nothing(spark, ledger_landing):
     first = streams.stream_ledger_ingest(spark, landing).count()
     again = streams.stream_ledger_ingest(spark, landing).count()
     assert first == again == sum(len(c) for c in chunks)
+
+
+def test_trailing_count_stream_on_odd_rows_in_five_deliveries(spark, odd_dir):
+    chunks = _deliveries(odd_dir, "ledger_events", "ingested_at", 5)
+    got = _run_in_deliveries(spark, odd_dir, chunks, "ledger_events", streams.stream_trailing_trade_count)
+    assert_same_rows(got, *_rows(queries.trailing_trade_count(spark, odd_dir)), key=["event_id"])

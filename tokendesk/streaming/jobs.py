@@ -27,7 +27,7 @@ KEY = list(quality.KEY)
 
 # Version of the streaming plans. A checkpoint only resumes the plan that wrote it, so a change to
 # a plan's stateful part takes a new version and with it fresh checkpoints and sinks.
-PLAN_VERSION = "v3"
+PLAN_VERSION = "v4"
 
 
 class StreamPaths:
@@ -225,26 +225,53 @@ def intraday_flash_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summed.where(F.col("trade_count") > 0)
 
 
+def _party_bucket() -> Column:
+    return F.pmod(F.xxhash64(F.col("counterparty")), F.lit(KEY_BUCKETS)).cast("int")
+
+
 def stream_trailing_trade_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trailing seven-day trade counts per counterparty, recomputed where a micro-batch changes them.
 
     A new or replaced trade changes the counts of its counterparty's trades up to seven days after
-    it. Each batch recomputes the counts of exactly those spans (old and new versions) from the
-    current gold rows and writes them to a changelog keyed by event id.
+    it. Beside the keyed changelog, each batch writes a *party log* split by a hash bucket of the
+    counterparty: the trades' new versions, plus a tombstone at the old counterparty and time of
+    every version they replace. A batch then reads only the party buckets and the time span it
+    touches, takes the newest entry per trade (a tombstone hides a replaced version), recounts
+    those spans and writes the counts to a changelog keyed by event id.
     """
     paths = StreamPaths(spark, tables_dir, "stream_trailing_trade_count")
     window = F.expr(f"INTERVAL {features.COUNT_WINDOW_DAYS} DAYS")
+    entry_cols = ["event_id", "counterparty", "timestamp"]
 
     def recount(batch: DataFrame, batch_id: int) -> None:
-        changes = spark.read.parquet(paths.changes).where(F.col("batch_id") <= batch_id)
         old = quality.clean_transactions(_earlier_versions(spark, paths.changes, batch, batch_id))
         new = quality.clean_transactions(batch.drop("key_bucket"))
-        moved = old.select("counterparty", "timestamp").unionByName(new.select("counterparty", "timestamp"))
+        entries = new.select(*entry_cols, F.lit(True).alias("live")).unionByName(
+            old.select(*entry_cols, F.lit(False).alias("live"))
+        ).withColumn("party_bucket", _party_bucket())
+        _write_batch(entries.sortWithinPartitions("timestamp"), paths.parties, batch_id, "party_bucket")
+
+        moved = spark.read.parquet(f"{paths.parties}/batch_id={batch_id}")
         spans = moved.groupBy("counterparty").agg(
             F.min("timestamp").alias("_from"), F.max("timestamp").alias("_to")
         )
-        gold = _gold_from_changes(changes)
-        keyed = gold.join(spans, gold["counterparty"].eqNullSafe(spans["counterparty"]), "inner").drop(
+        bounds = spans.agg(F.min("_from"), F.max("_to")).first()
+        buckets = [r[0] for r in moved.select("party_bucket").distinct().collect()]
+        if bounds[0] is None:
+            return
+        logged = spark.read.parquet(paths.parties).where(
+            (F.col("batch_id") <= batch_id)
+            & F.col("party_bucket").isin(buckets)
+            & (F.col("timestamp") > F.lit(bounds[0]) - window)
+            & (F.col("timestamp") <= F.lit(bounds[1]) + window)
+        )
+        newest = logged.groupBy("event_id").agg(
+            F.max_by(F.struct("counterparty", "timestamp", "live"), F.struct("batch_id", "live")).alias("_v")
+        )
+        current = newest.where("_v.live").select(
+            "event_id", F.col("_v.counterparty").alias("counterparty"), F.col("_v.timestamp").alias("timestamp")
+        )
+        keyed = current.join(spans, current["counterparty"].eqNullSafe(spans["counterparty"]), "inner").drop(
             spans["counterparty"]
         )
         context = keyed.where(
