@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tokendesk.plans import jobs, queries
+from tokendesk.plans.jobs import Outputs
 
 
 @pytest.mark.parametrize("folder", ["tiny_dir", "odd_dir"])
@@ -51,3 +52,17 @@ def test_nightly_run_twice_gives_same_record(spark, tiny_dir):
     second = jobs.nightly_desk_run(spark, tiny_dir).collect()
     assert first == second
     assert first == queries.run_metrics(spark, tiny_dir).collect()
+
+
+def test_clean_job_outputs_are_replaced_on_rerun(spark, tiny_dir):
+    first = jobs.clean_and_publish_transactions(spark, tiny_dir).count()
+    second = jobs.clean_and_publish_transactions(spark, tiny_dir).count()
+    out = Outputs(spark, tiny_dir)
+    silver = spark.read.parquet(out.silver)
+    assert first == second == silver.count()
+    months = {r.trade_month for r in silver.select("trade_month").distinct().collect()}
+    gold_months = {r.trade_month for r in spark.read.parquet(out.gold).select("trade_month").distinct().collect()}
+    assert months == gold_months
+    quarantine = spark.read.parquet(out.quarantine).count()
+    report = spark.read.json(out.quality_report).first()
+    assert report.rows_rejected_quality_gate == quarantine and report.rows_loaded_gold == first
