@@ -6,20 +6,24 @@ The folder holds ``documents``, ``labels``, ``pages``, ``conversations`` and ``e
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokendesk.llm import chat, compression, mixing, packing, quality, simhash
+from tokendesk.llm import chat, compression, embeddings, mixing, ngrams, packing, quality, simhash, warc
 from tokendesk.llm.text import crc_bucket, word_count
 from tokendesk.operators.lineage import materialize
-from tokendesk.sources.tables import table_path
+from tokendesk.sources.tables import shared_dir, table_path
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 SHINGLE_WORDS = 4
 FINGERPRINT_DISTANCE = 4
 QUALITY_FOLDS = 5
 GOOD_SCORE = 0.3
+EMBEDDING_COSINE = 0.9
+LANGUAGE_FOLDS, LANGUAGE_FOLD = 7, 2
+LANGUAGE_ORDER = 3
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -78,3 +82,27 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When each document is shown in training so that sources reach their target weights."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("n_tokens"))
     return mixing.mix(docs, "doc_id", "source", "n_tokens").select("document.*", "epoch", "block", "place")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page archived as WARC below the shared folder and read back through the capture index."""
+    folder = f"{shared_dir(spark)}/warc-{uuid.uuid4().hex}"
+    records = warc.archive_round_trip(read(spark, tables_dir, "pages"), folder)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's number of near-duplicates, its group, and whether it represents the group."""
+    groups = embeddings.near_duplicates(read(spark, tables_dir, "embeddings"), EMBEDDING_COSINE)
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log probability under an n-gram model of the documents outside one fold."""
+    docs = read(spark, tables_dir, "documents")
+    held_out = crc_bucket(F.col("doc_id"), LANGUAGE_FOLDS) == LANGUAGE_FOLD
+    folder = f"{shared_dir(spark)}/ngrams-{uuid.uuid4().hex}"
+    model = ngrams.train(docs.where(~held_out).select("text"), folder, LANGUAGE_ORDER)
+    return ngrams.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
