@@ -172,7 +172,7 @@ def near_duplicates(vectors: DataFrame, cosine: float, id_col: str = "vec_id", v
     )
     n = distinct.count()
     wanted = min(MOST_CENTRES, -(-n // BLOCK_ROWS))
-    centres = np.array([row[0] for row in distinct.orderBy("h0", "h1").limit(wanted).select("unit").collect()]).reshape(wanted, -1)
+    centres = np.array([row[0] for row in distinct.orderBy("h0", "h1").limit(wanted).select("unit").collect()]).reshape(wanted, max(size, 1))
 
     def nearest(batches):
         for batch in batches:
