@@ -32,7 +32,7 @@ END = b"\n"  # no word holds a line break
 DISCOUNT = 0.75
 # k-grams of two and more words count as part of the model from this many occurrences on.
 MIN_COUNT = 2
-SLICE_BYTES = 6_000_000
+SLICE_BYTES = 2_000_000
 STEPS = 6000.0  # quantisation steps for each power of ten
 
 
@@ -159,20 +159,25 @@ class Tokens(NamedTuple):
     is_end: np.ndarray
 
 
-def slices(texts: list[bytes]) -> Iterator[Tokens]:
+def slices(texts: Iterator[bytes]) -> Iterator[Tokens]:
     """The lower-cased words of each text and an end token, for a few megabytes of text at a time."""
-    start = 0
-    while start < len(texts):
-        stop, size = start, 0
-        while stop < len(texts) and (stop == start or size + len(texts[stop]) <= SLICE_BYTES):
-            size, stop = size + len(texts[stop]), stop + 1
-        words = [text.lower().split() + [END] for text in texts[start:stop]]
-        number = defaultdict(count().__next__)
-        lengths = np.array(list(map(len, words)))
-        which = np.fromiter(map(number.__getitem__, chain.from_iterable(words)), np.int64, lengths.sum())
-        hashes = np.fromiter(map(xxh64_intdigest, number), np.uint64, len(number)).view(np.int64)
-        yield Tokens(hashes, which, np.repeat(np.arange(start, stop), lengths), which == number[END])
-        start = stop
+    first, words, size = 0, [], 0
+    for text in texts:
+        words.append([*text.lower().split(), END])
+        size += len(text)
+        if size >= SLICE_BYTES:
+            yield _tokens(first, words)
+            first, words, size = first + len(words), [], 0
+    if words:
+        yield _tokens(first, words)
+
+
+def _tokens(first: int, words: list[list[bytes]]) -> Tokens:
+    number = defaultdict(count().__next__)
+    lengths = np.array(list(map(len, words)))
+    which = np.fromiter(map(number.__getitem__, chain.from_iterable(words)), np.int64, lengths.sum())
+    hashes = np.fromiter(map(xxh64_intdigest, number), np.uint64, len(number)).view(np.int64)
+    return Tokens(hashes, which, np.repeat(np.arange(first, first + len(words)), lengths), which == number[END])
 
 
 def grams(trie: Trie, tokens: Tokens, order: int) -> Iterator[tuple[np.ndarray, ...]]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,9 +13,9 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def utf8(column: pa.Array) -> list[bytes]:
-    """The UTF-8 bytes of each text of an Arrow column; a null is an empty text."""
-    return [value or b"" for value in column.cast(pa.binary()).to_pylist()]
+def utf8(column: pa.Array) -> Iterator[bytes]:
+    """The UTF-8 bytes of each text of an Arrow column, one at a time; a null is an empty text."""
+    return (value.as_py() or b"" for value in column.cast(pa.binary()))
 
 
 def word_count(text: Column) -> Column:
