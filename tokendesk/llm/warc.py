@@ -28,6 +28,7 @@ from tokendesk.operators.lineage import materialize
 
 ARCHIVE_BYTES = 1 << 30
 BLOCK_CAPTURES = 3000
+SEGMENT_BYTES = 16 << 20
 GZIP_LEVEL = 4
 END = b"\r\n\r\n"
 CAPTURE = "url_key string, page_id long, file string, offset long, length long"
@@ -158,7 +159,7 @@ def write_index(captures: DataFrame, folder: str) -> list[tuple[str, str, str]]:
 
 
 def look_up(keys: DataFrame, index: list[tuple[str, str, str]], folder: str) -> DataFrame:
-    """The archived records of all captures whose key is in ``keys(url_key)``.
+    """All captures whose key is in ``keys(url_key)``.
 
     Keys are sent to the index files that can hold them; a key with very many captures goes to each of
     the files that they fill.
@@ -187,19 +188,37 @@ def look_up(keys: DataFrame, index: list[tuple[str, str, str]], folder: str) ->
                         block = json.loads(gzip.decompress(source.read_at(directory[k][2], directory[k][1])))
                         block_keys, block_at = [row[0] for row in block], k
                     found += block[bisect_left(block_keys, key) : bisect_right(block_keys, key)]
-            found.sort(key=lambda capture: capture[2:4])
-            archive, name = None, None
-            for start in range(0, len(found), 1000):
+            if found:
+                columns = [pa.array(values) for values in zip(*found, strict=True)]
+                yield pa.RecordBatch.from_arrays(columns, ["url_key", "page_id", "file", "offset", "length"])
+
+    sent = keys.select("url_key").distinct().mapInArrow(routed, "url_key string, n int")
+    return sent.repartition(max(len(index), 1), "n").sortWithinPartitions("n", "url_key").mapInArrow(read, CAPTURE)
+
+
+def read_records(captures: DataFrame, folder: str) -> DataFrame:
+    """The records that ``captures(file, offset, length)`` name, read in the order of the archives.
+
+    A task gets whole segments of SEGMENT_BYTES, so its reads follow each other.
+    """
+    captures = materialize(captures.select("file", "offset", "length"))
+    segments = -(-(captures.agg(F.sum("length")).first()[0] or 1) // SEGMENT_BYTES)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = FileSystem.from_uri(folder)
+        archive, name = None, None
+        for batch in batches:
+            for part in (batch.slice(start, 1000) for start in range(0, batch.num_rows, 1000)):
                 rows = []
-                for _, _, file, offset, length in found[start : start + 1000]:
+                for file, offset, length in zip(*(column.to_pylist() for column in part.columns), strict=True):
                     if file != name:
                         archive, name = system.open_input_file(f"{root}/{file}"), file
                     rows.append(parse_record(gzip.decompress(archive.read_at(length, offset))))
-                columns = list(zip(*rows, strict=True))
-                yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, KINDS, strict=True)], NAMES)
+                columns = zip(zip(*rows, strict=True), KINDS, strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in columns], NAMES)
 
-    sent = keys.select("url_key").distinct().mapInArrow(routed, "url_key string, n int")
-    return sent.repartition("n").sortWithinPartitions("n", "url_key").mapInArrow(read, RECORD)
+    segment = F.floor(F.col("offset") / SEGMENT_BYTES)
+    return captures.repartition(segments, "file", segment).sortWithinPartitions("file", "offset").mapInArrow(read, RECORD)
 
 
 NAMES = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "payload"]
@@ -216,4 +235,4 @@ def archive_round_trip(pages: DataFrame, folder: str) -> DataFrame:
     """
     captures = write_archives(pages, folder)
     index = write_index(captures, folder)
-    return look_up(captures, index, folder)
+    return read_records(look_up(captures, index, folder), folder)
