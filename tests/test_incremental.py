@@ -23,7 +23,7 @@ def test_gold_upsert_equals_full_rebuild(spark, request, folder):
     tables_dir = request.getfixturevalue(folder)
     full = queries.clean_transactions(spark, tables_dir)
     want = full.columns, [tuple(r) for r in full.collect()]
-    for cutoff in _cutoffs(spark, tables_dir, "ledger_events", "ingested_at")[1:]:
+    for cutoff in _cutoffs(spark, tables_dir, "ledger_events", "ingested_at"):
         got = incremental.upsert_gold_transactions(spark, tables_dir, cutoff)
         assert_same_rows(got, *want, key=["source", "event_id"])
     again = incremental.upsert_gold_transactions(spark, tables_dir, cutoff)

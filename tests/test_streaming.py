@@ -127,3 +127,11 @@ def test_trailing_count_stream_on_odd_rows_in_five_deliveries(spark, odd_dir):
     chunks = _deliveries(odd_dir, "ledger_events", "ingested_at", 5)
     got = _run_in_deliveries(spark, odd_dir, chunks, "ledger_events", streams.stream_trailing_trade_count)
     assert_same_rows(got, *_rows(queries.trailing_trade_count(spark, odd_dir)), key=["event_id"])
+
+
+def test_stream_reads_a_table_stored_as_part_files(spark, tiny_dir):
+    landing = _landing(tiny_dir)
+    ledger = spark.read.parquet(f"{tiny_dir}/ledger_events.parquet")
+    ledger.repartition(3).write.parquet(f"{landing}/ledger_events.parquet")
+    got = streams.stream_ledger_ingest(spark, landing)
+    assert_same_rows(got, *_rows(queries.normalize_ledger(spark, tiny_dir)))

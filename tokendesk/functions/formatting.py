@@ -13,13 +13,12 @@ def _col(c) -> Column:
 def money_text(c) -> Column:
     """Dollar amount as short text: '$141.4M' from a million, '$352K' from a thousand, else '$999'.
 
-    The value is taken as an exact decimal before scaling so that half-even rounding sees the true
-    digits rather than a binary approximation.
+    The exact decimal is rounded once, before scaling: a division would round it a first time.
     """
     x = _col(c).cast("decimal(38,6)")
     ax = F.abs(x)
-    millions = F.format_number(F.bround(x / F.lit(1000000), 1), 1)
-    thousands = F.format_number(F.bround(x / F.lit(1000), 0), 0)
+    millions = F.format_number(F.bround(x, -5) / F.lit(1000000), 1)
+    thousands = F.format_number(F.bround(x, -3) / F.lit(1000), 0)
     units = F.format_number(F.bround(x, 0), 0)
     return (
         F.when(ax >= 1000000, F.concat(F.lit("$"), millions, F.lit("M")))

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 _OUTER_WS = r"(?U)^\s+|\s+$"
 
 # yyyy-MM-dd, optionally followed by 'T' or one space and HH:mm:ss with up to 6 fractional digits.
-TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?$"
+# "\z" ends the text itself; "$" would also accept a line break there.
+TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?\z"
 
 
 def number_text(scale: int = 6) -> str:
     """Pattern of a plain decimal number: optional '-', digits, optional point and 1..scale digits."""
-    return rf"^-?[0-9]+(\.[0-9]{{1,{scale}}})?$"
+    return rf"^-?[0-9]+(\.[0-9]{{1,{scale}}})?\z"
 
 
 def _col(c) -> Column:

@@ -36,24 +36,24 @@ class Template:
     groups: dict[str, int]
 
 
-# The three broker confirmation layouts. (?U) makes \w, \d and \s Unicode-aware; ^ anchors at the
+# The three broker confirmation layouts. (?U) makes \d and \s Unicode-aware; ^ anchors at the
 # start of the stripped line, and text after the last field is allowed.
 TEMPLATES = (
     Template(
-        r"(?U)^CONFIRM ([\w\s]+): client (CL-\d+) (BUY|SELL) ([\d.]+) units ([\w-]+) @ ([\d.]+) "
-        r"USD settle ([\d-]+) ref#([\w-]+)",
+        r"(?U)^CONFIRM ([\p{L}\p{N}_\s]+): client (CL-\d+) (BUY|SELL) ([\d.]+) units ([\p{L}\p{N}_-]+) @ ([\d.]+) "
+        r"USD settle ([\d-]+) ref#([\p{L}\p{N}_-]+)",
         {"broker": 1, "client_id": 2, "side": 3, "quantity": 4, "symbol": 5, "price_usd": 6,
          "settle_date": 7, "ref": 8},
     ),
     Template(
-        r"(?U)^([\w\s]+) TRADE CONF - ([\w-]+) (BUY|SELL) qty=([\d.]+) px=([\d.]+) "
-        r"settlement_date=([\d-]+) client_id=(CL-\d+) ref=([\w-]+)",
+        r"(?U)^([\p{L}\p{N}_\s]+) TRADE CONF - ([\p{L}\p{N}_-]+) (BUY|SELL) qty=([\d.]+) px=([\d.]+) "
+        r"settlement_date=([\d-]+) client_id=(CL-\d+) ref=([\p{L}\p{N}_-]+)",
         {"broker": 1, "symbol": 2, "side": 3, "quantity": 4, "price_usd": 5, "settle_date": 6,
          "client_id": 7, "ref": 8},
     ),
     Template(
-        r"(?U)^Trade advice: (BUY|SELL) order for (CL-\d+), ([\w-]+), quantity ([\d.]+), "
-        r"price ([\d.]+), broker ([\w\s]+), ref ([\w-]+), settles ([\d-]+)",
+        r"(?U)^Trade advice: (BUY|SELL) order for (CL-\d+), ([\p{L}\p{N}_-]+), quantity ([\d.]+), "
+        r"price ([\d.]+), broker ([\p{L}\p{N}_\s]+), ref ([\p{L}\p{N}_-]+), settles ([\d-]+)",
         {"side": 1, "client_id": 2, "symbol": 3, "quantity": 4, "price_usd": 5, "broker": 6,
          "ref": 7, "settle_date": 8},
     ),

@@ -25,13 +25,13 @@ def key_bucket(*cols: str, buckets: int = BUCKETS) -> Column:
 
 
 def _replace_buckets(rows: DataFrame, path: str) -> None:
-    (rows.repartition("key_bucket").write.mode("overwrite")
+    (rows.hint("rebalance", F.col("key_bucket")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("key_bucket").parquet(path))
 
 
 def _stage(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     rows.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def median_arrival(df: DataFrame, col: str) -> dt.datetime:
@@ -53,7 +53,7 @@ def merge_gold(spark: SparkSession, gold_path: str, new_rows: DataFrame, staging
     incoming = quality.clean_transactions(best_new).withColumn("key_bucket", key_bucket("source", "event_id"))
     incoming = _stage(spark, incoming, f"{staging}/incoming")
     touched = incoming.select("key_bucket").distinct()
-    stored = spark.read.parquet(gold_path).join(touched, "key_bucket", "left_semi")
+    stored = spark.read.schema(incoming.schema).parquet(gold_path).join(touched, "key_bucket", "left_semi")
     kept = stored.join(incoming.select(*quality.KEY), list(quality.KEY), "left_anti")
     merged = _stage(spark, kept.unionByName(incoming), f"{staging}/merged")
     _replace_buckets(merged, gold_path)
@@ -74,11 +74,12 @@ def upsert_gold_transactions(spark: SparkSession, tables_dir: str,
     gold_path = f"{root}/gold"
     early = normalized.where(F.col("received_at") <= F.lit(cutoff))
     base = quality.clean_transactions(quality.best_copies(early))
-    base.withColumn("key_bucket", key_bucket("source", "event_id")).write.mode("overwrite") \
+    base = base.withColumn("key_bucket", key_bucket("source", "event_id"))
+    base.write.mode("overwrite") \
         .partitionBy("key_bucket").parquet(gold_path)
     late = normalized.where(F.col("received_at") > F.lit(cutoff))
     merge_gold(spark, gold_path, late, f"{root}/staging/{cutoff:%Y%m%dT%H%M%S%f}")
-    return spark.read.parquet(gold_path).drop("key_bucket")
+    return spark.read.schema(base.schema).parquet(gold_path).drop("key_bucket")
 
 
 # ----------------------------------------------------------------------------- lot refresh
@@ -116,10 +117,11 @@ def incremental_tax_refresh(spark: SparkSession, tables_dir: str,
         return tax.client_trades(quality.clean_transactions(quality.best_copies(normalized)))
 
     early = trades_of(lines.where(F.col("received_at") <= F.lit(cutoff)))
-    lot_detail(early).withColumn("key_bucket", key_bucket(*tax.ACCOUNT)).write.mode("overwrite") \
+    lots = lot_detail(early).withColumn("key_bucket", key_bucket(*tax.ACCOUNT))
+    lots.write.mode("overwrite") \
         .partitionBy("key_bucket").parquet(lots_path)
     all_trades = _stage(spark, trades_of(lines), f"{root}/trades")
     new_ids = extract.normalize_confirmations(lines).where(F.col("received_at") > F.lit(cutoff)).select("event_id")
     new_trades = all_trades.join(new_ids, "event_id", "left_semi")
     refresh_lots(spark, lots_path, all_trades, new_trades, f"{root}/staging/{cutoff:%Y%m%dT%H%M%S%f}")
-    return spark.read.parquet(lots_path).drop("key_bucket")
+    return spark.read.schema(lots.schema).parquet(lots_path).drop("key_bucket")

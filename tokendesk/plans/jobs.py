@@ -23,7 +23,7 @@ LOT_REPORT_ORDER = ["client_id", "symbol", "sell_date", "buy_event_id"]
 class Outputs:
     """Paths of one run's outputs."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, job: str = "desk"):
+    def __init__(self, spark: SparkSession, tables_dir: str, job: str):
         self.root = job_dir(spark, job, tables_dir)
 
     def __getattr__(self, name: str) -> str:
@@ -57,7 +57,7 @@ def run_extract(spark: SparkSession, tables_dir: str, out: Outputs) -> None:
 
 def ingest_raw_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extract job: the staged normalized rows of both feeds (exceptions and counts are written)."""
-    out = Outputs(spark, tables_dir)
+    out = Outputs(spark, tables_dir, "ingest_raw_feeds")
     run_extract(spark, tables_dir, out)
     return _read(spark, out.normalized)
 
@@ -79,7 +79,7 @@ def run_clean(spark: SparkSession, out: Outputs) -> None:
 
 def clean_and_publish_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaning job over freshly extracted feeds; returns the published gold table."""
-    out = Outputs(spark, tables_dir)
+    out = Outputs(spark, tables_dir, "clean_and_publish_transactions")
     run_extract(spark, tables_dir, out)
     run_clean(spark, out)
     return _read(spark, out.gold)
@@ -99,7 +99,7 @@ def run_flash(spark: SparkSession, tables_dir: str, out: Outputs) -> None:
 
 def flash_variance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plan-versus-actual job: gold table, flash report against budget, summary counts."""
-    out = Outputs(spark, tables_dir)
+    out = Outputs(spark, tables_dir, "flash_variance_report")
     run_extract(spark, tables_dir, out)
     run_clean(spark, out)
     run_flash(spark, tables_dir, out)
@@ -127,7 +127,7 @@ def run_tax(spark: SparkSession, out: Outputs) -> None:
 
 def form_1099da_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tax job: FIFO lots with wash sales and tax, staged for Form 1099-DA."""
-    out = Outputs(spark, tables_dir)
+    out = Outputs(spark, tables_dir, "form_1099da_staging")
     run_extract(spark, tables_dir, out)
     run_clean(spark, out)
     run_tax(spark, out)
@@ -212,7 +212,7 @@ def run_cases(spark: SparkSession, tables_dir: str, out: Outputs) -> None:
 
 def case_workflow_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Case job: case log from the state history, with summary and caseload written beside it."""
-    out = Outputs(spark, tables_dir)
+    out = Outputs(spark, tables_dir, "case_workflow_job")
     run_cases(spark, tables_dir, out)
     return _read(spark, out.case_log)
 

@@ -8,6 +8,7 @@ than a doubled or half-written one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -20,11 +21,11 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 def write_silver(df: DataFrame, path: str) -> None:
     """Clean rows partitioned by trade month, one set of files per month, replacing earlier output.
 
-    Repartitioning on the partition column first makes each month's rows land in few files instead
-    of one small file per task and month.
+    Rebalancing on the partition column first makes each month's rows land in few files, and splits a
+    large month over several tasks.
     """
     (
-        df.repartition("trade_month")
+        df.hint("rebalance", F.col("trade_month"))
         .sortWithinPartitions("symbol", "timestamp")
         .write.mode("overwrite")
         .partitionBy("trade_month")

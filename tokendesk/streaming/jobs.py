@@ -39,17 +39,17 @@ class StreamPaths:
 
 
 def read_stream(spark: SparkSession, tables_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """A raw table as a stream: every file named ``<table>.parquet`` in or below ``tables_dir``.
+    """A raw table as a stream: ``<table>.parquet`` in ``tables_dir`` and in its sub-folders.
 
-    A delivery lands as a new file of that name in its own sub-folder; each file is one arrival and
-    at most ``files_per_batch`` arrivals form one micro-batch, in order of arrival.
+    Each may be a single file or a folder of part files. A delivery lands in a sub-folder of its own or
+    as new part files; at most ``files_per_batch`` files form one micro-batch, in order of arrival.
     """
     return (
         spark.readStream.schema(TABLE_SCHEMAS[table])
-        .option("pathGlobFilter", f"{table}.parquet")
+        .option("pathGlobFilter", "*.parquet")
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(tables_dir)
+        .parquet(f"{tables_dir}/{{{table}.parquet,*/{table}.parquet}}")
     )
 
 
@@ -197,7 +197,7 @@ def _hourly(gold: DataFrame, asset_classes: DataFrame, sign: int) -> DataFrame:
         F.date_trunc("hour", F.col("timestamp")).cast("timestamp_ntz").alias("hour_start"),
         F.coalesce(F.col("_c"), F.lit(planning.UNCLASSIFIED)).alias("asset_class"),
     ).agg(
-        (F.sum("notional_usd") * F.lit(sign)).alias("gross_volume_usd"),
+        (F.sum("notional_usd") if sign > 0 else -F.sum("notional_usd")).alias("gross_volume_usd"),
         (F.count(F.lit(1)) * F.lit(sign)).alias("trade_count"),
     )
 
@@ -251,7 +251,7 @@ def stream_trailing_trade_count(spark: SparkSession, tables_dir: str) -> DataFra
         ).withColumn("party_bucket", _party_bucket())
         _write_batch(entries.sortWithinPartitions("timestamp"), paths.parties, batch_id, "party_bucket")
 
-        moved = spark.read.parquet(f"{paths.parties}/batch_id={batch_id}")
+        moved = spark.read.schema(entries.schema).parquet(f"{paths.parties}/batch_id={batch_id}")
         spans = moved.groupBy("counterparty").agg(
             F.min("timestamp").alias("_from"), F.max("timestamp").alias("_to")
         )
@@ -262,8 +262,8 @@ def stream_trailing_trade_count(spark: SparkSession, tables_dir: str) -> DataFra
         logged = spark.read.parquet(paths.parties).where(
             (F.col("batch_id") <= batch_id)
             & F.col("party_bucket").isin(buckets)
-            & (F.col("timestamp") > F.lit(bounds[0]) - window)
-            & (F.col("timestamp") <= F.lit(bounds[1]) + window)
+            & (F.col("timestamp") > F.lit(str(bounds[0])).cast("timestamp_ntz") - window)
+            & (F.col("timestamp") <= F.lit(str(bounds[1])).cast("timestamp_ntz") + window)
         )
         newest = logged.groupBy("event_id").agg(
             F.max_by(F.struct("counterparty", "timestamp", "live"), F.struct("batch_id", "live")).alias("_v")
