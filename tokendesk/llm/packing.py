@@ -10,6 +10,7 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,8 @@ from tokendesk.operators.lineage import materialize
 
 CAPACITY = 4096
 END_ID = 1
-# Words whose ids a task remembers; the memory starts afresh when it is full.
-REMEMBERED_WORDS = 300_000
+# Words whose ids a Python worker remembers; the memory starts afresh when it is full.
+REMEMBERED_WORDS = 500_000
 
 
 class WordIds(dict):
@@ -54,6 +55,12 @@ class WordIds(dict):
         return self[word]
 
 
+@cache
+def word_ids_of(tokenizer_path: str) -> WordIds:
+    """One memory of word ids for each Python worker, kept from task to task."""
+    return WordIds(tokenizer_path)
+
+
 def tokenized_pieces(
     docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text", capacity: int = CAPACITY
 ) -> DataFrame:
@@ -67,7 +74,7 @@ def tokenized_pieces(
     size = 4 * capacity
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word_ids = WordIds(tokenizer_path)
+        word_ids = word_ids_of(tokenizer_path)
         for batch in batches:
             texts = [b"".join(map(word_ids.__getitem__, text.split())) + end for text in utf8(batch.column(1))]
             cuts = [(row, at) for row, ids in enumerate(texts) for at in range(0, len(ids), size)]
