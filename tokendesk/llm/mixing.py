@@ -95,29 +95,29 @@ def mix(
     if n_sources <= BROADCAST_SOURCES:
         shares = F.broadcast(shares)
 
-    def shown(rows: DataFrame) -> DataFrame:
-        """One row for each epoch that may show it, at a random place of a random chunk."""
-        last = F.greatest(F.ceil(F.round("_epochs", 9)) - 1, F.lit(0).cast("long"))
-        spread = F.pmod(F.xxhash64(F.lit(seed), "epoch", "_key"), F.lit(1 << 40)) / float(1 << 40)
-        return (
-            rows.join(shares, "_source")
-            .withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("long"), last)))
-            .withColumn("_place", spread)
-            .withColumn("_chunk", F.floor(F.col("_place") * F.col("_chunks")))
-        )
-
-    chunk = ["_source", "epoch", "_chunk"]
-    earlier = Window.partitionBy("_source").orderBy("epoch", "_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    chunks = shown(narrow).groupBy(*chunk).agg(F.sum("_tokens").alias("_sum"))
-    chunks = chunks.select(*chunk, F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
-    within = Window.partitionBy(*chunk).orderBy("_place", "_tokens").rowsBetween(Window.unboundedPreceding, -1)
+    def dealt(rows: DataFrame) -> DataFrame:
+        """Each row in a random chunk of its source."""
+        place = F.pmod(F.xxhash64(F.lit(seed), "_key"), F.lit(1 << 40)) / float(1 << 40)
+        return rows.join(shares, "_source").withColumn("_chunk", F.floor(place * F.col("_chunks")))
+
+    # An epoch shows the chunks in an order of its own; rows are shuffled once, whatever the epochs.
+    chunk = ["_source", "_chunk"]
+    last = F.greatest(F.ceil(F.round("_epochs", 9)) - 1, F.lit(0).cast("long"))
+    in_turn = Window.partitionBy("_source").orderBy("epoch", F.xxhash64(F.lit(seed), "epoch", "_chunk"), "_chunk")
+    earlier = F.sum("_sum").over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
+    chunks = (
+        dealt(narrow).groupBy(*chunk, "_epochs").agg(F.sum("_tokens").alias("_sum"))
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+        .select(*chunk, "epoch", F.coalesce(earlier, F.lit(0)).alias("_before"))
+    )
+    within = Window.partitionBy(*chunk).orderBy("_key", "_tokens").rowsBetween(Window.unboundedPreceding, -1)
     rows = docs.select(
         F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("document"),
         F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("_source"),
         F.coalesce(F.col(tokens_col), F.lit(0)).cast("long").alias("_tokens"),
         F.xxhash64(key_col).alias("_key"),
     )
-    placed = shown(rows).withColumn("_start", F.coalesce(F.sum("_tokens").over(within), F.lit(0))).join(chunks, chunk)
+    placed = dealt(rows).withColumn("_start", F.coalesce(F.sum("_tokens").over(within), F.lit(0))).join(chunks, chunk)
     start, allowed = F.col("_start") + F.col("_before"), F.col("_epochs") * F.col("_total")
     block = F.least(F.floor(start / F.greatest(allowed, F.lit(1.0)) * n_blocks), F.lit(n_blocks - 1))
     return placed.where((F.col("epoch") == 0) | (start < allowed)).select(
