@@ -25,6 +25,8 @@ BLOCK_ROWS = 8192
 MOST_CENTRES = 1024
 PAIRS_AT_ONCE = 1 << 19
 SLACK = 1e-9
+# Far above the error of a single-precision product of unit vectors.
+ROUNDING = 1e-4
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -104,13 +106,19 @@ def linked_pairs(x: np.ndarray, y: np.ndarray, owner_x: np.ndarray, owner_y: np.
             yield from walk(level + 1, i[near], j[near])
 
     tree_x, tree_y, last = list(levels(x, owner_x)), list(levels(y, owner_y)), len(owner_x)
-    top_x, top_y = tree_x[0][0], tree_y[0][0]
-    for start in range(0, len(top_x), 512):
-        i = top_x[start : start + 512]
-        dots = x[i] @ y[top_y].T
-        bound = tree_x[0][2][i][:, None] + tree_y[0][2][top_y] + reach + SLACK
-        row, column = np.nonzero(dots >= 1 - np.minimum(bound, 2) ** 2 / 2 - SLACK)
-        yield from walk(1, i[row], top_y[column])
+    (top_x, _, radius_x), (top_y, _, radius_y) = tree_x[0], tree_y[0]
+    low_x, low_y = x.astype(np.float32), y.astype(np.float32)
+    # Most nodes of scattered vectors cover only themselves; one limit then does for all of their pairs.
+    for of_x in (top_x[radius_x[top_x] == 0], top_x[radius_x[top_x] > 0]):
+        for of_y in (top_y[radius_y[top_y] == 0], top_y[radius_y[top_y] > 0]):
+            widest = radius_x[of_x].max(initial=0) + radius_y[of_y].max(initial=0) + reach
+            for start in range(0, len(of_x), 512):
+                i = of_x[start : start + 512]
+                dots = low_x[i] @ low_y[of_y].T
+                row, column = np.nonzero(dots >= 1 - min(widest, 2) ** 2 / 2 - ROUNDING)
+                bound = np.minimum(radius_x[i[row]] + radius_y[of_y[column]] + reach, 2)
+                near = dots[row, column] >= 1 - bound**2 / 2 - ROUNDING
+                yield from walk(1, i[row[near]], of_y[column[near]])
 
 
 def _with_tree(table: pa.Table) -> pa.Table:
