@@ -67,6 +67,12 @@ def elias_fano(values: np.ndarray) -> bytes:
     return np.packbits(bits, bitorder="little").tobytes()
 
 
+def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of an ascending array, and which of them stands where."""
+    new = np.concatenate([[True], values[1:] != values[:-1]])
+    return values[new], np.cumsum(new) - 1
+
+
 class EliasFano:
     def __init__(self, words: np.ndarray):
         self.words = words
@@ -105,8 +111,10 @@ class Trie:
     def word_ids(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each word's position in the sorted vocabulary (-1: unknown) and its count."""
         ids, counts, start = np.full(len(hashes), -1), np.zeros(len(hashes), np.int64), 0
+        order = np.argsort(hashes)  # neighbouring searches then touch neighbouring keys
         for shard in self.manifest.levels[0]:
-            mine = np.flatnonzero((hashes >= shard.first) & (hashes <= shard.last))
+            low = np.searchsorted(hashes, shard.first, sorter=order)
+            mine = order[low : np.searchsorted(hashes, shard.last, "right", sorter=order)]
             keys = self.array(shard, "keys", np.int64)
             at = np.searchsorted(keys, hashes[mine])
             known = keys[at] == hashes[mine]
@@ -124,14 +132,14 @@ class Trie:
         return found
 
     def children(self, level: int, contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each context node and word: the child node (-1: none), its probability, and the context's mass."""
+        """For each context node, in ascending order, and word: the child node (-1: none), its probability, and the context's mass."""
         size = self.manifest.base
         nodes, chance, mass, start = np.full(len(words), -1), np.zeros(len(words)), np.zeros(len(words)), 0
         for shard in self.manifest.levels[level]:
             first = shard.first // size
             mine = np.flatnonzero((contexts >= first) & (contexts <= shard.last // size))
             if len(mine):
-                own, which = np.unique(contexts[mine] - first, return_inverse=True)
+                own, which = runs(contexts[mine] - first)
                 mass[mine] += self.array(shard, "mass", np.float32)[own][which]
                 pointers = self.array(shard, "pointers", np.uint64)
                 low, end, sought = pointers[own][which], pointers[own + 1][which], words[mine]
@@ -183,7 +191,8 @@ def _tokens(first: int, words: list[list[bytes]]) -> Tokens:
 def grams(trie: Trie, tokens: Tokens, order: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Contexts and words of the k-grams that end at each token, for k = 2 to ``order``.
 
-    Yields ``(places, contexts, words)`` and expects the found nodes back. The end of a text is the first
+    Yields ``(places, contexts, words, shorter)``, with the nodes of the (k-1)-grams that end at the same
+    tokens, and expects the found nodes back. The end of a text is the first
     context of the next one, and no context reaches past it.
     """
     ids, _ = trie.word_ids(tokens.hashes)
@@ -194,7 +203,7 @@ def grams(trie: Trie, tokens: Tokens, order: int) -> Iterator[tuple[np.ndarray,
         if k > 2:
             before[1:][tokens.is_end[:-1]] = -1
         places = np.flatnonzero(before >= 0)
-        found = yield places, before[places], words[places]
+        found = yield places, before[places], words[places], nodes[places]
         if found is not None:
             nodes = np.full(len(words), -1)
             nodes[places] = found
@@ -211,10 +220,12 @@ def count_grams(texts: DataFrame, manifest: Manifest | None) -> DataFrame:
                     keys, n = tokens.hashes, np.bincount(tokens.which)
                 else:
                     steps = grams(trie, tokens, len(manifest.levels) + 1)
-                    places, contexts, words = next(steps)
+                    _, contexts, words, shorter = next(steps)
                     for level in range(1, len(manifest.levels)):
-                        places, contexts, words = steps.send(distinct_children(trie, level, contexts, words)[0])
-                    keys, n = np.unique(contexts * manifest.base + words, return_counts=True)
+                        _, contexts, words, shorter = steps.send(distinct_children(trie, level, contexts, words)[0])
+                    # A k-gram cannot be more frequent than the shorter one it ends with.
+                    keys = (contexts * manifest.base + words)[shorter >= 0]
+                    keys, n = np.unique(keys, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
 
     return texts.mapInArrow(counted, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
@@ -288,7 +299,7 @@ def score(docs: DataFrame, manifest: Manifest, id_col: str = "doc_id", text_col:
                 alone = ((counts + 1) / (manifest.tokens + manifest.words + 1))[tokens.which]
                 chance, steps, found = alone.copy(), grams(trie, tokens, len(manifest.levels)), None
                 for level in range(1, len(manifest.levels)):
-                    places, contexts, words = steps.send(found)
+                    places, contexts, words, _ = steps.send(found)
                     found, own, mass = distinct_children(trie, level, contexts, words)
                     chance[places] = own + np.maximum(1 - mass, 1e-6) * chance[places]
                 for row, values in enumerate((None, counts[tokens.which] > 0, np.log10(alone), np.log10(chance))):
