@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 UNCLASSIFIED = "unclassified"
 BUDGET_GROWTH = 1.02
@@ -47,31 +48,35 @@ def monthly_flash(classified: DataFrame) -> DataFrame:
     )
 
 
-def trailing_budget(flash: DataFrame, growth: float = BUDGET_GROWTH,
-                    lookback: int = BUDGET_LOOKBACK) -> DataFrame:
-    """Budget = growth x mean gross of the class's up to ``lookback`` preceding reported months.
+def _preceding_months(lookback: int) -> WindowSpec:
+    return Window.partitionBy("asset_class").orderBy("trade_month").rowsBetween(-lookback, -1)
+
 
-    Months without rows are skipped (a rows frame, not a range frame); a class's first month uses
-    its own gross.
+def with_budget(flash: DataFrame, growth: float = BUDGET_GROWTH,
+                lookback: int = BUDGET_LOOKBACK) -> DataFrame:
+    """Flash rows with ``budget_gross_volume_usd``.
+
+    Budget = growth x mean gross of the class's up to ``lookback`` preceding reported months. Months
+    without rows are skipped (a rows frame, not a range frame); a class's first month uses its own
+    gross.
     """
-    w = Window.partitionBy("asset_class").orderBy("trade_month").rowsBetween(-lookback, -1)
     gross = F.col("gross_volume_usd").cast("double")
-    budget = F.coalesce(F.avg(gross).over(w), gross) * F.lit(growth)
-    return flash.select("trade_month", "asset_class", "gross_volume_usd",
-                        budget.alias("budget_gross_volume_usd"))
-
-
-def variance_report(flash: DataFrame, budget: DataFrame,
-                    threshold: float = VARIANCE_THRESHOLD) -> DataFrame:
-    """Flash rows with budget, variance in dollars, absolute variance fraction and the flag."""
-    joined = flash.join(
-        budget.select("trade_month", "asset_class", "budget_gross_volume_usd"),
-        ["trade_month", "asset_class"],
-        "inner",
+    mean = F.avg(gross).over(_preceding_months(lookback))
+    return flash.withColumn("budget_gross_volume_usd", F.coalesce(mean, gross) * F.lit(growth))
+
+
+def trailing_budget(flash: DataFrame, growth: float = BUDGET_GROWTH,
+                    lookback: int = BUDGET_LOOKBACK) -> DataFrame:
+    return with_budget(flash, growth, lookback).select(
+        "trade_month", "asset_class", "gross_volume_usd", "budget_gross_volume_usd"
     )
+
+
+def variance_report(budgeted: DataFrame, threshold: float = VARIANCE_THRESHOLD) -> DataFrame:
+    """Budgeted flash rows with variance in dollars, absolute variance fraction and the flag."""
     variance = F.col("gross_volume_usd").cast("double") - F.col("budget_gross_volume_usd")
     pct = F.abs(F.try_divide(variance, F.nullif(F.col("budget_gross_volume_usd"), F.lit(0.0))))
-    return joined.select(
+    return budgeted.select(
         "trade_month",
         "asset_class",
         "gross_volume_usd",
@@ -88,8 +93,42 @@ def variance_report(flash: DataFrame, budget: DataFrame,
 def flash_variance_report(classified: DataFrame, growth: float = BUDGET_GROWTH,
                           lookback: int = BUDGET_LOOKBACK,
                           threshold: float = VARIANCE_THRESHOLD) -> DataFrame:
-    flash = monthly_flash(classified)
-    return variance_report(flash, trailing_budget(flash, growth, lookback), threshold)
+    return variance_report(with_budget(monthly_flash(classified), growth, lookback), threshold)
+
+
+def variance_drivers(classified: DataFrame, report: DataFrame, growth: float = BUDGET_GROWTH,
+                     lookback: int = BUDGET_LOOKBACK) -> DataFrame:
+    """How much each symbol put its class over or under budget, for the flagged rows of ``report``.
+
+    A flagged month's budget is split by the symbols' volumes in the months it was averaged from, so
+    the contributions of a month and class add up to its variance. Everything after the first
+    aggregate works on one row per month, class and symbol. Symbols with equal contributions rank by
+    name, a missing name first.
+    """
+    volumes = classified.groupBy(F.col("trade_month").alias("_month"), "asset_class", "symbol").agg(
+        F.sum("notional_usd").alias("_volume")
+    )
+    earlier = F.collect_list("trade_month").over(_preceding_months(lookback))
+    flagged = report.select("trade_month", "asset_class", "variance_flag", earlier.alias("_earlier")).where("variance_flag")
+    months = flagged.select(
+        "trade_month", "asset_class", F.size("_earlier").alias("_n"),
+        F.explode(F.array_append("_earlier", F.col("trade_month"))).alias("_month"),
+    )
+    own = F.col("_month") == F.col("trade_month")
+    zero = F.lit(0).cast("decimal(38,12)")
+    split = months.join(volumes, ["_month", "asset_class"]).groupBy("trade_month", "asset_class", "symbol").agg(
+        F.coalesce(F.sum(F.when(own, F.col("_volume"))), zero).cast("decimal(38,12)").alias("actual_usd"),
+        F.try_divide(
+            F.coalesce(F.sum(F.when(~own, F.col("_volume"))), zero).cast("double") * F.lit(growth), F.first("_n")
+        ).alias("symbol_budget_usd"),
+    )
+    contribution = F.col("actual_usd").cast("double") - F.col("symbol_budget_usd")
+    largest_first = Window.partitionBy("trade_month", "asset_class").orderBy(
+        F.abs("contribution_usd").desc(), F.col("symbol").asc_nulls_first()
+    )
+    return split.withColumn("contribution_usd", contribution).withColumn(
+        "driver_rank", F.row_number().over(largest_first).cast("long")
+    )
 
 
 def variance_summary(report: DataFrame) -> DataFrame:

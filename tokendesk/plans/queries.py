@@ -87,6 +87,12 @@ def trailing_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
     return planning.trailing_budget(planning.monthly_flash(Desk(spark, tables_dir).classified))
 
 
+def variance_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each symbol's part in the flagged variances of the plan-versus-actual report."""
+    d = Desk(spark, tables_dir)
+    return planning.variance_drivers(d.classified, d.flash_report)
+
+
 def flash_variance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Desk(spark, tables_dir).flash_report
 
