@@ -28,3 +28,12 @@ def test_money_is_rounded_once(spark):
     rows = spark.createDataFrame([(Decimal(a),) for a in amounts], "x decimal(38,6)")
     got = [row[0] for row in rows.select(formatting.money_text(F.col("x"))).collect()]
     assert got == ["$1.3M", "$1.3M", "$1.2M", "$2K", "$3K", "$1,000"]
+
+
+def test_text_after_a_memo_makes_it_unparseable(spark):
+    # Made-up memos: whole ones first, then ones with something before or after the object.
+    whole = '{"wallet_from": "w1", "wallet_to": "w2", "chain": "c", "settlement_ref": "r", "note": {"a": [1]}}'
+    memos = [whole, f" {whole}\n", f"{whole} xx", f"{whole}}}", f"{whole}]", f"{whole}, 1", f'{whole}, "b": 1', f"[{whole}]", "", "5"]
+    rows = spark.createDataFrame(list(enumerate(memos)), "at int, memo string")
+    got = [row[0] for row in rows.orderBy("at").select(extract.is_whole_object(F.col("memo"))).collect()]
+    assert got == [True, True] + [False] * 8

@@ -70,17 +70,28 @@ def parsed_memo(memo: Column) -> Column:
     return F.from_json(memo, MEMO_SCHEMA)
 
 
+def is_whole_object(memo: Column) -> Column:
+    """True if the text is one JSON object and nothing else.
+
+    Spark's JSON functions stop at the end of the first value. Put inside an array and inside an object,
+    whatever follows that value breaks the text or counts as a second item in one of the two.
+    """
+    items = F.json_array_length(F.concat(F.lit("["), memo, F.lit("]")))
+    keys = F.json_object_keys(F.concat(F.lit('{"memo":'), memo, F.lit("}")))
+    return F.coalesce((items == 1) & (F.size(keys) == 1) & F.json_object_keys(memo).isNotNull(), F.lit(False))
+
+
 def normalize_ledger(ledger: DataFrame) -> DataFrame:
     """Raw ledger rows to the normalized schema; one output row per input row, copies included.
 
     Values stay raw text. The side is BUY only for the exact inflow directions; the counterparty is
     the memo's external wallet (``wallet_from`` on a buy, else ``wallet_to``). The memo is parsed
-    once per row (``json_tuple``); an unparseable memo gives nulls.
+    once per row (``json_tuple``); a memo that is not one JSON object gives nulls.
     """
     memo_cols = [f"_m_{name}" for name in MEMO_FIELDS]
     parsed = ledger.select(
         "event_id", "timestamp", "symbol", "direction", "quantity", "price_usd", "ingested_at",
-        F.json_tuple("memo_json", *MEMO_FIELDS).alias(*memo_cols),
+        F.json_tuple(F.when(is_whole_object(F.col("memo_json")), F.col("memo_json")), *MEMO_FIELDS).alias(*memo_cols),
     )
     side = F.when(F.col("direction").isin(*INFLOW_DIRECTIONS), "BUY").otherwise("SELL")
     return parsed.select(
@@ -109,7 +120,7 @@ def memo_exceptions(ledger: DataFrame) -> DataFrame:
         incomplete = incomplete | memo[name].isNull()
     problem = (
         F.when(F.col("memo_json").isNull(), "missing")
-        .when(F.json_object_keys("memo_json").isNull(), "unparseable")
+        .when(~is_whole_object(F.col("memo_json")), "unparseable")
         .when(incomplete, "incomplete")
     )
     return (
