@@ -42,3 +42,21 @@ def test_planted_outliers_rank_first_and_flag_share(spark):
     top = labelled.orderBy(F.col("anomaly_score").desc()).limit(15).collect()
     assert sum(r.is_anomaly for r in top) >= 13
     assert nodes.groupBy("tree_id").count().agg(F.max("count")).first()[0] <= 2 * 128 - 1
+
+
+def test_pool_holds_the_rows_with_the_smallest_hashes(spark):
+    df = feature_frame(spark, 4)
+    hashes = df.select("event_id", F.xxhash64(F.lit(9), "event_id").alias("h")).orderBy("h").limit(64).collect()
+    want = df.where(F.col("event_id").isin([r.event_id for r in hashes])).orderBy("event_id").collect()
+    assert np.array_equal(forest.sample_pool(df, 4, 16, 9), np.array([r.features for r in want]))
+    assert forest.sample_pool(df, 100, 100, 9).shape == (1515, 6)
+    assert len(forest.sample_pool(df.limit(0), 4, 16, 9)) == 0
+
+
+def test_quantile_by_halving(spark):
+    values = [-3.5, -3.5, 0.0, 1e-9, 2.0, 2.0, 2.0, 7.25, 1e12]
+    x = spark.createDataFrame([(v,) for v in values], "_v double")
+    for k in range(len(values) - 1):
+        want = values[k] + (values[k + 1] - values[k]) * 0.25
+        assert evaluation._halved_quantile(x, k, k + 1, 0.25) == want
+    assert evaluation._halved_quantile(x, 8, 8, 0.0) == 1e12

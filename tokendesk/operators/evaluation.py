@@ -95,11 +95,33 @@ def _exact_quantile(x: DataFrame, q: float, max_rows: int, accuracy: int) -> flo
         if holds and counts["inside"] < m:
             lo, hi, below, m = new_lo, new_hi, new_below, counts["inside"]
         elif margin >= 1.0:
-            max_rows = max(max_rows, m)
+            return _halved_quantile(sub, k0 - below, k1 - below, frac)
         else:
             margin *= 4
 
 
+def _halved_quantile(x: DataFrame, k0: int, k1: int, frac: float) -> float:
+    """The value between ranks ``k0`` and ``k1`` of ``_v``, by halving the range of values.
+
+    Each pass is one aggregate that brings three numbers to the driver.
+    """
+    low, high = x.agg(F.min("_v"), F.max("_v")).first()
+    below = 0
+    while low < high:
+        middle = low / 2 + high / 2
+        lower = F.col("_v") <= middle
+        n, left, right = x.where(F.col("_v").between(low, high)).agg(
+            F.count_if(lower), F.max(F.when(lower, F.col("_v"))), F.min(F.when(~lower, F.col("_v")))
+        ).first()
+        if k1 < below + n:
+            high = left
+        elif k0 >= below + n:
+            low, below = right, below + n
+        else:
+            return left + (right - left) * frac
+    return low
+
+
 def flag_anomalies(scores: DataFrame, score_col: str = "score",
                    contamination: float = CONTAMINATION) -> DataFrame:
     """anomaly_score = score - its exact (1 - contamination) quantile; flagged when above 0."""

@@ -39,38 +39,42 @@ def attach_labels(ledger_clean: DataFrame, labels: DataFrame) -> DataFrame:
 
 def symbol_zscores(ledger_clean: DataFrame, epsilon: float = Z_EPSILON) -> DataFrame:
     """z_qty and z_price against all trades of the same symbol (sample deviation + epsilon)."""
-    x = ledger_clean.select(
-        "event_id",
-        "symbol",
-        F.col("quantity").cast("double").alias("_q"),
-        F.col("price_usd").cast("double").alias("_p"),
-    )
-    stats = x.groupBy("symbol").agg(
-        F.avg("_q").alias("_q_mean"),
-        F.stddev_samp("_q").alias("_q_sd"),
-        F.avg("_p").alias("_p_mean"),
-        F.stddev_samp("_p").alias("_p_sd"),
+    return with_zscores(ledger_clean, ledger_clean, epsilon).select("event_id", "symbol", "z_qty", "z_price")
+
+
+def with_zscores(trades: DataFrame, population: DataFrame, epsilon: float = Z_EPSILON) -> DataFrame:
+    """``trades`` with z_qty and z_price against the trades of the same symbol in ``population``."""
+    quantity, price = F.col("quantity").cast("double"), F.col("price_usd").cast("double")
+    stats = population.groupBy(F.col("symbol").alias("_symbol")).agg(
+        F.avg(quantity).alias("_q_mean"),
+        F.stddev_samp(quantity).alias("_q_sd"),
+        F.avg(price).alias("_p_mean"),
+        F.stddev_samp(price).alias("_p_sd"),
         F.count(F.lit(1)).alias("_n"),
     )
-    joined = x.join(stats, x["symbol"].eqNullSafe(stats["symbol"]), "inner").drop(stats["symbol"])
-    single = F.col("_n") <= 1
-    z_q = F.when(~single, (F.col("_q") - F.col("_q_mean")) / (F.col("_q_sd") + F.lit(epsilon)))
-    z_p = F.when(~single, (F.col("_p") - F.col("_p_mean")) / (F.col("_p_sd") + F.lit(epsilon)))
-    return joined.select("event_id", "symbol", z_q.alias("z_qty"), z_p.alias("z_price"))
+    joined = trades.join(stats, F.col("symbol").eqNullSafe(F.col("_symbol")), "inner")
+    several = F.col("_n") > 1
+    return joined.select(
+        *trades.columns,
+        F.when(several, (quantity - F.col("_q_mean")) / (F.col("_q_sd") + F.lit(epsilon))).alias("z_qty"),
+        F.when(several, (price - F.col("_p_mean")) / (F.col("_p_sd") + F.lit(epsilon))).alias("z_price"),
+    )
 
 
 def trailing_trade_count(ledger_clean: DataFrame, key: str = "counterparty",
-                         days: int = COUNT_WINDOW_DAYS, splits: int = COUNT_WINDOW_SPLITS) -> DataFrame:
+                         days: int = COUNT_WINDOW_DAYS, splits: int = COUNT_WINDOW_SPLITS,
+                         carry: tuple[str, ...] = ()) -> DataFrame:
     """Rows of the same key in ``(t - days, t]`` that sort at or before the row by (time, event_id).
 
-    A null key counts 1. Exact for any key size: work is partitioned by (key, bucket).
+    A null key counts 1. Exact for any key size: work is partitioned by (key, bucket). ``carry`` names
+    further columns of the trades to return.
     """
     window_us = int(days) * 86_400_000_000
     if window_us % splits:
         raise ValueError("splits must divide the count window into whole microseconds")
     width = window_us // splits
     rows = ledger_clean.select(
-        "event_id", F.col(key).alias("_key"), "timestamp", epoch_micros(F.col("timestamp")).alias("_t")
+        "event_id", F.col(key).alias("_key"), "timestamp", epoch_micros(F.col("timestamp")).alias("_t"), *carry
     )
     keyed = rows.where(F.col("_key").isNotNull()).withColumn("_bucket", F.floor(F.col("_t") / width))
 
@@ -82,7 +86,7 @@ def trailing_trade_count(ledger_clean: DataFrame, key: str = "counterparty",
     )
 
     # Own rows, plus the rows of bucket b - splits carried forward by one window into bucket b.
-    own = keyed.select("event_id", "_key", "timestamp", "_bucket", "_t", F.lit(1).alias("_own"))
+    own = keyed.select("event_id", "_key", "timestamp", "_bucket", "_t", F.lit(1).alias("_own"), *carry)
     carried = keyed.select(
         F.lit(None).cast("string").alias("event_id"),
         "_key",
@@ -91,7 +95,7 @@ def trailing_trade_count(ledger_clean: DataFrame, key: str = "counterparty",
         (F.col("_t") + window_us).alias("_t"),
         F.lit(0).alias("_own"),
     )
-    merged = own.unionByName(carried)
+    merged = own.unionByName(carried, allowMissingColumns=True)
     # Carried rows sort before own rows at the same time: a row exactly one window back is out.
     w = Window.partitionBy("_key", "_bucket").orderBy("_t", "_own", "event_id")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -108,29 +112,27 @@ def trailing_trade_count(ledger_clean: DataFrame, key: str = "counterparty",
             + F.sum(carried_flag).over(whole)
             - F.sum(carried_flag).over(upto)
         ).alias("_near"),
+        *carry,
     ).where(F.col("_own") == 1)
     keyed_counts = counted.join(between, ["_key", "_bucket"], "inner").select(
         "event_id",
         F.col("_key").alias(key),
         "timestamp",
         (F.col("_near") + F.col("_between")).cast("long").alias("client_trade_count_7d"),
+        *carry,
     )
     unkeyed = rows.where(F.col("_key").isNull()).select(
-        "event_id", F.col("_key").alias(key), "timestamp", F.lit(1).cast("long").alias("client_trade_count_7d")
+        "event_id", F.col("_key").alias(key), "timestamp", F.lit(1).cast("long").alias("client_trade_count_7d"), *carry
     )
     return keyed_counts.unionByName(unkeyed)
 
 
-def anomaly_features(ledger_clean: DataFrame, zscores: DataFrame, counts: DataFrame) -> DataFrame:
-    """The six-number feature vector per trade, nulls as 0, in model order."""
-    base = ledger_clean.select(
-        "event_id",
-        F.col("quantity").cast("double").alias("quantity"),
-        F.col("price_usd").cast("double").alias("price_usd"),
-        F.col("notional_usd").cast("double").alias("notional_usd"),
-    )
-    joined = base.join(zscores.select("event_id", "z_qty", "z_price"), "event_id", "left").join(
-        counts.select("event_id", "client_trade_count_7d"), "event_id", "left"
-    )
+def anomaly_features(ledger_clean: DataFrame) -> DataFrame:
+    """The six-number feature vector per trade, nulls as 0, in model order.
+
+    The amounts travel through the trade count, so the only join of whole trades is with the small
+    table of symbol statistics.
+    """
+    counted = trailing_trade_count(ledger_clean, carry=("symbol", "quantity", "price_usd", "notional_usd"))
     vector = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in FEATURES])
-    return joined.select("event_id", vector.alias("features"))
+    return with_zscores(counted, ledger_clean).select("event_id", vector.alias("features"))

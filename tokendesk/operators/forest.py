@@ -99,14 +99,19 @@ def grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int) -> dict[s
 
 
 def sample_pool(features: DataFrame, trees: int, sample_size: int, seed: int) -> np.ndarray:
-    """At most ``trees x sample_size`` feature rows with the smallest seeded hash, by event id."""
+    """At most ``trees x sample_size`` feature rows with the smallest seeded hash, by event id.
+
+    A bound on the hash, derived from the row count, leaves about as many rows as are needed, so the
+    tasks do not each send a full sample to the merge. The rare bound that leaves too few is doubled.
+    """
     limit = trees * sample_size
-    pool = (
-        features.select("event_id", "features", F.xxhash64(F.lit(seed), "event_id").alias("_h"))
-        .orderBy("_h", "event_id")
-        .limit(limit)
-        .collect()
-    )
+    rows = features.select("event_id", "features", F.xxhash64(F.lit(seed), "event_id").alias("_h"))
+    total = rows.count()
+    share, pool = (limit + 6 * math.sqrt(limit)) / max(total, 1), []
+    while len(pool) < min(limit, total):
+        bounded = rows if share >= 1 else rows.where(F.col("_h") < int(share * 2**64) - 2**63)
+        pool = bounded.orderBy("_h", "event_id").limit(limit).collect()
+        share *= 2
     pool.sort(key=lambda r: r["event_id"])
     if not pool:
         return np.zeros((0, 0))

@@ -111,7 +111,7 @@ class Desk:
 
     @cached_property
     def feature_vectors(self) -> DataFrame:
-        return features.anomaly_features(self.ledger_gold, self.zscores, self.trade_counts)
+        return features.anomaly_features(self.ledger_gold)
 
     @cached_property
     def stand_in_scores(self) -> DataFrame:
