@@ -47,6 +47,24 @@ def test_model_alerts_follow_their_laws(spark, tiny_dir):
     assert nodes.select("tree_id").distinct().count() == 300
 
 
+def test_model_alerts_open_one_case_each(spark, tiny_dir):
+    opened = jobs.model_alert_cases(spark, tiny_dir).collect()
+    again = jobs.model_alert_cases(spark, tiny_dir).collect()
+    assert sorted(opened) == sorted(again)
+    opened.sort(key=lambda case: case.case_id)
+    assert [case.case_id for case in opened] == [f"CASE-{n:05d}" for n in range(len(opened))] and opened
+    assert len({case.event_id for case in opened}) == len(opened)
+    assert all(a.anomaly_score >= b.anomaly_score > 0 for a, b in zip(opened, opened[1:]))
+    assert all(case.state == "DETECTED" and case.reviewer and case.priority <= 0.9 for case in opened)
+
+
+def test_model_run_shares_all_but_the_anomaly_section(spark, tiny_dir):
+    got, plain = jobs.nightly_model_run(spark, tiny_dir).first(), queries.run_metrics(spark, tiny_dir).first()
+    assert all(got[stage] == plain[stage] for stage in ("etl", "fpna", "tax", "workflow"))
+    assert got.aml.n_ground_truth_anomalies == plain.aml.n_ground_truth_anomalies
+    assert got.aml.roc_auc >= 0.9 and got.aml.precision >= 0.5
+
+
 def test_nightly_run_twice_gives_same_record(spark, tiny_dir):
     first = jobs.nightly_desk_run(spark, tiny_dir).collect()
     second = jobs.nightly_desk_run(spark, tiny_dir).collect()
@@ -57,7 +75,7 @@ def test_nightly_run_twice_gives_same_record(spark, tiny_dir):
 def test_clean_job_outputs_are_replaced_on_rerun(spark, tiny_dir):
     first = jobs.clean_and_publish_transactions(spark, tiny_dir).count()
     second = jobs.clean_and_publish_transactions(spark, tiny_dir).count()
-    out = Outputs(spark, tiny_dir)
+    out = Outputs(spark, tiny_dir, "clean_and_publish_transactions")
     silver = spark.read.parquet(out.silver)
     assert first == second == silver.count()
     months = {r.trade_month for r in silver.select("trade_month").distinct().collect()}

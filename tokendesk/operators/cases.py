@@ -108,17 +108,21 @@ def open_cases(alerts: DataFrame) -> DataFrame:
     )
 
 
-def route_cases(cases: DataFrame, reviewers: tuple[str, ...] = REVIEWERS) -> DataFrame:
-    """A reviewer chosen by a hash of the case id, and priority = min(0.15 + 0.6 x score, 0.9)."""
+def assign_cases(cases: DataFrame, reviewers: tuple[str, ...] = REVIEWERS) -> DataFrame:
+    """Cases with a reviewer chosen by a hash of the case id, and priority = min(0.15 + 0.6 x score, 0.9)."""
     names = F.array(*[F.lit(r) for r in reviewers])
     pick = F.pmod(F.xxhash64("case_id"), F.lit(len(reviewers))) + 1
     return cases.select(
-        "case_id",
+        "*",
         F.element_at(names, pick.cast("int")).alias("reviewer"),
         F.least(F.lit(0.15) + F.lit(0.6) * F.col("anomaly_score"), F.lit(0.9)).alias("priority"),
     )
 
 
+def route_cases(cases: DataFrame, reviewers: tuple[str, ...] = REVIEWERS) -> DataFrame:
+    return assign_cases(cases, reviewers).select("case_id", "reviewer", "priority")
+
+
 def case_outcome_vs_label(log: DataFrame, labels: DataFrame) -> DataFrame:
     """Per final state: cases and how many concern a labelled anomaly."""
     lab = labels.select("event_id", F.col("is_anomaly").alias("_label"))

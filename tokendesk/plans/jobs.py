@@ -140,10 +140,7 @@ def form_1099da_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_scores(spark: SparkSession, tables_dir: str, out: Outputs, ledger_gold: DataFrame) -> DataFrame:
     """Fit the forest on all clean ledger trades and score them; flags at the 1.2% quantile."""
     labelled = features.attach_labels(ledger_gold, Tables(spark, tables_dir).ledger_labels)
-    vectors = features.anomaly_features(
-        ledger_gold, features.symbol_zscores(ledger_gold), features.trailing_trade_count(ledger_gold)
-    )
-    sinks.write_parquet(vectors, out.features)
+    sinks.write_parquet(features.anomaly_features(ledger_gold), out.features)
     vectors = _read(spark, out.features)
     nodes = forest.fit_isolation_forest(vectors)
     sinks.write_parquet(nodes, out.forest)
@@ -201,6 +198,22 @@ def aml_alert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ----------------------------------------------------------------------------- cases
 
 
+def run_case_intake(spark: SparkSession, out: Outputs) -> None:
+    """Open one case per written alert, with its reviewer and priority."""
+    opened = cases.open_cases(_read(spark, out.alerts))
+    sinks.write_parquet(cases.assign_cases(opened), out.opened_cases)
+
+
+def model_alert_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Case intake job: the isolation forest's alerts as new review cases, ready for their reviewers."""
+    out = Outputs(spark, tables_dir, "model_alert_cases")
+    run_extract(spark, tables_dir, out)
+    run_clean(spark, out)
+    run_aml(spark, tables_dir, out)
+    run_case_intake(spark, out)
+    return _read(spark, out.opened_cases)
+
+
 def run_cases(spark: SparkSession, tables_dir: str, out: Outputs) -> None:
     log = cases.case_log(Tables(spark, tables_dir).case_events)
     sinks.write_parquet(log, out.case_log)
@@ -252,6 +265,12 @@ def nightly_desk_run(spark: SparkSession, tables_dir: str, use_model: bool = Fal
     run_flash(spark, tables_dir, out)
     run_tax(spark, out)
     run_aml(spark, tables_dir, out, use_model=use_model)
+    run_case_intake(spark, out)
     run_cases(spark, tables_dir, out)
     sinks.write_json(_summaries(spark, out), out.run_metrics)
     return spark.read.schema(_summaries(spark, out).schema).json(out.run_metrics)
+
+
+def nightly_model_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The end-to-end run scored by the isolation forest, with cases opened from its alerts."""
+    return nightly_desk_run(spark, tables_dir, use_model=True)
