@@ -40,15 +40,19 @@ class Shard(NamedTuple):
     first: int
     last: int
     n: int
+    occurrences: int
     name: str
 
 
 class Manifest(NamedTuple):
-    """What a task needs to open the trie: its folder, the shards of each level, and the token total."""
+    """What a task needs to open the trie: its folder and the shards of each level."""
 
     folder: str
     levels: tuple[tuple[Shard, ...], ...]
-    tokens: int
+
+    @property
+    def tokens(self) -> int:
+        return sum(shard.occurrences for shard in self.levels[0])
 
     @property
     def words(self) -> int:
@@ -188,14 +192,19 @@ def _tokens(first: int, words: list[list[bytes]]) -> Tokens:
     return Tokens(hashes, which, np.repeat(np.arange(first, first + len(words)), lengths), which == number[END])
 
 
-def grams(trie: Trie, tokens: Tokens, order: int) -> Iterator[tuple[np.ndarray, ...]]:
+def frequent_words(trie: Trie, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """The node of each distinct token, -1 for those too rare to be part of a longer k-gram, and its count."""
+    ids, counts = trie.word_ids(tokens.hashes)
+    return np.where(counts >= MIN_COUNT, ids, -1), counts
+
+
+def grams(trie: Trie, tokens: Tokens, ids: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Contexts and words of the k-grams that end at each token, for k = 2 to ``order``.
 
     Yields ``(places, contexts, words, shorter)``, with the nodes of the (k-1)-grams that end at the same
-    tokens, and expects the found nodes back. The end of a text is the first
-    context of the next one, and no context reaches past it.
+    tokens, and expects the found nodes back. ``ids`` are the nodes of the distinct tokens. The end of a text
+    is the first context of the next one, and no context reaches past it.
     """
-    ids, _ = trie.word_ids(tokens.hashes)
     nodes, end = ids[tokens.which], trie.word_ids(np.array([xxh64_intdigest(END)], np.uint64).view(np.int64))[0]
     words = np.where(nodes < 0, trie.manifest.words, nodes)
     for k in range(2, order + 1):
@@ -219,11 +228,11 @@ def count_grams(texts: DataFrame, manifest: Manifest | None) -> DataFrame:
                 if trie is None:
                     keys, n = tokens.hashes, np.bincount(tokens.which)
                 else:
-                    steps = grams(trie, tokens, len(manifest.levels) + 1)
+                    steps = grams(trie, tokens, frequent_words(trie, tokens)[0], len(manifest.levels) + 1)
                     _, contexts, words, shorter = next(steps)
                     for level in range(1, len(manifest.levels)):
                         _, contexts, words, shorter = steps.send(distinct_children(trie, level, contexts, words)[0])
-                    # A k-gram cannot be more frequent than the shorter one it ends with.
+                    # A k-gram cannot be more frequent than the shorter ones it starts and ends with.
                     keys = (contexts * manifest.base + words)[shorter >= 0]
                     keys, n = np.unique(keys, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
@@ -263,22 +272,25 @@ def write_level(counts: DataFrame, manifest: Manifest) -> Manifest:
         for kind, values in files.items():
             with system.open_output_stream(f"{root}/{name}.{kind}", compression=None) as out:
                 out.write(values if isinstance(values, bytes) else values.tobytes())
-        yield pa.RecordBatch.from_pydict({"first": [int(keys[0])], "last": [int(keys[-1])], "n": [len(keys)], "name": [name]})
+        yield pa.RecordBatch.from_pydict({"first": [int(keys[0])], "last": [int(keys[-1])], "n": [len(keys)], "occurrences": [int(n.sum())], "name": [name]})
 
-    shards = materialize(counts.orderBy("key").mapInArrow(written, "first long, last long, n long, name string"))
-    return manifest._replace(levels=(*manifest.levels, tuple(sorted(Shard(*row) for row in shards.collect()))))
+    counts = counts.persist()  # the sort reads the counts twice: once for its ranges, once to deal them out
+    schema = "first long, last long, n long, occurrences long, name string"
+    try:
+        shards = materialize(counts.orderBy("key").mapInArrow(written, schema)).collect()
+    finally:
+        counts.unpersist()
+    return manifest._replace(levels=(*manifest.levels, tuple(sorted(Shard(*row) for row in shards))))
 
 
 def train(texts: DataFrame, folder: str, order: int) -> Manifest:
     """Count all k-grams up to ``order`` of ``texts(text)`` and write their trie below ``folder``."""
     system, root = FileSystem.from_uri(folder)
     system.create_dir(root, recursive=True)
-    counts = materialize(count_grams(texts, None))
-    manifest = write_level(counts, Manifest(folder, (), counts.agg(F.sum("n")).first()[0] or 0))
+    manifest = write_level(count_grams(texts, None), Manifest(folder, ()))
     for _ in range(2, order + 1):
         if manifest.levels[-1]:
-            frequent = materialize(count_grams(texts, manifest).where(F.col("n") >= MIN_COUNT))
-            manifest = write_level(frequent, manifest)
+            manifest = write_level(count_grams(texts, manifest).where(F.col("n") >= MIN_COUNT), manifest)
     return manifest
 
 
@@ -295,9 +307,9 @@ def score(docs: DataFrame, manifest: Manifest, id_col: str = "doc_id", text_col:
         for batch in batches:
             totals = np.zeros((4, batch.num_rows))
             for tokens in slices(utf8(batch.column(1))):
-                _, counts = trie.word_ids(tokens.hashes)
+                ids, counts = frequent_words(trie, tokens)
                 alone = ((counts + 1) / (manifest.tokens + manifest.words + 1))[tokens.which]
-                chance, steps, found = alone.copy(), grams(trie, tokens, len(manifest.levels)), None
+                chance, steps, found = alone.copy(), grams(trie, tokens, ids, len(manifest.levels)), None
                 for level in range(1, len(manifest.levels)):
                     places, contexts, words, _ = steps.send(found)
                     found, own, mass = distinct_children(trie, level, contexts, words)
