@@ -6,6 +6,7 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 
 from tests.llm.conftest import prose
 from tokendesk.llm import ngrams
@@ -61,6 +62,32 @@ def test_elias_fano_returns_every_value():
         assert (coded[at] == values[at]).all()
 
 
+def test_tokens_are_lower_cased_words_and_an_end(monkeypatch):
+    monkeypatch.setattr(ngrams, "SLICE_BYTES", 12)
+    texts = [" a\x0bB\u00a0c  \u00c9t\u00c9\t", None, "", " \n ", "a\x1ca A", "b" * 40, "a"]
+    found = [[] for _ in texts]
+    for tokens in ngrams.slices(pa.array(texts)):
+        for text, word, is_end in zip(tokens.text, tokens.hashes[tokens.which], tokens.is_end, strict=True):
+            found[text].append((word, is_end))
+    known = lambda word: np.uint64(ngrams.xxh64_intdigest(word)).astype(np.int64)
+    for text, got in zip(texts, found, strict=True):
+        words = (text or "").encode().lower().split()
+        assert got == [*((known(word), False) for word in words), (known(ngrams.END), True)]
+
+
+def test_successors_in_ranges_with_few_and_many_sought_words():
+    rng = np.random.default_rng(8)
+    sizes = np.array([0, 1, 300, 5, 40])
+    kept = np.concatenate([np.sort(rng.choice(1000, n, replace=False)) for n in sizes]).astype(np.uint32)
+    ends = np.cumsum(sizes)
+    which = np.repeat(np.arange(5), [3, 2, 90, 7, 16])
+    sought = rng.integers(0, 1000, len(which)).astype(np.uint32)
+    found = ngrams.successors(kept, ends - sizes, ends, which, sought)
+    for at, part, word in zip(found, which, sought, strict=True):
+        start = ends[part] - sizes[part]
+        assert at == start + (kept[start : ends[part]] < word).sum()
+
+
 def test_odd_rows(odd_documents, no_documents, tmp_path):
     model = ngrams.train(odd_documents.select("text"), f"file://{tmp_path}/odd", 2)
     rows = ngrams.score(odd_documents, model).collect()

@@ -13,19 +13,18 @@ executors share. Tasks map the files, so they hold in memory only what they touc
 from __future__ import annotations
 
 import uuid
-from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain, count
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tokendesk.llm.text import utf8
 from tokendesk.operators.lineage import materialize
 
 END = b"\n"  # no word holds a line break
@@ -33,7 +32,10 @@ DISCOUNT = 0.75
 # k-grams of two and more words count as part of the model from this many occurrences on.
 MIN_COUNT = 2
 SLICE_BYTES = 2_000_000
+# From this many words sought in one range on, the range is searched by a call of its own.
+MANY_SOUGHT = 16
 STEPS = 6000.0  # quantisation steps for each power of ten
+CHANCES = 10 ** (np.arange(1 << 16) / -STEPS)
 
 
 class Shard(NamedTuple):
@@ -96,6 +98,27 @@ class EliasFano:
         return 64 * word + place - at
 
 
+def successors(kept: np.ndarray, starts: np.ndarray, ends: np.ndarray, which: np.ndarray, sought: np.ndarray) -> np.ndarray:
+    """Where in its range of ``kept`` the first word not below each sought one stands, or the range's end.
+
+    ``which`` tells the range of each sought word, in ascending order.
+    """
+    low, high = starts[which], ends[which]
+    asked = np.searchsorted(which, np.arange(len(starts) + 1))
+    for at in np.flatnonzero(np.diff(asked) >= MANY_SOUGHT):  # one call for all words sought in a range
+        own = slice(asked[at], asked[at + 1])
+        low[own] += np.searchsorted(kept[starts[at] : ends[at]], sought[own])
+        high[own] = low[own]
+    left = np.flatnonzero(low < high)
+    while len(left):  # the others take their steps together
+        middle = (low[left] + high[left]) // 2
+        below = kept[middle] < sought[left]
+        low[left[below]] = middle[below] + 1
+        high[left[~below]] = middle[~below]
+        left = left[low[left] < high[left]]
+    return low
+
+
 class Trie:
     """Lookups of many k-grams at once in the levels written so far."""
 
@@ -146,18 +169,14 @@ class Trie:
                 own, which = runs(contexts[mine] - first)
                 mass[mine] += self.array(shard, "mass", np.float32)[own][which]
                 pointers = self.array(shard, "pointers", np.uint64)
-                low, end, sought = pointers[own][which], pointers[own + 1][which], words[mine]
-                kept, high = self.array(shard, "words", np.uint32), end
-                while len(open_ := np.flatnonzero(low < high)):  # successor search within each range
-                    middle = (low[open_] + high[open_]) // 2
-                    below = kept[middle] < sought[open_]
-                    low[open_[below]] = middle[below] + 1
-                    high = high.copy() if high is end else high
-                    high[open_[~below]] = middle[~below]
+                mine, which = mine[known := words[mine] < self.manifest.words], which[known]
+                starts, ends = pointers[own], pointers[own + 1]
+                kept, sought = self.array(shard, "words", np.uint32), words[mine].astype(np.uint32)
+                low, end = successors(kept, starts, ends, which, sought), ends[which]
                 hit = np.flatnonzero(low < end)
                 hit = hit[kept[low[hit]] == sought[hit]]
                 nodes[mine[hit]] = start + low[hit]
-                chance[mine[hit]] = 10 ** (self.array(shard, "chances", np.uint16)[low[hit]] / -STEPS)
+                chance[mine[hit]] = CHANCES[self.array(shard, "chances", np.uint16)[low[hit]]]
             start += shard.n
         return nodes, chance, mass
 
@@ -171,25 +190,28 @@ class Tokens(NamedTuple):
     is_end: np.ndarray
 
 
-def slices(texts: Iterator[bytes]) -> Iterator[Tokens]:
+def slices(texts: pa.Array) -> Iterator[Tokens]:
     """The lower-cased words of each text and an end token, for a few megabytes of text at a time."""
-    first, words, size = 0, [], 0
-    for text in texts:
-        words.append([*text.lower().split(), END])
-        size += len(text)
-        if size >= SLICE_BYTES:
-            yield _tokens(first, words)
-            first, words, size = first + len(words), [], 0
-    if words:
-        yield _tokens(first, words)
-
-
-def _tokens(first: int, words: list[list[bytes]]) -> Tokens:
-    number = defaultdict(count().__next__)
-    lengths = np.array(list(map(len, words)))
-    which = np.fromiter(map(number.__getitem__, chain.from_iterable(words)), np.int64, lengths.sum())
-    hashes = np.fromiter(map(xxh64_intdigest, number), np.uint64, len(number)).view(np.int64)
-    return Tokens(hashes, which, np.repeat(np.arange(first, first + len(words)), lengths), which == number[END])
+    sizes = np.asarray(pc.fill_null(pc.binary_length(texts), 0), np.int64)
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES, prepend=0)) + 1
+    edges = np.unique([0, *cuts, len(texts)])
+    for first, last in pairwise(edges.tolist()):
+        yield _tokens(first, pc.ascii_lower(pc.fill_null(texts.slice(first, last - first), "")))
+
+
+def _tokens(first: int, texts: pa.Array) -> Tokens:
+    split = pc.ascii_split_whitespace(texts)
+    words, text = split.flatten(), np.asarray(pc.list_parent_indices(split))
+    filled = pc.not_equal(words, "")  # white space at either end of a text leaves an empty word there
+    coded = words.filter(filled).dictionary_encode()
+    distinct = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    lengths = np.bincount(text[np.asarray(filled)], minlength=len(texts)) + 1
+    is_end = np.zeros(lengths.sum(), bool)
+    is_end[np.cumsum(lengths) - 1] = True
+    which = np.full(len(is_end), len(distinct))
+    which[~is_end] = np.asarray(coded.indices)
+    hashes = np.fromiter(map(xxh64_intdigest, chain(distinct, [END])), np.uint64, len(distinct) + 1).view(np.int64)
+    return Tokens(hashes, which, np.repeat(np.arange(first, first + len(texts)), lengths), is_end)
 
 
 def frequent_words(trie: Trie, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
@@ -224,7 +246,7 @@ def count_grams(texts: DataFrame, manifest: Manifest | None) -> DataFrame:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = manifest and Trie(manifest)
         for batch in batches:
-            for tokens in slices(utf8(batch.column(0))):
+            for tokens in slices(batch.column(0)):
                 if trie is None:
                     keys, n = tokens.hashes, np.bincount(tokens.which)
                 else:
@@ -267,7 +289,7 @@ def write_level(counts: DataFrame, manifest: Manifest) -> Manifest:
             stored = np.minimum(np.round(-np.log10(chance) * STEPS), 65535).astype(np.uint16)
             within = contexts - contexts[0]
             pointers = np.concatenate([[0], np.cumsum(np.bincount(within))])
-            mass = np.bincount(within, 10 ** (stored / -STEPS)).astype(np.float32)
+            mass = np.bincount(within, CHANCES[stored]).astype(np.float32)
             files = {"counts": n, "words": (keys % size).astype(np.uint32), "chances": stored, "mass": mass, "pointers": elias_fano(pointers)}
         for kind, values in files.items():
             with system.open_output_stream(f"{root}/{name}.{kind}", compression=None) as out:
@@ -306,15 +328,15 @@ def score(docs: DataFrame, manifest: Manifest, id_col: str = "doc_id", text_col:
         trie = Trie(manifest)
         for batch in batches:
             totals = np.zeros((4, batch.num_rows))
-            for tokens in slices(utf8(batch.column(1))):
+            for tokens in slices(batch.column(1)):
                 ids, counts = frequent_words(trie, tokens)
-                alone = ((counts + 1) / (manifest.tokens + manifest.words + 1))[tokens.which]
-                chance, steps, found = alone.copy(), grams(trie, tokens, ids, len(manifest.levels)), None
+                alone = (counts + 1) / (manifest.tokens + manifest.words + 1)
+                chance, steps, found = alone[tokens.which], grams(trie, tokens, ids, len(manifest.levels)), None
                 for level in range(1, len(manifest.levels)):
                     places, contexts, words, _ = steps.send(found)
                     found, own, mass = distinct_children(trie, level, contexts, words)
                     chance[places] = own + np.maximum(1 - mass, 1e-6) * chance[places]
-                for row, values in enumerate((None, counts[tokens.which] > 0, np.log10(alone), np.log10(chance))):
+                for row, values in enumerate((None, counts[tokens.which] > 0, np.log10(alone)[tokens.which], np.log10(chance))):
                     totals[row] += np.bincount(tokens.text, values, batch.num_rows)
             if batch.num_rows:
                 columns = [pa.array(totals[0].astype(np.int64)), pa.array(totals[1].astype(np.int64)), pa.array(totals[2]), pa.array(totals[3])]
