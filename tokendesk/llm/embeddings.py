@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from tokendesk.llm.components import component_labels, connected_components
 from tokendesk.operators.lineage import materialize
 
-RADII = (1.0, 0.5, 0.25)
+# Unit vectors are at most 2 apart, so two nodes of radius 1 could never be told apart; the levels start at half that.
+RADII = (0.5, 0.25, 0.125)
 BLOCK_ROWS = 8192
 # Centres are a bounded sample; blocks around a crowded centre are cut by a hash.
 MOST_CENTRES = 1024
