@@ -220,7 +220,7 @@ def alert_metrics(flags_with_labels: DataFrame) -> DataFrame:
 def _score_ranges(df: DataFrame, score_col: str, ranges: int) -> list[float]:
     probs = [i / ranges for i in range(1, ranges)]
     cuts = sorted(set(v for v in df.approxQuantile(score_col, probs, 1.0 / (4 * ranges)) if v is not None))
-    return [-math.inf, *cuts, math.inf]
+    return [-math.inf, *(cuts or [0.0]), math.inf]  # without scores any cut does; two ranges are the least
 
 
 def roc_auc(scored: DataFrame, score_col: str = "anomaly_score", label_col: str = "is_anomaly",

@@ -14,9 +14,8 @@ def _as_struct(df: DataFrame, name: str, doubles: tuple[str, ...] = ()) -> DataF
     return df.select(F.struct(*cols).alias(name))
 
 
-def run_metrics(etl: DataFrame, fpna: DataFrame, tax: DataFrame, aml: DataFrame,
-                workflow: DataFrame) -> DataFrame:
-    """One row of five structs, one per stage summary; money totals as doubles."""
+def analysis_metrics(fpna: DataFrame, tax: DataFrame, aml: DataFrame) -> DataFrame:
+    """One row of three structs, one per analysis of the clean trades; money totals as doubles."""
     fpna = _as_struct(fpna, "fpna", ("total_gross_volume_usd",))
     tax = _as_struct(
         tax, "tax",
@@ -24,9 +23,18 @@ def run_metrics(etl: DataFrame, fpna: DataFrame, tax: DataFrame, aml: DataFrame,
          "total_disallowed_wash_sale_loss_usd"),
     )
     aml = aml.select("precision", "recall", "f1", "roc_auc", "n_flagged", "n_ground_truth_anomalies")
-    return side_by_side(
-        _as_struct(etl, "etl"), fpna, tax, _as_struct(aml, "aml"), _as_struct(workflow, "workflow")
-    )
+    return side_by_side(fpna, tax, _as_struct(aml, "aml"))
+
+
+def with_operations(etl: DataFrame, analyses: DataFrame, workflow: DataFrame) -> DataFrame:
+    """The analyses' structs between those of the cleaning and case summaries."""
+    return side_by_side(_as_struct(etl, "etl"), analyses, _as_struct(workflow, "workflow"))
+
+
+def run_metrics(etl: DataFrame, fpna: DataFrame, tax: DataFrame, aml: DataFrame,
+                workflow: DataFrame) -> DataFrame:
+    """One row of five structs, one per stage summary; money totals as doubles."""
+    return with_operations(etl, analysis_metrics(fpna, tax, aml), workflow)
 
 
 def kpi_table(metrics: DataFrame) -> DataFrame:

@@ -88,8 +88,7 @@ def clean_and_publish_transactions(spark: SparkSession, tables_dir: str) -> Data
 # ----------------------------------------------------------------------------- plan vs actual
 
 
-def run_flash(spark: SparkSession, tables_dir: str, out: Outputs) -> None:
-    gold = _read(spark, out.gold)
+def run_flash(spark: SparkSession, tables_dir: str, out: Outputs, gold: DataFrame) -> None:
     classified = planning.classify_assets(gold, Tables(spark, tables_dir).asset_classes)
     sinks.write_parquet(planning.flash_variance_report(classified), out.flash_variance)
     report = _read(spark, out.flash_variance)
@@ -102,15 +101,15 @@ def flash_variance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = Outputs(spark, tables_dir, "flash_variance_report")
     run_extract(spark, tables_dir, out)
     run_clean(spark, out)
-    run_flash(spark, tables_dir, out)
+    run_flash(spark, tables_dir, out, _read(spark, out.gold))
     return _read(spark, out.flash_variance)
 
 
 # ----------------------------------------------------------------------------- tax
 
 
-def run_tax(spark: SparkSession, out: Outputs) -> None:
-    trades = tax.client_trades(_read(spark, out.gold))
+def run_tax(spark: SparkSession, out: Outputs, gold: DataFrame) -> None:
+    trades = tax.client_trades(gold)
     sinks.write_parquet(trades, out.client_trades)
     trades = _read(spark, out.client_trades)
     realized = tax.realized_gains(tax.fifo_match(trades))
@@ -130,7 +129,7 @@ def form_1099da_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = Outputs(spark, tables_dir, "form_1099da_staging")
     run_extract(spark, tables_dir, out)
     run_clean(spark, out)
-    run_tax(spark, out)
+    run_tax(spark, out, _read(spark, out.gold))
     return _read(spark, out.staging)
 
 
@@ -153,8 +152,7 @@ def model_scores(spark: SparkSession, tables_dir: str, out: Outputs, ledger_gold
     return _read(spark, out.scores)
 
 
-def run_aml(spark: SparkSession, tables_dir: str, out: Outputs, use_model: bool = True) -> None:
-    gold = _read(spark, out.gold)
+def run_aml(spark: SparkSession, tables_dir: str, out: Outputs, gold: DataFrame, use_model: bool = True) -> None:
     ledger_gold = gold.where(F.col("source") == extract.LEDGER_SOURCE)
     labelled = features.attach_labels(ledger_gold, Tables(spark, tables_dir).ledger_labels)
     if use_model:
@@ -191,7 +189,7 @@ def aml_alert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = Outputs(spark, tables_dir, "aml_alert_job")
     run_extract(spark, tables_dir, out)
     run_clean(spark, out)
-    run_aml(spark, tables_dir, out, use_model=True)
+    run_aml(spark, tables_dir, out, _read(spark, out.gold))
     return _read(spark, out.alerts)
 
 
@@ -209,7 +207,7 @@ def model_alert_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = Outputs(spark, tables_dir, "model_alert_cases")
     run_extract(spark, tables_dir, out)
     run_clean(spark, out)
-    run_aml(spark, tables_dir, out)
+    run_aml(spark, tables_dir, out, _read(spark, out.gold))
     run_case_intake(spark, out)
     return _read(spark, out.opened_cases)
 
@@ -233,10 +231,7 @@ def case_workflow_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ----------------------------------------------------------------------------- reports
 
 
-def _summaries(spark: SparkSession, out: Outputs) -> DataFrame:
-    etl = spark.read.json(out.quality_report, schema=(
-        "rows_ingested bigint, duplicate_rows_dropped bigint, rows_rejected_quality_gate bigint, "
-        "rows_loaded_gold bigint, data_quality_pass_rate double"))
+def _analyses(spark: SparkSession, out: Outputs) -> DataFrame:
     fpna = spark.read.json(out.variance_summary, schema=(
         "months_covered bigint, asset_classes bigint, total_gross_volume_usd double, "
         "months_flagged_over_5pct_variance bigint, pct_month_asset_rows_flagged double"))
@@ -247,10 +242,44 @@ def _summaries(spark: SparkSession, out: Outputs) -> DataFrame:
     aml = spark.read.json(out.aml_summary, schema=(
         "precision double, recall double, f1 double, n_flagged bigint, "
         "n_ground_truth_anomalies bigint, roc_auc double"))
+    return reports.analysis_metrics(fpna, tx, aml)
+
+
+def _summaries(spark: SparkSession, out: Outputs) -> DataFrame:
+    etl = spark.read.json(out.quality_report, schema=(
+        "rows_ingested bigint, duplicate_rows_dropped bigint, rows_rejected_quality_gate bigint, "
+        "rows_loaded_gold bigint, data_quality_pass_rate double"))
     wf = spark.read.json(out.case_summary, schema=(
         "total_cases_opened bigint, escalated_to_compliance bigint, cleared bigint, open_cases bigint, "
         "sla_breaches bigint, avg_cycle_time_hours double"))
-    return reports.run_metrics(etl, fpna, tx, aml, wf)
+    return reports.with_operations(etl, _analyses(spark, out), wf)
+
+
+def publish_gold_table(spark: SparkSession, tables_dir: str, table: str) -> None:
+    """Extract and clean the raw feeds and publish the clean transactions as the SQL table ``table``."""
+    out = Outputs(spark, tables_dir, f"gold_table/{table}")
+    run_extract(spark, tables_dir, out)
+    run_clean(spark, out)
+    sinks.publish_table(_read(spark, out.gold), table, out.published)
+
+
+def gold_table_reports(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    """Plan, tax and anomaly reports on the rows that the SQL table ``table`` holds now.
+
+    Only asset classes and labels are read from ``tables_dir``. Returns one row of the structs ``fpna``,
+    ``tax`` and ``aml`` (on the stand-in score); the reports behind them are written.
+    """
+    out, gold = Outputs(spark, tables_dir, f"gold_table_reports/{table}"), spark.table(table)
+    run_flash(spark, tables_dir, out, gold)
+    run_tax(spark, out, gold)
+    run_aml(spark, tables_dir, out, gold, use_model=False)
+    return _analyses(spark, out)
+
+
+def reports_from_gold_table(spark: SparkSession, tables_dir: str, table: str = "gold_transactions") -> DataFrame:
+    """Publish the clean transactions under a name of the caller's choice and report on that table."""
+    publish_gold_table(spark, tables_dir, table)
+    return gold_table_reports(spark, tables_dir, table)
 
 
 def nightly_desk_run(spark: SparkSession, tables_dir: str, use_model: bool = False) -> DataFrame:
@@ -262,9 +291,9 @@ def nightly_desk_run(spark: SparkSession, tables_dir: str, use_model: bool = Fal
     out = Outputs(spark, tables_dir, "nightly_model" if use_model else "nightly")
     run_extract(spark, tables_dir, out)
     run_clean(spark, out)
-    run_flash(spark, tables_dir, out)
-    run_tax(spark, out)
-    run_aml(spark, tables_dir, out, use_model=use_model)
+    run_flash(spark, tables_dir, out, _read(spark, out.gold))
+    run_tax(spark, out, _read(spark, out.gold))
+    run_aml(spark, tables_dir, out, _read(spark, out.gold), use_model=use_model)
     run_case_intake(spark, out)
     run_cases(spark, tables_dir, out)
     sinks.write_json(_summaries(spark, out), out.run_metrics)

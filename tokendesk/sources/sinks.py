@@ -38,6 +38,11 @@ def publish_gold(df: DataFrame, path: str) -> None:
     df.sortWithinPartitions("symbol").write.mode("overwrite").parquet(path)
 
 
+def publish_table(df: DataFrame, table: str, path: str) -> None:
+    """Publish rows as a table that SQL reads by name, with its files at ``path``; replaces what it held."""
+    df.sortWithinPartitions("symbol").write.mode("overwrite").option("path", path).saveAsTable(table)
+
+
 def write_report_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> None:
     """A headed CSV report. The sort is global, so part files concatenate in report order."""
     if order_by:
