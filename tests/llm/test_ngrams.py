@@ -22,11 +22,10 @@ def plain_scores(training: list[str], text: str, order: int) -> tuple[float, flo
         for k in range(2, order + 1):
             counts[k].update(tuple(seen[i - k + 1 : i + 1]) for i in range(max(k - 1, 1), len(seen)))
     total, base, score = sum(counts[1].values()), 0.0, 0.0
-    kept = [Counter({g: n for g, n in c.items() if n >= 2}) for c in counts]
     mass = defaultdict(float)
     count_of = lambda g: counts[1][g[0]] if len(g) == 1 else counts[len(g)][g]
     for k in range(2, order + 1):
-        for g, n in kept[k].items():
+        for g, n in counts[k].items():
             mass[g[:-1]] += (n - 0.75) / count_of(g[:-1])
     seen = ["<end>", *tokens(text)]
     for i in range(1, len(seen)):
@@ -34,7 +33,7 @@ def plain_scores(training: list[str], text: str, order: int) -> tuple[float, flo
         base += math.log10(chance)
         for k in range(2, min(order, i + 1) + 1):
             g = tuple(seen[i - k + 1 : i + 1])
-            own = (kept[k][g] - 0.75) / count_of(g[:-1]) if g in kept[k] else 0.0
+            own = (counts[k][g] - 0.75) / count_of(g[:-1]) if g in counts[k] else 0.0
             chance = own + (1 - mass[g[:-1]]) * chance
         score += math.log10(chance)
     return base, score
@@ -53,6 +52,14 @@ def test_scores_equal_plain_dictionaries(spark, tmp_path):
         assert abs(row["score"] - score) < 2e-3 * row["n_tokens"]
 
 
+def test_word_pairs_seen_once_raise_the_score(spark, tmp_path):
+    docs = spark.createDataFrame([(0, "a b c d"), (1, "d c b a")], "doc_id long, text string")
+    model = ngrams.train(docs.where("doc_id = 0").select("text"), f"file://{tmp_path}/once", 3)
+    assert [sum(shard.n for shard in level) for level in model.levels] == [5, 5, 4]
+    seen, turned = (row["score"] for row in ngrams.score(docs, model).orderBy("doc_id").collect())
+    assert seen > turned + 1
+
+
 def test_elias_fano_returns_every_value():
     rng = np.random.default_rng(4)
     for top in (1, 3, 500):

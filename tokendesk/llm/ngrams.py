@@ -29,8 +29,6 @@ from tokendesk.operators.lineage import materialize
 
 END = b"\n"  # no word holds a line break
 DISCOUNT = 0.75
-# k-grams of two and more words count as part of the model from this many occurrences on.
-MIN_COUNT = 2
 SLICE_BYTES = 2_000_000
 # From this many words sought in one range on, the range is searched by a call of its own.
 MANY_SOUGHT = 16
@@ -214,18 +212,11 @@ def _tokens(first: int, texts: pa.Array) -> Tokens:
     return Tokens(hashes, which, np.repeat(np.arange(first, first + len(texts)), lengths), is_end)
 
 
-def frequent_words(trie: Trie, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-    """The node of each distinct token, -1 for those too rare to be part of a longer k-gram, and its count."""
-    ids, counts = trie.word_ids(tokens.hashes)
-    return np.where(counts >= MIN_COUNT, ids, -1), counts
-
-
 def grams(trie: Trie, tokens: Tokens, ids: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Contexts and words of the k-grams that end at each token, for k = 2 to ``order``.
 
-    Yields ``(places, contexts, words, shorter)``, with the nodes of the (k-1)-grams that end at the same
-    tokens, and expects the found nodes back. ``ids`` are the nodes of the distinct tokens. The end of a text
-    is the first context of the next one, and no context reaches past it.
+    Yields ``(places, contexts, words)`` and expects the found nodes back. ``ids`` are the nodes of the
+    distinct tokens. The end of a text is the first context of the next one, and no context reaches past it.
     """
     nodes, end = ids[tokens.which], trie.word_ids(np.array([xxh64_intdigest(END)], np.uint64).view(np.int64))[0]
     words = np.where(nodes < 0, trie.manifest.words, nodes)
@@ -234,7 +225,7 @@ def grams(trie: Trie, tokens: Tokens, ids: np.ndarray, order: int) -> Iterator[t
         if k > 2:
             before[1:][tokens.is_end[:-1]] = -1
         places = np.flatnonzero(before >= 0)
-        found = yield places, before[places], words[places], nodes[places]
+        found = yield places, before[places], words[places]
         if found is not None:
             nodes = np.full(len(words), -1)
             nodes[places] = found
@@ -250,13 +241,11 @@ def count_grams(texts: DataFrame, manifest: Manifest | None) -> DataFrame:
                 if trie is None:
                     keys, n = tokens.hashes, np.bincount(tokens.which)
                 else:
-                    steps = grams(trie, tokens, frequent_words(trie, tokens)[0], len(manifest.levels) + 1)
-                    _, contexts, words, shorter = next(steps)
+                    steps = grams(trie, tokens, trie.word_ids(tokens.hashes)[0], len(manifest.levels) + 1)
+                    _, contexts, words = next(steps)
                     for level in range(1, len(manifest.levels)):
-                        _, contexts, words, shorter = steps.send(distinct_children(trie, level, contexts, words)[0])
-                    # A k-gram cannot be more frequent than the shorter ones it starts and ends with.
-                    keys = (contexts * manifest.base + words)[shorter >= 0]
-                    keys, n = np.unique(keys, return_counts=True)
+                        _, contexts, words = steps.send(distinct_children(trie, level, contexts, words)[0])
+                    keys, n = np.unique(contexts * manifest.base + words, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
 
     return texts.mapInArrow(counted, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
@@ -312,7 +301,7 @@ def train(texts: DataFrame, folder: str, order: int) -> Manifest:
     manifest = write_level(count_grams(texts, None), Manifest(folder, ()))
     for _ in range(2, order + 1):
         if manifest.levels[-1]:
-            manifest = write_level(count_grams(texts, manifest).where(F.col("n") >= MIN_COUNT), manifest)
+            manifest = write_level(count_grams(texts, manifest), manifest)
     return manifest
 
 
@@ -329,11 +318,11 @@ def score(docs: DataFrame, manifest: Manifest, id_col: str = "doc_id", text_col:
         for batch in batches:
             totals = np.zeros((4, batch.num_rows))
             for tokens in slices(batch.column(1)):
-                ids, counts = frequent_words(trie, tokens)
+                ids, counts = trie.word_ids(tokens.hashes)
                 alone = (counts + 1) / (manifest.tokens + manifest.words + 1)
                 chance, steps, found = alone[tokens.which], grams(trie, tokens, ids, len(manifest.levels)), None
                 for level in range(1, len(manifest.levels)):
-                    places, contexts, words, _ = steps.send(found)
+                    places, contexts, words = steps.send(found)
                     found, own, mass = distinct_children(trie, level, contexts, words)
                     chance[places] = own + np.maximum(1 - mass, 1e-6) * chance[places]
                 for row, values in enumerate((None, counts[tokens.which] > 0, np.log10(alone)[tokens.which], np.log10(chance))):
