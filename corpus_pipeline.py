@@ -31,10 +31,20 @@ def well_formed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each SimHash group."""
-    prints = simhash.fingerprints(docs, queries.SHINGLE_WORDS)
-    groups = simhash.near_duplicates(prints, queries.FINGERPRINT_DISTANCE)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One row of each SimHash group: the one with the smallest id, the first of these if ids repeat.
+
+    Ids may repeat or be null, so rows are told apart by a number of their own. It is written with them,
+    as a number computed anew for each read could differ. A row without an id stays only if no row of its
+    group has one.
+    """
+    folder = f"{shared_dir(spark)}/numbered-{uuid.uuid4().hex}"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    prints = simhash.fingerprints(rows, queries.SHINGLE_WORDS, "_row")
+    groups = simhash.near_duplicates(prints, queries.FINGERPRINT_DISTANCE, "_row")
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min_by("_row", rank).alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
