@@ -1,7 +1,7 @@
 """Licence detection for trees of files: notices matched to templates, then inherited by directory.
 
 Lines that mention licensing, alone and with the lines after them, are compared with the texts of known
-notices by the cosine of their TF-IDF vectors. A file without a notice of its own takes the licence of
+notices by the cosine of their TF-IDF vectors. SPDX tags are taken at their word. A file without a notice of its own takes the licence of
 the licence file in its nearest directory upwards.
 """
 
@@ -14,6 +14,8 @@ from collections import Counter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tokendesk.llm.license_texts import TEXTS
+
 # Usual notices by SPDX identifier.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -33,13 +35,19 @@ TEMPLATES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the Software), to deal in the Software without restriction"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    *TEXTS,
 ]
-MENTION = r"(?i)licen[cs]e|permission is hereby granted"
+MENTION = r"(?i)licen[cs]e|permission is hereby granted|permission to use, copy|redistribution and use|free and unencumbered"
+SPDX_TAG = "SPDX-License-Identifier:"
+SPDX_NAME = r"\(*[A-Za-z0-9](?:[A-Za-z0-9.-]*[A-Za-z0-9])?\+?\)*"
+SPDX_EXPRESSION = rf"{SPDX_TAG}[ \t]*({SPDX_NAME}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{SPDX_NAME})*)"
+# Templates do not tell whether later versions are allowed as well, so names from tags do not either.
+LATER_VERSIONS = r"(?:-only|-or-later|\+)(?![A-Za-z0-9.-])"
 TERM = r"[a-z]+|[0-9]+(?:\.[0-9]+)*"
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([.-][^/]*)?$"
 LEAST_COSINE = 0.7
 # A notice is read as its first line alone and as so many lines.
-NOTICE_LINES = (1, 3, 12)
+NOTICE_LINES = (1, 3, 12, 24)
 
 
 def term_weights() -> list[tuple]:
@@ -56,7 +64,7 @@ def term_weights() -> list[tuple]:
 
 
 def declared_licenses(files: DataFrame) -> DataFrame:
-    """``(path, license, similarity)`` of the files with a notice close enough to a template."""
+    """``(path, license, similarity)`` of the files with an SPDX tag or a notice close enough to a template."""
     *known, (_, unknown_idf, _) = term_weights()
     weights = files.sparkSession.createDataFrame(known, "term string, idf double, weights array<double>")
     lines = files.where(F.col("text").rlike(MENTION)).select("path", F.split("text", "\n").alias("lines"))
@@ -72,8 +80,13 @@ def declared_licenses(files: DataFrame) -> DataFrame:
     dots = [F.sum(weight * F.coalesce(F.col("weights")[i], F.lit(0.0))) for i in range(len(TEMPLATES))]
     length = F.sqrt(F.sum(weight * weight))
     best = F.greatest(*[F.struct((dot / length).alias("similarity"), F.lit(name).alias("license")) for dot, (name, _) in zip(dots, TEMPLATES, strict=True)])
-    matches = counted.groupBy("path", "at", "size").agg(best.alias("best")).groupBy("path").agg(F.max("best").alias("best"))
-    return matches.select("path", "best.license", "best.similarity").where(F.col("similarity") >= LEAST_COSINE)
+    matches = counted.groupBy("path", "at", "size").agg(best.alias("best")).select("path", "best")
+    tag = F.explode(F.regexp_extract_all("text", F.lit(SPDX_EXPRESSION), 1))
+    tags = files.where(F.col("text").contains(SPDX_TAG)).select("path", tag.alias("tag")).select(
+        "path", F.struct(F.lit(1.0).alias("similarity"), F.regexp_replace("tag", LATER_VERSIONS, "").alias("license")).alias("best")
+    )
+    closest = matches.unionByName(tags).groupBy("path").agg(F.max("best").alias("best"))
+    return closest.select("path", "best.license", "best.similarity").where(F.col("similarity") >= LEAST_COSINE)
 
 
 def scan_licenses(files: DataFrame) -> DataFrame:
