@@ -135,3 +135,16 @@ def test_stream_reads_a_table_stored_as_part_files(spark, tiny_dir):
     ledger.repartition(3).write.parquet(f"{landing}/ledger_events.parquet")
     got = streams.stream_ledger_ingest(spark, landing)
     assert_same_rows(got, *_rows(queries.normalize_ledger(spark, tiny_dir)))
+
+
+def test_stream_reads_deliveries_in_nested_folders(spark, tiny_dir, tmp_path):
+    for hour in ("2024-05-01/09", "2024-05-01/late/10"):
+        os.makedirs(tmp_path / hour)
+        shutil.copy(os.path.join(tiny_dir, "case_events.parquet"), tmp_path / hour)
+    query = (
+        streams.read_stream(spark, str(tmp_path), "case_events").writeStream.format("memory").queryName("nested_deliveries")
+        .option("checkpointLocation", str(tmp_path.parent / "nested-state")).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    once = spark.read.parquet(os.path.join(tiny_dir, "case_events.parquet")).count()
+    assert spark.table("nested_deliveries").count() == 2 * once

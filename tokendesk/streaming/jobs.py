@@ -38,8 +38,19 @@ class StreamPaths:
         return f"{self.root}/{name}"
 
 
+def _places(spark: SparkSession, tables_dir: str, table: str) -> str:
+    """A path pattern for the table in the folder and in sub-folders as deep as there are any now."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(tables_dir).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    places, below = [f"{table}.parquet", f"*/{table}.parquet"], "*/*"
+    while files.globStatus(path(f"{tables_dir}/{below}")):
+        places.append(f"{below}/{table}.parquet")
+        below += "/*"
+    return f"{tables_dir}/{{{','.join(places)}}}"
+
+
 def read_stream(spark: SparkSession, tables_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """A raw table as a stream: ``<table>.parquet`` in ``tables_dir`` and in its sub-folders.
+    """A raw table as a stream: ``<table>.parquet`` in ``tables_dir`` and in its sub-folders at any depth.
 
     Each may be a single file or a folder of part files. A delivery lands in a sub-folder of its own or
     as new part files; at most ``files_per_batch`` files form one micro-batch, in order of arrival.
@@ -49,7 +60,7 @@ def read_stream(spark: SparkSession, tables_dir: str, table: str, files_per_batc
         .option("pathGlobFilter", "*.parquet")
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{tables_dir}/{{{table}.parquet,*/{table}.parquet}}")
+        .parquet(_places(spark, tables_dir, table))
     )
 
 
