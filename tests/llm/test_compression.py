@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import random
 import re
+import string
 from collections import Counter
 
 import zstandard
@@ -43,6 +44,27 @@ def test_bands_reject_repetition_and_noise_but_not_prose():
     assert measure(half).bad_share > 0.25
 
 
+def test_short_noise_is_rejected_and_short_prose_kept():
+    """Random letters and base64 characters in 50 and more short words, and everyday sentences made up for the test."""
+    measure = lambda text: compression.measure(text.encode(), zstandard.ZstdCompressor(level=3))
+    rng = random.Random(6)
+    for letters in (string.ascii_letters, string.ascii_letters + string.digits + "+/"):
+        for length in (8, 10, 12, 15, 18):
+            noise = " ".join("".join(rng.choices(letters, k=length)) for _ in range(52))
+            assert not measure(noise).base_failed and not measure(noise).kept
+    note = (
+        "We walked down to the harbour after lunch because the rain had stopped and the children wanted to see the boats. "
+        "An old man was mending a net on the quay, and he told us that the ferry would not leave before six. So we bought "
+        "bread, cheese and a few apples at the corner shop and sat on the wall until the wind grew cold. "
+    )
+    more = (
+        "My sister drew the lighthouse in her notebook while I counted gulls. When the bell finally rang, everybody hurried "
+        "aboard, and nobody noticed that we had left our umbrella behind under the bench."
+    )
+    assert len(note) < 512 < len(note + more) < 1024
+    assert measure(note).kept and measure(note + more).kept
+
+
 def test_odd_rows(odd_documents, no_documents):
     rows = compression.apply_rules(odd_documents).collect()
     assert len(rows) == odd_documents.count()

@@ -23,8 +23,8 @@ from tokendesk.llm.text import utf8
 
 # Smallest size in bytes, lowest and highest ratio that pass. Below 256 bytes the frame overhead and
 # the lack of context say more than the text does, so such texts and chunks pass. Base64 and random
-# letters compress to about 1.3.
-BANDS = ((0, 0.0, math.inf), (256, 1.2, 3.0), (1024, 1.4, 4.0), (16384, 1.5, 5.0))
+# letters compress to at most 1.27 below 512 bytes and 1.33 below 1024; prose to at least 1.34 and 1.43.
+BANDS = ((0, 0.0, math.inf), (256, 1.3, 3.0), (512, 1.37, 3.0), (1024, 1.4, 4.0), (16384, 1.5, 5.0))
 CHUNK_BYTES = 4096
 # Largest share of a text's bytes that may lie in chunks outside their band.
 BAD_SHARE = 0.25
