@@ -29,6 +29,16 @@ def test_links_equal_all_pairs(spark, monkeypatch):
     }
 
 
+def test_pairs_of_blocks_are_made_from_pairs_of_cells(spark):
+    schema = "i long, n_i long, j long, n_j long"
+    near = spark.createDataFrame([(0, 2, 0, 2), (0, 2, 2, 1)], schema)
+    pairs = [(0, 0), (0, 1), (1, 1), (0, 2), (1, 2)]
+    expected = sorted((block, *pair) for pair in pairs for block in set(pair))
+    assert sorted(map(tuple, embeddings.block_meetings(near).collect())) == expected
+    many = spark.createDataFrame([(0, 3000, 0, 3000)], schema)
+    assert embeddings.block_meetings(many).count() == 3000**2
+
+
 def test_odd_rows(spark):
     nan, inf = float("nan"), float("inf")
     values = [None, [], [0.0, 0.0], [1.0, None], [nan, 1.0], [inf, 1.0], [1.0], [2.0, 0.0], [1e-30, 0.0], [0.0, 1.0]]

@@ -151,6 +151,18 @@ def _links(table: pa.Table, cosine: float) -> pa.Table:
     return pa.table({"node": node[found], "links": links[found], "root": node[label[found]]})
 
 
+def block_meetings(near: DataFrame) -> DataFrame:
+    """``(block, p, q)``: each block with the pairs p <= q it belongs to, for pairs of cells that may hold links.
+
+    ``near(i, n_i, j, n_j)`` has the first block and the number of blocks of both cells.
+    """
+    last = lambda first, n: F.col(first) + F.col(n) - 1
+    pairs = near.select("j", "n_j", F.explode(F.sequence("i", last("i", "n_i"))).alias("p")).select(
+        "p", F.explode(F.sequence("j", last("j", "n_j"))).alias("q")
+    )
+    return pairs.where("p <= q").select(F.explode(F.array_distinct(F.array("p", "q"))).alias("block"), "p", "q")
+
+
 def near_duplicates(vectors: DataFrame, cosine: float, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """``(id, n_links, component_id)`` for every row of ``vectors``.
 
@@ -194,19 +206,17 @@ def near_duplicates(vectors: DataFrame, cosine: float, id_col: str = "vec_id", v
     unit = "node long, copies long, unit array<double>"
     celled = materialize(distinct.select("node", "copies", "unit").mapInArrow(nearest, f"{unit}, cell long, apart double"))
     cells = celled.groupBy("cell").agg(F.count("*").alias("n"), F.max("apart").alias("radius")).orderBy("cell").collect()
-    reach, pairs, first_block = math.sqrt(2 - 2 * cosine), [], {}
+    reach, near, first_block = math.sqrt(2 - 2 * cosine), [], {}
     for row in cells:
         first_block[row["cell"]] = (sum(count for _, count in first_block.values()), -(-row["n"] // BLOCK_ROWS))
     for a in cells:
         for b in cells:
             apart = float(_distance(centres[a["cell"]][None], centres[b["cell"]][None])[0, 0])
             if a["cell"] <= b["cell"] and apart <= a["radius"] + b["radius"] + reach + SLACK:
-                (i, n_i), (j, n_j) = first_block[a["cell"]], first_block[b["cell"]]
-                pairs += [(p, q) for p in range(i, i + n_i) for q in range(j, j + n_j) if p <= q]
+                near.append((*first_block[a["cell"]], *first_block[b["cell"]]))
     spark = vectors.sparkSession
     blocks = spark.createDataFrame([(cell, *place) for cell, place in first_block.items()], "cell long, first long, blocks long")
-    met = [(p, p, q) for p, q in pairs] + [(q, p, q) for p, q in pairs if p != q]
-    meetings = spark.createDataFrame(met, "block long, p long, q long")
+    meetings = block_meetings(spark.createDataFrame(near, "i long, n_i long, j long, n_j long"))
     block = F.col("first") + F.pmod(F.xxhash64("node"), F.col("blocks"))
     trees = materialize(
         celled.join(F.broadcast(blocks), "cell").select(block.alias("block"), "node", "copies", "unit")
