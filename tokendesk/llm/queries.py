@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokendesk.llm import chat, compression, embeddings, mixing, ngrams, packing, quality, simhash, warc
+from tokendesk.llm import chat, compression, embeddings, mixing, ngrams, packing, quality, simhash, substrings, warc
 from tokendesk.llm.text import crc_bucket, word_count
 from tokendesk.operators.lineage import materialize
 from tokendesk.sources.tables import shared_dir, table_path
@@ -106,3 +106,9 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ngrams.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
+
+
+def distinct_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words every document loses to passages that stand earlier, and a checksum of the others."""
+    cleaned = substrings.without_repeats(read(spark, tables_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
