@@ -89,6 +89,15 @@ def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return docs.select(id_col, text_col).mapInArrow(measured, f"`{id_col}` {kind}, stats array<double>")
 
 
+def training_labels(labels: DataFrame, id_col: str, training_rows: int = TRAINING_ROWS, seed: int = 7) -> DataFrame:
+    """About ``training_rows`` of the labelled ids, chosen by a hash: few enough to broadcast.
+
+    With them, only the texts that the model is fitted on need to be measured.
+    """
+    labels = labels.where("label is not null")
+    return labels.where(F.pmod(F.xxhash64(F.lit(seed), id_col), F.lit(max(labels.count(), 1))) < training_rows)
+
+
 def fit(labelled: DataFrame, id_col: str, training_rows: int = TRAINING_ROWS, seed: int = 7) -> Model:
     """Fit on ``labelled(id, stats, label)`` with label 0 or 1.
 

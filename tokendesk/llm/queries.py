@@ -30,11 +30,15 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def quality_model(spark: SparkSession, tables_dir: str, stats: DataFrame) -> quality.Model:
-    """Fit on the labelled documents of all folds but the first, which stays unseen for evaluation."""
+def seen_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality labels of all folds but the first, which stays unseen for evaluation."""
     labels = read(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    seen = labels.where(crc_bucket(F.col("doc_id"), QUALITY_FOLDS) != 0)
-    return quality.fit(stats.join(seen, "doc_id"), "doc_id")
+    return labels.where(crc_bucket(F.col("doc_id"), QUALITY_FOLDS) != 0)
+
+
+def quality_model(spark: SparkSession, tables_dir: str, stats: DataFrame) -> quality.Model:
+    """Fit on the labelled documents of all folds but the first."""
+    return quality.fit(stats.join(seen_labels(spark, tables_dir), "doc_id"), "doc_id")
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
