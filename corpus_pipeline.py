@@ -19,10 +19,14 @@ from tokendesk.sources.tables import shared_dir
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the quality classifier, fitted on the labelled ones, does not reject."""
-    labelled = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id")
-    stats = quality.text_statistics(docs.join(labelled, "doc_id", "left_semi"))
-    return quality.keep_good(docs, queries.quality_model(spark, tables_dir, stats), queries.GOOD_SCORE)
+    """Documents that the quality classifier, fitted on a bounded number of labelled ones, does not reject.
+
+    The labels are broadcast, so no text is shuffled. Repeated rows are judged alike, rows without a text or
+    an id like any other; without labels every document stays.
+    """
+    labels = F.broadcast(quality.training_labels(queries.seen_labels(spark, tables_dir), "doc_id"))
+    stats = quality.text_statistics(docs.select("doc_id", "text").join(labels.select("doc_id"), "doc_id", "left_semi"))
+    return quality.keep_good(docs, quality.fit(stats.join(labels, "doc_id"), "doc_id"), queries.GOOD_SCORE)
 
 
 def well_formed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -38,13 +42,16 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: st
     group has one.
     """
     folder = f"{shared_dir(spark)}/numbered-{uuid.uuid4().hex}"
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    number = "_row"
+    while number in docs.columns:
+        number += "_"
+    docs.withColumn(number, F.monotonically_increasing_id()).write.parquet(folder)
     rows = spark.read.parquet(folder)
-    prints = simhash.fingerprints(rows, queries.SHINGLE_WORDS, "_row")
-    groups = simhash.near_duplicates(prints, queries.FINGERPRINT_DISTANCE, "_row")
-    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min_by("_row", rank).alias("_row"))
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    prints = simhash.fingerprints(rows, queries.SHINGLE_WORDS, number)
+    groups = simhash.near_duplicates(prints, queries.FINGERPRINT_DISTANCE, number)
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", number)
+    kept = groups.join(rows.select(number, "doc_id"), number).groupBy("component_id").agg(F.min_by(number, rank).alias(number))
+    return rows.join(kept, number, "left_semi").select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
