@@ -9,7 +9,10 @@ import os
 
 import duckdb
 
-TABLES = ("ledger_events", "ledger_labels", "confirmation_lines", "case_events", "asset_classes")
+TABLES = (
+    "ledger_events", "ledger_labels", "confirmation_lines", "late_confirmation_lines", "maker_confirmation_lines",
+    "case_events", "asset_classes",
+)
 
 
 def run_reference_sql(tables_dir: str, sql: str):

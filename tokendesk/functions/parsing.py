@@ -7,6 +7,8 @@ parser first checks the exact accepted shape with a regular expression and only
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,7 +51,25 @@ def parse_timestamp(c) -> Column:
     return F.when(c.rlike(TIME_TEXT), c.try_cast("timestamp_ntz"))
 
 
+def elapsed_micros(start: Column, end: Column) -> Column:
+    """Microseconds from one zoneless timestamp to another.
+
+    ``timestamp_diff`` would read both in the session's time zone, where some times do not exist.
+    """
+    seconds = (end - start).cast("interval second").cast("decimal(20,6)")
+    return (seconds * 1_000_000).cast("long")
+
+
 def epoch_micros(c) -> Column:
     """Microseconds since 1970-01-01 of a zoneless timestamp (``unix_micros`` rejects timestamp_ntz)."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", epoch, _col(c))
+    return elapsed_micros(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(c))
+
+
+def hour_start(c: Column) -> Column:
+    """The full hour of a zoneless timestamp, whatever the session's time zone."""
+    return c - F.make_dt_interval(mins=F.minute(c), secs=F.extract(F.lit("SECOND"), c))
+
+
+def zoneless(time: dt.datetime) -> Column:
+    """A Python time as a zoneless timestamp."""
+    return F.lit(time.isoformat(sep=" ")).cast("timestamp_ntz")

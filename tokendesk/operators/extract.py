@@ -2,17 +2,19 @@
 
 All matching runs JVM-side with ``rlike`` / ``regexp_extract``; a line is stripped once and tried
 against the layouts in order, the first hit winning. Lines are numbered across feed files by adding
-per-file offsets (a small aggregate over files) to each line's position, so no step orders all lines.
+per-file offsets to each line's position. Only one row per file is ordered, in ranges, so no step orders all
+lines and none takes all files in one task.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tokendesk.functions.parsing import is_blank, strip_ws
+from tokendesk.operators.ordering import preceding_total
 from tokendesk.sources.schemas import NORMALIZED_COLUMNS
 
 LEDGER_SOURCE = "blockchain_ledger"
@@ -183,43 +185,45 @@ def extraction_exceptions(extracted: DataFrame) -> DataFrame:
     )
 
 
-def file_offsets(lines: DataFrame) -> DataFrame:
-    """Per feed file, the number of rows of all files that sort before it.
+def file_offsets(files: DataFrame, order: tuple[str, ...] = ("feed_file",)) -> DataFrame:
+    """``files(*order, rows)`` with ``_offset``: the number of lines of all files that sort before."""
+    return preceding_total(files, list(order), "rows", "_offset").drop("rows")
 
-    Works on one row per file (an aggregate), so the ordered running sum is over files, not lines.
-    """
-    per_file = lines.groupBy("feed_file").agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy("feed_file").rowsBetween(Window.unboundedPreceding, -1)
-    return per_file.select(
-        "feed_file", F.coalesce(F.sum("_rows").over(before), F.lit(0)).cast("long").alias("_offset")
-    )
+
+def lines_per_file(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("feed_file").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def normalize_confirmations(lines: DataFrame, templates=TEMPLATES,
                             confidence: float = TEMPLATE_CONFIDENCE) -> DataFrame:
     """Matched confirmation lines as normalized transactions, ids numbered across files."""
-    return normalize_extracted(extract_confirmations(lines, templates, confidence), confidence)
+    return normalize_extracted(extract_confirmations(lines, templates, confidence))
 
 
-def normalize_extracted(extracted: DataFrame, confidence: float = TEMPLATE_CONFIDENCE) -> DataFrame:
+def normalize_extracted(extracted: DataFrame) -> DataFrame:
     """Normalized transactions from the output of :func:`extract_confirmations` (all lines)."""
-    numbered = extracted.where("matched").join(file_offsets(extracted), "feed_file", "inner")
-    line_number = F.col("line_no") + F.col("_offset")
-    return numbered.select(
+    numbered = extracted.where("matched").join(file_offsets(lines_per_file(extracted)), "feed_file", "inner")
+    return numbered.select(*transaction_columns(F.col("_offset")))
+
+
+def confirmation_id(offset: Column) -> Column:
+    """The id of a line: its number over all files, given the lines of the files before."""
+    return F.format_string("BRK%08d", F.col("line_no") + offset)
+
+
+def transaction_columns(offset: Column) -> list[Column]:
+    """The normalized schema from a matched line's fields."""
+    return [
         F.lit(BROKER_SOURCE).alias("source"),
-        F.format_string("BRK%08d", line_number).alias("event_id"),
+        confirmation_id(offset).alias("event_id"),
         F.col("settle_date").alias("timestamp"),
-        "symbol",
-        "side",
-        "quantity",
-        "price_usd",
-        "client_id",
+        *map(F.col, ("symbol", "side", "quantity", "price_usd", "client_id")),
         F.lit(None).cast("string").alias("counterparty"),
         F.col("broker").alias("chain_or_broker"),
         F.col("ref").alias("settlement_ref"),
-        F.lit(confidence).alias("extraction_confidence"),
-        "received_at",
-    )
+        F.col("confidence").alias("extraction_confidence"),
+        F.col("received_at"),
+    ]
 
 
 def union_feeds(*frames: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tokendesk.functions.parsing import elapsed_micros
 from tokendesk.operators.combine import side_by_side
 from tokendesk.operators.lineage import materialize
 
@@ -27,6 +28,7 @@ LONG_TERM_DAYS = 365
 WASH_SALE_DAYS = 30
 TAX_RATES = {"short_term": 0.32, "long_term": 0.18}
 
+DAY_MICROS = 86_400_000_000
 QTY = "decimal(18,6)"
 RUNNING = "decimal(38,6)"
 
@@ -192,7 +194,7 @@ def oversold_quantity(trades: DataFrame) -> DataFrame:
 
 def realized_gains(matched: DataFrame, long_term_days: int = LONG_TERM_DAYS) -> DataFrame:
     """Proceeds, basis and gain (exact decimals), whole days held and the holding period."""
-    days = F.timestamp_diff("DAY", F.col("buy_date"), F.col("sell_date"))
+    days = F.floor(elapsed_micros(F.col("buy_date"), F.col("sell_date")) / F.lit(DAY_MICROS))
     proceeds = F.col("quantity") * F.col("sell_price_usd")
     basis = F.col("quantity") * F.col("buy_price_usd")
     return matched.select(

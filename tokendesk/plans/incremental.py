@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokendesk.operators import extract, quality, tax
-from tokendesk.functions.parsing import epoch_micros
+from tokendesk.functions.parsing import epoch_micros, zoneless
 from tokendesk.sources.tables import Tables, job_dir
 
 BUCKETS = 64
@@ -72,12 +72,12 @@ def upsert_gold_transactions(spark: SparkSession, tables_dir: str,
     cutoff = cutoff or median_arrival(normalized, "received_at")
     root = job_dir(spark, "upsert_gold_transactions", tables_dir)
     gold_path = f"{root}/gold"
-    early = normalized.where(F.col("received_at") <= F.lit(cutoff))
+    early = normalized.where(F.col("received_at") <= zoneless(cutoff))
     base = quality.clean_transactions(quality.best_copies(early))
     base = base.withColumn("key_bucket", key_bucket("source", "event_id"))
     base.write.mode("overwrite") \
         .partitionBy("key_bucket").parquet(gold_path)
-    late = normalized.where(F.col("received_at") > F.lit(cutoff))
+    late = normalized.where(F.col("received_at") > zoneless(cutoff))
     merge_gold(spark, gold_path, late, f"{root}/staging/{cutoff:%Y%m%dT%H%M%S%f}")
     return spark.read.schema(base.schema).parquet(gold_path).drop("key_bucket")
 
@@ -116,12 +116,12 @@ def incremental_tax_refresh(spark: SparkSession, tables_dir: str,
         normalized = extract.normalize_confirmations(selected_lines)
         return tax.client_trades(quality.clean_transactions(quality.best_copies(normalized)))
 
-    early = trades_of(lines.where(F.col("received_at") <= F.lit(cutoff)))
+    early = trades_of(lines.where(F.col("received_at") <= zoneless(cutoff)))
     lots = lot_detail(early).withColumn("key_bucket", key_bucket(*tax.ACCOUNT))
     lots.write.mode("overwrite") \
         .partitionBy("key_bucket").parquet(lots_path)
     all_trades = _stage(spark, trades_of(lines), f"{root}/trades")
-    new_ids = extract.normalize_confirmations(lines).where(F.col("received_at") > F.lit(cutoff)).select("event_id")
+    new_ids = extract.normalize_confirmations(lines).where(F.col("received_at") > zoneless(cutoff)).select("event_id")
     new_trades = all_trades.join(new_ids, "event_id", "left_semi")
     refresh_lots(spark, lots_path, all_trades, new_trades, f"{root}/staging/{cutoff:%Y%m%dT%H%M%S%f}")
     return spark.read.schema(lots.schema).parquet(lots_path).drop("key_bucket")

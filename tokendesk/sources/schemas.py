@@ -63,6 +63,8 @@ TABLE_SCHEMAS = {
     "ledger_events": LEDGER_EVENTS,
     "ledger_labels": LEDGER_LABELS,
     "confirmation_lines": CONFIRMATION_LINES,
+    "late_confirmation_lines": CONFIRMATION_LINES,
+    "maker_confirmation_lines": CONFIRMATION_LINES,
     "case_events": CASE_EVENTS,
     "asset_classes": ASSET_CLASSES,
 }

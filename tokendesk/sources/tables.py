@@ -10,7 +10,9 @@ from __future__ import annotations
 import hashlib
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tokendesk.sources.schemas import TABLE_SCHEMAS
 
@@ -24,6 +26,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A written table, or no rows if nothing has been written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 class Tables:
     """Lazy accessors for the raw tables of one folder."""
 

@@ -15,19 +15,20 @@ the resulting table; calling it again after new input arrives processes only the
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tokendesk.functions.parsing import hour_start
 from tokendesk.operators import cases, extract, features, planning, quality
+from tokendesk.plans.feeds import FeedStore
 from tokendesk.sources.schemas import NORMALIZED, TABLE_SCHEMAS
-from tokendesk.sources.tables import read_table, job_dir
+from tokendesk.sources.tables import job_dir, read_or_empty, read_table
 
 KEY = list(quality.KEY)
 
 # Version of the streaming plans. A checkpoint only resumes the plan that wrote it, so a change to
 # a plan's stateful part takes a new version and with it fresh checkpoints and sinks.
-PLAN_VERSION = "v4"
+PLAN_VERSION = "v5"
 
 
 class StreamPaths:
@@ -71,13 +72,6 @@ def _run(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _write_batch(df: DataFrame, sink: str, batch_id: int, partition_by: str | None = None) -> None:
     writer = df.write.mode("overwrite")
     if partition_by:
@@ -126,44 +120,23 @@ def stream_ledger_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_confirmation_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Broker feed files normalized as they arrive, ids numbered across all files so far.
+    """Broker feed files taken in as they arrive, in any order and also in parts.
 
-    Each micro-batch holds whole feed files, later in name order than every earlier batch. The
-    batch's files are numbered after the row total of all earlier batches (a small per-file count
-    table written beside the output); rows, exceptions and counts are written per batch id.
+    Each micro-batch goes to the feed store as a delivery of its own, so a replayed batch replaces itself. Ids
+    are numbered across all files that have arrived when the transactions are read.
     """
-    paths = StreamPaths(spark, tables_dir, "stream_confirmation_feeds")
+    store = FeedStore(spark, StreamPaths(spark, tables_dir, "stream_confirmation_feeds").store)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        earlier = _read_or_none(spark, paths.files)
-        prior = 0
-        if earlier is not None:
-            prior = earlier.where(F.col("batch_id") < batch_id).agg(F.sum("_rows")).first()[0] or 0
-        per_file = batch.groupBy("feed_file").agg(F.count(F.lit(1)).alias("_rows"))
-        _write_batch(per_file, paths.files, batch_id)
-        extracted = extract.extract_confirmations(batch)
-        _write_batch(extract.extraction_exceptions(extracted), paths.exceptions, batch_id)
-        offsets = extract.file_offsets(batch).withColumn("_offset", F.col("_offset") + F.lit(prior))
-        matched = extracted.where("matched").join(offsets, "feed_file", "inner")
-        rows = matched.select(
-            F.lit(extract.BROKER_SOURCE).alias("source"),
-            F.format_string("BRK%08d", F.col("line_no") + F.col("_offset")).alias("event_id"),
-            F.col("settle_date").alias("timestamp"),
-            "symbol", "side", "quantity", "price_usd", "client_id",
-            F.lit(None).cast("string").alias("counterparty"),
-            F.col("broker").alias("chain_or_broker"),
-            F.col("ref").alias("settlement_ref"),
-            F.lit(extract.TEMPLATE_CONFIDENCE).alias("extraction_confidence"),
-            "received_at",
-        )
-        _write_batch(rows, paths.rows, batch_id)
+        batch = batch.persist()  # lines and index are written from the same rows
+        try:
+            store.add(batch, str(batch_id))
+        finally:
+            batch.unpersist()
 
     lines = read_stream(spark, tables_dir, "confirmation_lines")
-    _run(lines.writeStream.foreachBatch(process), paths.checkpoint)
-    out = _read_or_none(spark, paths.rows)
-    if out is None:
-        return spark.createDataFrame([], NORMALIZED)
-    return out.drop("batch_id").select(*[f.name for f in NORMALIZED.fields])
+    _run(lines.writeStream.foreachBatch(process), f"{store.root}-progress")
+    return store.transactions()
 
 
 # ----------------------------------------------------------------------------- cleaning
@@ -205,7 +178,7 @@ def stream_clean_transactions(spark: SparkSession, tables_dir: str) -> DataFrame
 def _hourly(gold: DataFrame, asset_classes: DataFrame, sign: int) -> DataFrame:
     classified = gold.join(asset_classes.select("symbol", F.col("asset_class").alias("_c")), "symbol", "left")
     return classified.groupBy(
-        F.date_trunc("hour", F.col("timestamp")).cast("timestamp_ntz").alias("hour_start"),
+        hour_start(F.col("timestamp")).alias("hour_start"),
         F.coalesce(F.col("_c"), F.lit(planning.UNCLASSIFIED)).alias("asset_class"),
     ).agg(
         (F.sum("notional_usd") if sign > 0 else -F.sum("notional_usd")).alias("gross_volume_usd"),
@@ -296,7 +269,9 @@ def stream_trailing_trade_count(spark: SparkSession, tables_dir: str) -> DataFra
 
     _run_clean_stream(spark, tables_dir, paths, recount)
     gold_keys = _gold_from_changes(spark.read.parquet(paths.changes)).select("event_id")
-    counts = latest_versions(spark.read.parquet(paths.counts), ["event_id"])
+    # Without a valid trade so far there are no counts yet.
+    schema = "event_id string, counterparty string, timestamp timestamp_ntz, client_trade_count_7d long, batch_id int"
+    counts = latest_versions(read_or_empty(spark, paths.counts, schema), ["event_id"])
     return counts.join(gold_keys, "event_id", "left_semi").select(
         "event_id", "counterparty", "timestamp", "client_trade_count_7d"
     )
