@@ -9,7 +9,10 @@ import pytest
 from tokendesk.plans import queries
 
 PAIRING = ("CartesianProduct", "BroadcastNestedLoopJoin")
-PYTHON = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
+PYTHON = (
+    "BatchEvalPython", "ArrowEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas", "FlatMapGroupsInArrow",
+    "FlatMapCoGroupsInPandas", "FlatMapCoGroupsInArrow", "PythonMapInArrow",
+)
 
 
 def plan_text(df) -> str:
@@ -29,7 +32,7 @@ def test_tax_reads_only_the_broker_feed(spark, tiny_dir):
 
 
 def test_anomaly_stage_reads_only_the_ledger(spark, tiny_dir):
-    plan = plan_text(queries.flag_anomalies(spark, tiny_dir))
+    plan = plan_text(queries.anomaly_features(spark, tiny_dir))
     assert "ledger_events.parquet" in plan and "confirmation_lines.parquet" not in plan
 
 

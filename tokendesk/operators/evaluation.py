@@ -29,9 +29,9 @@ AUC_RANGES = 1000
 
 
 def stand_in_score(zscores: DataFrame) -> DataFrame:
-    """s = |z_qty| + |z_price| (null terms 0), half-even to 6 places: a score SQL can state exactly."""
+    """Z-scores replaced by s = |z_qty| + |z_price| (null terms 0), half-even to 6 places, which SQL can state exactly."""
     s = F.coalesce(F.abs("z_qty"), F.lit(0.0)) + F.coalesce(F.abs("z_price"), F.lit(0.0))
-    return zscores.select("event_id", F.bround(s, 6).alias("score"))
+    return zscores.withColumn("score", F.bround(s, 6)).drop("z_qty", "z_price")
 
 
 def _walk(pairs, ranks):
@@ -122,18 +122,27 @@ def _halved_quantile(x: DataFrame, k0: int, k1: int, frac: float) -> float:
     return low
 
 
-def flag_anomalies(scores: DataFrame, score_col: str = "score",
-                   contamination: float = CONTAMINATION) -> DataFrame:
-    """anomaly_score = score - its exact (1 - contamination) quantile; flagged when above 0."""
-    threshold = exact_quantile(scores, score_col, 1.0 - contamination)
-    centred = F.col(score_col) - F.lit(threshold if threshold is not None else 0.0)
+def alert_threshold(scores: DataFrame, score_col: str = "score", contamination: float = CONTAMINATION) -> float | None:
+    """The exact (1 - contamination) quantile of the scores; none without scores."""
+    return exact_quantile(scores, score_col, 1.0 - contamination)
+
+
+def flag_above(scores: DataFrame, threshold: float | None, score_col: str = "score") -> DataFrame:
+    """The score replaced by anomaly_score = score - threshold, and flagged when above 0."""
+    centred = F.col(score_col) - F.lit(threshold).cast("double")
     return scores.select(
-        "event_id",
+        *[c for c in scores.columns if c != score_col],
         centred.alias("anomaly_score"),
         F.coalesce(centred > 0, F.lit(False)).alias("flagged"),
     )
 
 
+def flag_anomalies(scores: DataFrame, score_col: str = "score",
+                   contamination: float = CONTAMINATION) -> DataFrame:
+    """Flags against the scores' own threshold. They are read more than once: pass a stored table."""
+    return flag_above(scores, alert_threshold(scores, score_col, contamination), score_col)
+
+
 def approx_alert_threshold(scores: DataFrame, score_col: str = "score",
                            contamination: float = CONTAMINATION,
                            accuracy: int = APPROX_ACCURACY) -> DataFrame:
@@ -170,25 +179,11 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     )
 
 
-def ranked_alerts(flags: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Flagged trades with amounts, score and label, ranked by score (ties by event_id)."""
-    alerts = flags.where("flagged").select("event_id", "anomaly_score").join(
-        labelled.select("event_id", "timestamp", "symbol", "quantity", "price_usd", "notional_usd",
-                        "is_anomaly"),
-        "event_id",
-        "left",
-    )
-    ranked = global_rank(alerts, [F.col("anomaly_score").desc(), F.col("event_id")])
+def ranked_alerts(flags: DataFrame) -> DataFrame:
+    """Flagged trades, which carry their amounts and label, ranked by score (ties by event_id)."""
+    ranked = global_rank(flags.where("flagged"), [F.col("anomaly_score").desc(), F.col("event_id")])
     return ranked.select(
-        "event_id", "timestamp", "symbol", "quantity", "price_usd", "notional_usd", "anomaly_score",
-        F.coalesce(F.col("is_anomaly"), F.lit(0)).cast("int").alias("is_anomaly"), "rank",
-    )
-
-
-def with_labels(flags: DataFrame, labelled: DataFrame) -> DataFrame:
-    lab = labelled.select("event_id", "is_anomaly")
-    return flags.join(lab, "event_id", "left").withColumn(
-        "is_anomaly", F.coalesce(F.col("is_anomaly"), F.lit(0)).cast("int")
+        "event_id", "timestamp", "symbol", "quantity", "price_usd", "notional_usd", "anomaly_score", "is_anomaly", "rank",
     )
 
 

@@ -39,25 +39,32 @@ def attach_labels(ledger_clean: DataFrame, labels: DataFrame) -> DataFrame:
 
 def symbol_zscores(ledger_clean: DataFrame, epsilon: float = Z_EPSILON) -> DataFrame:
     """z_qty and z_price against all trades of the same symbol (sample deviation + epsilon)."""
-    return with_zscores(ledger_clean, ledger_clean, epsilon).select("event_id", "symbol", "z_qty", "z_price")
+    scored = with_zscores(ledger_clean, symbol_statistics(ledger_clean), epsilon)
+    return scored.select("event_id", "symbol", "z_qty", "z_price")
 
 
-def with_zscores(trades: DataFrame, population: DataFrame, epsilon: float = Z_EPSILON) -> DataFrame:
-    """``trades`` with z_qty and z_price against the trades of the same symbol in ``population``."""
+def symbol_statistics(trades: DataFrame) -> DataFrame:
+    """Per symbol: the number of trades, and mean and sample deviation of quantity and price."""
     quantity, price = F.col("quantity").cast("double"), F.col("price_usd").cast("double")
-    stats = population.groupBy(F.col("symbol").alias("_symbol")).agg(
-        F.avg(quantity).alias("_q_mean"),
-        F.stddev_samp(quantity).alias("_q_sd"),
-        F.avg(price).alias("_p_mean"),
-        F.stddev_samp(price).alias("_p_sd"),
-        F.count(F.lit(1)).alias("_n"),
+    return trades.groupBy("symbol").agg(
+        F.avg(quantity).alias("q_mean"),
+        F.stddev_samp(quantity).alias("q_sd"),
+        F.avg(price).alias("p_mean"),
+        F.stddev_samp(price).alias("p_sd"),
+        F.count(F.lit(1)).alias("n"),
     )
-    joined = trades.join(stats, F.col("symbol").eqNullSafe(F.col("_symbol")), "inner")
-    several = F.col("_n") > 1
+
+
+def with_zscores(trades: DataFrame, statistics: DataFrame, epsilon: float = Z_EPSILON) -> DataFrame:
+    """``trades`` with z_qty and z_price against ``statistics``; null for a symbol with fewer than two trades there."""
+    quantity, price = F.col("quantity").cast("double"), F.col("price_usd").cast("double")
+    stats = statistics.select(F.struct(*statistics.columns).alias("_s"))
+    joined = trades.join(stats, F.col("symbol").eqNullSafe(F.col("_s.symbol")), "left")
+    several = F.col("_s.n") > 1
     return joined.select(
         *trades.columns,
-        F.when(several, (quantity - F.col("_q_mean")) / (F.col("_q_sd") + F.lit(epsilon))).alias("z_qty"),
-        F.when(several, (price - F.col("_p_mean")) / (F.col("_p_sd") + F.lit(epsilon))).alias("z_price"),
+        F.when(several, (quantity - F.col("_s.q_mean")) / (F.col("_s.q_sd") + F.lit(epsilon))).alias("z_qty"),
+        F.when(several, (price - F.col("_s.p_mean")) / (F.col("_s.p_sd") + F.lit(epsilon))).alias("z_price"),
     )
 
 
@@ -127,12 +134,13 @@ def trailing_trade_count(ledger_clean: DataFrame, key: str = "counterparty",
     return keyed_counts.unionByName(unkeyed)
 
 
-def anomaly_features(ledger_clean: DataFrame) -> DataFrame:
-    """The six-number feature vector per trade, nulls as 0, in model order.
+def anomaly_features(ledger_clean: DataFrame, statistics: DataFrame | None = None) -> DataFrame:
+    """The six-number feature vector per trade, nulls as 0, in model order: ``(event_id, timestamp, features)``.
 
-    The amounts travel through the trade count, so the only join of whole trades is with the small
-    table of symbol statistics.
+    Z-scores are against the trades themselves, or against stored ``statistics``. The amounts travel through
+    the trade count, so the only join of whole trades is with the small table of symbol statistics.
     """
     counted = trailing_trade_count(ledger_clean, carry=("symbol", "quantity", "price_usd", "notional_usd"))
     vector = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in FEATURES])
-    return with_zscores(counted, ledger_clean).select("event_id", vector.alias("features"))
+    scored = with_zscores(counted, symbol_statistics(ledger_clean) if statistics is None else statistics)
+    return scored.select("event_id", "timestamp", vector.alias("features"))

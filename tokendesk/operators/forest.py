@@ -183,8 +183,8 @@ def mean_path_length(x: np.ndarray, forest: dict) -> np.ndarray:
     return forest["path_length"][t_idx, node].mean(axis=0)
 
 
-def score_anomalies(features: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Raw isolation score per row of ``features``; the node table is collected (it is small)."""
+def score_anomalies(features: DataFrame, nodes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``(event_id, *keep, raw_score)`` per row of ``features``; the node table is collected (it is small)."""
     spark: SparkSession = features.sparkSession
     forest = _forest_arrays(nodes.toPandas())
     shared = spark.sparkContext.broadcast(forest)
@@ -197,11 +197,11 @@ def score_anomalies(features: DataFrame, nodes: DataFrame) -> DataFrame:
                 continue
             x = np.stack(batch["features"].to_numpy()).astype(float)
             s = np.power(2.0, -mean_path_length(x, f) / norm)
-            yield pd.DataFrame({"event_id": batch["event_id"], "raw_score": s})
+            yield batch.drop(columns="features").assign(raw_score=s)
 
-    rows = features.select("event_id", "features")
+    rows = features.select("event_id", *keep, "features")
     # Scoring is CPU-bound per row: spread it over every core even when the input has few files.
     target = spark.sparkContext.defaultParallelism
     if rows.rdd.getNumPartitions() < target:
         rows = rows.repartition(target)
-    return rows.mapInPandas(score, "event_id string, raw_score double")
+    return rows.mapInPandas(score, rows.drop("features").schema.add("raw_score", "double"))

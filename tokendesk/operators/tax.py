@@ -31,6 +31,8 @@ TAX_RATES = {"short_term": 0.32, "long_term": 0.18}
 DAY_MICROS = 86_400_000_000
 QTY = "decimal(18,6)"
 RUNNING = "decimal(38,6)"
+# Sums and differences of this type keep all 12 places.
+AMOUNT = "decimal(37,12)"
 
 
 def client_trades(clean: DataFrame) -> DataFrame:
@@ -183,6 +185,49 @@ def open_lots(trades: DataFrame) -> DataFrame:
     )
 
 
+def last_prices(trades: DataFrame) -> DataFrame:
+    """Per symbol, the price of its last trade by (timestamp, event_id)."""
+    last = F.max_by("price_usd", F.struct("timestamp", "event_id"))
+    return trades.where(F.col("symbol").isNotNull()).groupBy("symbol").agg(last.alias("last_price_usd"))
+
+
+def portfolio_profit(trades: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per account: open quantity and cost, market value at the last price, realized and unrealized gain.
+
+    One FIFO run gives both the sold and the open pieces of every purchase. Accounts that only sold what they
+    did not have are listed with zeros; without a price, the value of an open holding is null.
+    """
+    priced = fifo_segments(fifo_positions(trades)).join(prices, "symbol", "left")
+    is_open = F.col("sell_event_id").isNull()
+    cost = F.col("quantity") * F.col("buy_price_usd")
+    pieces = priced.select(
+        *ACCOUNT,
+        F.when(is_open, F.col("quantity")).alias("open"),
+        F.when(is_open, cost).alias("cost"),
+        F.when(is_open, F.col("quantity") * F.col("last_price_usd")).alias("value"),
+        F.when(~is_open, F.col("quantity") * F.col("sell_price_usd") - cost).alias("gain"),
+    )
+    every = trades.select(*ACCOUNT).distinct()
+
+    def total(name: str) -> Column:
+        return F.coalesce(F.sum(name), F.lit(0)).cast(AMOUNT).alias(name)
+
+    sums = pieces.unionByName(every, allowMissingColumns=True).groupBy(*ACCOUNT).agg(
+        F.coalesce(F.sum("open"), F.lit(0)).cast("decimal(28,6)").alias("open_quantity"),
+        total("cost"), total("gain"), F.sum("value").cast(AMOUNT).alias("value"),
+    ).join(prices, "symbol", "left")
+    value = F.when(F.col("open_quantity") == 0, F.lit(0).cast(AMOUNT)).when(F.col("last_price_usd").isNotNull(), F.col("value"))
+    unrealized = (value - F.col("cost")).cast(AMOUNT)
+    columns = {
+        "open_cost_usd": F.col("cost"), "last_price_usd": None, "market_value_usd": value, "realized_gain_usd": F.col("gain"),
+        "unrealized_gain_usd": unrealized, "total_gain_usd": F.col("gain") + unrealized,
+    }
+    return sums.select(
+        *ACCOUNT, "open_quantity",
+        *[F.col(name) if column is None else column.cast("decimal(38,12)").alias(name) for name, column in columns.items()],
+    )
+
+
 def oversold_quantity(trades: DataFrame) -> DataFrame:
     """Per account, the sold quantity dropped because no lot was open, and how many sells dropped."""
     positions = fifo_positions(trades).where(~F.col("is_buy") & (F.col("dropped") > 0))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tokendesk.operators import cases, evaluation, extract, features, planning, quality, tax
 from tokendesk.operators.combine import side_by_side
+from tokendesk.operators.lineage import materialize
 from tokendesk.sources.tables import Tables
 
 
@@ -115,25 +116,21 @@ class Desk:
 
     @cached_property
     def stand_in_scores(self) -> DataFrame:
-        return evaluation.stand_in_score(self.zscores)
+        """Labelled trades with their score, stored: threshold, flags and reports all read them."""
+        scored = features.with_zscores(self.labelled, features.symbol_statistics(self.ledger_gold))
+        return materialize(evaluation.stand_in_score(scored))
 
     @cached_property
     def flags(self) -> DataFrame:
         return evaluation.flag_anomalies(self.stand_in_scores)
 
-    @cached_property
-    def flags_with_labels(self) -> DataFrame:
-        return evaluation.with_labels(self.flags, self.labelled)
-
     @cached_property
     def alerts(self) -> DataFrame:
-        return evaluation.ranked_alerts(self.flags, self.labelled)
+        return evaluation.ranked_alerts(self.flags)
 
     @cached_property
     def aml_summary(self) -> DataFrame:
-        metrics = evaluation.alert_metrics(self.flags_with_labels)
-        auc = evaluation.roc_auc(self.flags_with_labels)
-        return side_by_side(metrics, auc)
+        return side_by_side(evaluation.alert_metrics(self.flags), evaluation.roc_auc(self.flags))
 
     # -- cases
     @cached_property

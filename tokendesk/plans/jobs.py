@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tokendesk.operators import cases, evaluation, extract, features, forest, planning, quality, reports, tax
 from tokendesk.operators.combine import side_by_side
 from tokendesk.plans.desk import Desk
-from tokendesk.sources import sinks
+from tokendesk.plans.model import AnomalyModel
+from tokendesk.sources import files, sinks
 from tokendesk.sources.tables import Tables, job_dir
 
 LOT_REPORT_ORDER = ["client_id", "symbol", "sell_date", "buy_event_id"]
@@ -38,17 +39,22 @@ def _read(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_extract(spark: SparkSession, tables_dir: str, out: Outputs) -> None:
+    """Normalize both feeds of the folder's tables."""
+    t = Tables(spark, tables_dir)
+    extract_feeds(spark, t.ledger_events, t.confirmation_lines, out)
+
+
+def extract_feeds(spark: SparkSession, ledger: DataFrame, lines: DataFrame, out: Outputs) -> None:
     """Normalize both feeds into the staged table; unmatched lines to the quarantine table.
 
     Lines are matched once into a staged table that the exceptions, the numbered broker rows and
     the counts all read.
     """
-    t = Tables(spark, tables_dir)
-    sinks.write_parquet(extract.extract_confirmations(t.confirmation_lines), out.extracted_lines)
+    sinks.write_parquet(extract.extract_confirmations(lines), out.extracted_lines)
     extracted = _read(spark, out.extracted_lines)
     sinks.write_parquet(extract.extraction_exceptions(extracted), out.extraction_exceptions)
     normalized = extract.union_feeds(
-        extract.normalize_ledger(t.ledger_events), extract.normalize_extracted(extracted)
+        extract.normalize_ledger(ledger), extract.normalize_extracted(extracted)
     )
     sinks.write_parquet(normalized, out.normalized)
     ledger_rows = _read(spark, out.normalized).where(F.col("source") == extract.LEDGER_SOURCE)
@@ -105,6 +111,19 @@ def flash_variance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read(spark, out.flash_variance)
 
 
+def flash_report_from_files(spark: SparkSession, ledger_export: str, feed_files: str, tables_dir: str) -> DataFrame:
+    """The plan-versus-actual job on raw files: a ledger export and the broker's text files.
+
+    Only asset classes are read from ``tables_dir``.
+    """
+    out = Outputs(spark, tables_dir, "flash_report_from_files")
+    lines = files.read_confirmation_text(spark, feed_files, line_break="\n")
+    extract_feeds(spark, files.read_ledger_export(spark, ledger_export), lines, out)
+    run_clean(spark, out)
+    run_flash(spark, tables_dir, out, _read(spark, out.gold))
+    return _read(spark, out.flash_variance)
+
+
 # ----------------------------------------------------------------------------- tax
 
 
@@ -136,33 +155,24 @@ def form_1099da_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ----------------------------------------------------------------------------- anomaly stage
 
 
-def model_scores(spark: SparkSession, tables_dir: str, out: Outputs, ledger_gold: DataFrame) -> DataFrame:
+def model_scores(spark: SparkSession, out: Outputs, ledger_gold: DataFrame) -> DataFrame:
     """Fit the forest on all clean ledger trades and score them; flags at the 1.2% quantile."""
-    labelled = features.attach_labels(ledger_gold, Tables(spark, tables_dir).ledger_labels)
-    sinks.write_parquet(features.anomaly_features(ledger_gold), out.features)
-    vectors = _read(spark, out.features)
-    nodes = forest.fit_isolation_forest(vectors)
-    sinks.write_parquet(nodes, out.forest)
-    raw = forest.score_anomalies(vectors, _read(spark, out.forest))
-    sinks.write_parquet(raw, out.raw_scores)
-    raw = _read(spark, out.raw_scores)
-    flags = evaluation.flag_anomalies(raw, "raw_score")
-    scored = evaluation.with_labels(flags, labelled)
-    sinks.write_parquet(scored, out.scores)
-    return _read(spark, out.scores)
+    return evaluation.flag_anomalies(AnomalyModel(spark, out.model).fit(ledger_gold), "raw_score")
 
 
 def run_aml(spark: SparkSession, tables_dir: str, out: Outputs, gold: DataFrame, use_model: bool = True) -> None:
+    """Score and flag the ledger trades, and write them with amounts and labels; alerts and summary read these."""
     ledger_gold = gold.where(F.col("source") == extract.LEDGER_SOURCE)
     labelled = features.attach_labels(ledger_gold, Tables(spark, tables_dir).ledger_labels)
     if use_model:
-        scored = model_scores(spark, tables_dir, out, ledger_gold)
+        scored = model_scores(spark, out, ledger_gold).join(labelled, "event_id")
     else:
-        flags = evaluation.flag_anomalies(evaluation.stand_in_score(features.symbol_zscores(ledger_gold)))
-        sinks.write_parquet(evaluation.with_labels(flags, labelled), out.scores)
-        scored = _read(spark, out.scores)
-    alerts = evaluation.ranked_alerts(scored, labelled)
-    sinks.write_parquet(alerts, out.alerts)
+        zscores = features.with_zscores(labelled, features.symbol_statistics(ledger_gold))
+        sinks.write_parquet(evaluation.stand_in_score(zscores), out.stand_in_scores)
+        scored = evaluation.flag_anomalies(_read(spark, out.stand_in_scores))
+    sinks.write_parquet(scored, out.scores)
+    scored = _read(spark, out.scores)
+    sinks.write_parquet(evaluation.ranked_alerts(scored), out.alerts)
     sinks.write_report_csv(_read(spark, out.alerts), out.alerts_csv, ["rank"])
     summary = side_by_side(evaluation.alert_metrics(scored), evaluation.roc_auc(scored))
     sinks.write_json(summary, out.aml_summary)
@@ -173,10 +183,8 @@ def score_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = Outputs(spark, tables_dir, "score_anomalies")
     run_extract(spark, tables_dir, out)
     run_clean(spark, out)
-    ledger_gold = _read(spark, out.gold).where(F.col("source") == extract.LEDGER_SOURCE)
-    return model_scores(spark, tables_dir, out, ledger_gold).select(
-        "event_id", "anomaly_score", "flagged", "is_anomaly"
-    )
+    run_aml(spark, tables_dir, out, _read(spark, out.gold))
+    return _read(spark, out.scores).select("event_id", "anomaly_score", "flagged", "is_anomaly")
 
 
 def fit_isolation_forest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -161,6 +161,18 @@ def oversold_quantity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tax.oversold_quantity(Desk(spark, tables_dir).client_trades)
 
 
+def fifo_hot_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First-in-first-out lots of a market maker's feed, where one account has a third of all trades."""
+    normalized = extract.normalize_confirmations(Desk(spark, tables_dir).t.maker_confirmation_lines)
+    return tax.fifo_match(tax.client_trades(quality.clean_transactions(quality.best_copies(normalized))))
+
+
+def client_portfolio_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each client's holding has gained so far, and would gain at the latest ledger price."""
+    d = Desk(spark, tables_dir)
+    return tax.portfolio_profit(d.client_trades, tax.last_prices(d.ledger_gold))
+
+
 # ----------------------------------------------------------------------------- anomaly stage
 
 
@@ -177,12 +189,12 @@ def trailing_trade_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def anomaly_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Desk(spark, tables_dir).feature_vectors
+    return Desk(spark, tables_dir).feature_vectors.select("event_id", "features")
 
 
 def flag_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flags on the stand-in score |z_qty| + |z_price|, which has an exact SQL statement."""
-    return Desk(spark, tables_dir).flags
+    return Desk(spark, tables_dir).flags.select("event_id", "anomaly_score", "flagged")
 
 
 def ranked_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,11 +202,11 @@ def ranked_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def alert_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return evaluation.alert_metrics(Desk(spark, tables_dir).flags_with_labels)
+    return evaluation.alert_metrics(Desk(spark, tables_dir).flags)
 
 
 def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return evaluation.roc_auc(Desk(spark, tables_dir).flags_with_labels)
+    return evaluation.roc_auc(Desk(spark, tables_dir).flags)
 
 
 def approx_alert_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -202,13 +214,13 @@ def approx_alert_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return evaluation.approx_roc_auc(Desk(spark, tables_dir).flags_with_labels)
+    return evaluation.approx_roc_auc(Desk(spark, tables_dir).flags)
 
 
 def monthly_alert_rate_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     d = Desk(spark, tables_dir)
     ledger_classes = planning.classify_assets(d.ledger_gold, d.t.asset_classes)
-    return evaluation.monthly_alert_rate_by_class(d.flags_with_labels, ledger_classes)
+    return evaluation.monthly_alert_rate_by_class(d.flags, ledger_classes)
 
 
 # ----------------------------------------------------------------------------- cases
