@@ -7,7 +7,7 @@ Distributed building blocks used here:
   the final narrow range (a bounded number) reach the driver.
 * :func:`global_rank` numbers rows 1..n in a total order with a range-partitioned sort plus
   per-partition offsets, instead of an unpartitioned window that would run in one task.
-* :func:`roc_auc` sums over score ranges with per-range offsets for the same reason.
+* :func:`roc_auc` counts the negatives below each score with running totals by range, for the same reason.
 """
 
 from __future__ import annotations
@@ -19,13 +19,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokendesk.operators.lineage import materialize
+from tokendesk.operators.ordering import preceding_total
 
 
 CONTAMINATION = 0.012
 # Rows of a candidate range whose value counts may be brought to the driver to finish a quantile.
 EXACT_QUANTILE_ROWS = 100_000
 APPROX_ACCURACY = 10_000
-AUC_RANGES = 1000
 
 
 def stand_in_score(zscores: DataFrame) -> DataFrame:
@@ -218,35 +218,20 @@ def _score_ranges(df: DataFrame, score_col: str, ranges: int) -> list[float]:
     return [-math.inf, *(cuts or [0.0]), math.inf]  # without scores any cut does; two ranges are the least
 
 
-def roc_auc(scored: DataFrame, score_col: str = "anomaly_score", label_col: str = "is_anomaly",
-            ranges: int = AUC_RANGES) -> DataFrame:
+def roc_auc(scored: DataFrame, score_col: str = "anomaly_score", label_col: str = "is_anomaly") -> DataFrame:
     """Exact ROC AUC (ties count one half), 4 places; null when a class is empty.
 
     Per distinct score: positives p and negatives n. AUC = sum p x (negatives below + n / 2) / (P x N).
-    Negatives below a score are the negatives of all lower score ranges (a small offset table) plus
-    the lower scores of its own range (a window per range).
     """
     positive = F.col(label_col) == 1
-    per_score = scored.groupBy(F.col(score_col).cast("double").alias("_s")).agg(
-        F.count_if(positive).cast("double").alias("_p"),
-        F.count_if(~positive).cast("double").alias("_n"),
+    per_score = scored.where(F.col(score_col).isNotNull()).groupBy(F.col(score_col).cast("double").alias("_s")).agg(
+        F.count_if(positive).alias("_p"), F.count_if(~positive).alias("_n")
     )
-    splits = _score_ranges(per_score, "_s", ranges)
-    binned = Bucketizer(splits=splits, inputCol="_s", outputCol="_r", handleInvalid="keep").transform(
-        per_score.where(F.col("_s").isNotNull())
+    terms = preceding_total(per_score, ["_s"], "_n", "_below").select(
+        "_p", "_n", (F.col("_p") * (F.col("_below") + F.col("_n") / 2)).alias("_term")
     )
-    range_totals = binned.groupBy("_r").agg(F.sum("_n").alias("_rn"))
-    before = Window.orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = range_totals.select("_r", F.coalesce(F.sum("_rn").over(before), F.lit(0.0)).alias("_off"))
-    within = Window.partitionBy("_r").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
-    terms = binned.join(F.broadcast(offsets), "_r", "inner").select(
-        "_p",
-        "_n",
-        (F.col("_p") * (F.col("_off") + F.coalesce(F.sum("_n").over(within), F.lit(0.0))
-                        + F.col("_n") / 2)).alias("_term"),
-    )
-    total = terms.agg(F.sum("_term").alias("_num"), F.sum("_p").alias("_P"), F.sum("_n").alias("_N"))
-    auc = F.when((F.col("_P") > 0) & (F.col("_N") > 0), F.col("_num") / (F.col("_P") * F.col("_N")))
+    total = terms.agg(*[F.sum(name).cast("double").alias(name) for name in ("_term", "_p", "_n")])
+    auc = F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_term") / (F.col("_p") * F.col("_n")))
     return total.select(F.bround(auc, 4).alias("roc_auc"))
 
 

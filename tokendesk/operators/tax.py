@@ -179,8 +179,13 @@ def fifo_match(trades: DataFrame) -> DataFrame:
 
 def open_lots(trades: DataFrame) -> DataFrame:
     """Purchases still partly or wholly unsold after all of their account's trades."""
-    segments = fifo_segments(fifo_positions(trades)).where(F.col("sell_event_id").isNull())
-    return segments.groupBy(*ACCOUNT, "buy_event_id", "buy_date", "buy_price_usd").agg(
+    return open_pieces(fifo_segments(fifo_positions(trades)))
+
+
+def open_pieces(segments: DataFrame) -> DataFrame:
+    """The unsold part of each purchase from the output of :func:`fifo_segments`."""
+    unsold = segments.where(F.col("sell_event_id").isNull())
+    return unsold.groupBy(*ACCOUNT, "buy_event_id", "buy_date", "buy_price_usd").agg(
         F.sum("quantity").cast(QTY).alias("remaining_quantity")
     )
 
@@ -273,15 +278,15 @@ def flag_wash_sales(realized: DataFrame, trades: DataFrame, days: int = WASH_SAL
         .groupBy(*ACCOUNT, "day")
         .agg(F.min("first_buy").alias("first_buy"), F.max("last_buy").alias("last_buy"))
     )
-    by_day = Window.partitionBy(*ACCOUNT).orderBy("day")
+    # Both windows look back, one from each end: Spark adds up such a frame once, not anew for each row.
+    before = Window.partitionBy(*ACCOUNT).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy(*ACCOUNT).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
     near = calendar.select(
         *ACCOUNT,
         "day",
         F.col("first_buy").isNotNull().alias("_same_day"),
-        F.last("last_buy", ignorenulls=True)
-        .over(by_day.rowsBetween(Window.unboundedPreceding, -1)).alias("_prev_buy"),
-        F.first("first_buy", ignorenulls=True)
-        .over(by_day.rowsBetween(1, Window.unboundedFollowing)).alias("_next_buy"),
+        F.last("last_buy", ignorenulls=True).over(before).alias("_prev_buy"),
+        F.last("first_buy", ignorenulls=True).over(after).alias("_next_buy"),
     )
     window = F.expr(f"INTERVAL {int(days)} DAYS")
     lots = realized.withColumn("day", F.to_date("sell_date"))

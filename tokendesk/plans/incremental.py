@@ -1,9 +1,9 @@
 """Incremental maintenance of the gold table and the lot detail by key, instead of full rebuilds.
 
-Both tables are stored hash-partitioned into key buckets (``key_bucket``). A refresh recomputes only
-the buckets that new input touches and replaces exactly those partitions (dynamic partition
-overwrite), after staging the new contents under the batch's own name. Re-applying the same batch
-stages the same rows and replaces the same partitions, so a rerun after a stop changes nothing.
+The gold table is stored hash-partitioned into key buckets (``key_bucket``). A merge recomputes only the
+buckets that new input touches and replaces exactly those partitions (dynamic partition overwrite), after
+staging the new contents under the batch's own name. Re-applying the same batch puts the same rows in place,
+so a rerun after a stop changes nothing. The lot detail is kept in a store of its own.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tokendesk.operators import extract, quality, tax
 from tokendesk.functions.parsing import epoch_micros, zoneless
-from tokendesk.sources.tables import Tables, job_dir
+from tokendesk.plans.lots import LotStore
+from tokendesk.sources.tables import Tables, job_dir, read_or_empty
 
 BUCKETS = 64
 
@@ -29,6 +30,16 @@ def _replace_buckets(rows: DataFrame, path: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("key_bucket").parquet(path))
 
 
+def _state(spark: SparkSession, staging: str) -> str | None:
+    """How far the merge got that was staged here last: ``started``, ``staged`` or ``applied``."""
+    row = read_or_empty(spark, f"{staging}/state", "state string").first()
+    return row and row["state"]
+
+
+def _set_state(spark: SparkSession, staging: str, state: str) -> None:
+    spark.createDataFrame([(state,)], "state string").coalesce(1).write.mode("overwrite").parquet(f"{staging}/state")
+
+
 def _stage(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     rows.write.mode("overwrite").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -48,15 +59,25 @@ def merge_gold(spark: SparkSession, gold_path: str, new_rows: DataFrame, staging
 
     A key's best new copy replaces the stored row only when it passes the gate; new keys that pass
     are inserted; a failing new copy never replaces a stored row.
+
+    The merged buckets are staged first. If a merge stops while it replaces buckets of the gold table, the same
+    merge again finds them complete in ``staging`` and puts them in place, without reading the damaged table.
     """
+    if _state(spark, staging) != "staged":
+        _stage_merge(spark, gold_path, new_rows, staging)
+        _set_state(spark, staging, "staged")
+    _replace_buckets(spark.read.parquet(f"{staging}/merged"), gold_path)
+    _set_state(spark, staging, "applied")
+
+
+def _stage_merge(spark: SparkSession, gold_path: str, new_rows: DataFrame, staging: str) -> None:
     best_new = quality.best_copies(new_rows).where("valid")
     incoming = quality.clean_transactions(best_new).withColumn("key_bucket", key_bucket("source", "event_id"))
     incoming = _stage(spark, incoming, f"{staging}/incoming")
     touched = incoming.select("key_bucket").distinct()
     stored = spark.read.schema(incoming.schema).parquet(gold_path).join(touched, "key_bucket", "left_semi")
     kept = stored.join(incoming.select(*quality.KEY), list(quality.KEY), "left_anti")
-    merged = _stage(spark, kept.unionByName(incoming), f"{staging}/merged")
-    _replace_buckets(merged, gold_path)
+    _stage(spark, kept.unionByName(incoming), f"{staging}/merged")
 
 
 def upsert_gold_transactions(spark: SparkSession, tables_dir: str,
@@ -78,50 +99,22 @@ def upsert_gold_transactions(spark: SparkSession, tables_dir: str,
     base.write.mode("overwrite") \
         .partitionBy("key_bucket").parquet(gold_path)
     late = normalized.where(F.col("received_at") > zoneless(cutoff))
-    merge_gold(spark, gold_path, late, f"{root}/staging/{cutoff:%Y%m%dT%H%M%S%f}")
+    staging = f"{root}/staging/{cutoff:%Y%m%dT%H%M%S%f}"
+    _set_state(spark, staging, "started")  # the gold table is new: nothing that was staged for it counts
+    merge_gold(spark, gold_path, late, staging)
     return spark.read.schema(base.schema).parquet(gold_path).drop("key_bucket")
 
 
 # ----------------------------------------------------------------------------- lot refresh
 
 
-def lot_detail(trades: DataFrame) -> DataFrame:
-    realized = tax.realized_gains(tax.fifo_match(trades))
-    return tax.lot_tax_estimate(tax.flag_wash_sales(realized, trades))
-
-
-def refresh_lots(spark: SparkSession, lots_path: str, all_trades: DataFrame, new_trades: DataFrame,
-                 staging: str) -> None:
-    """Re-match every account touched by a new trade and replace only those accounts' buckets.
-
-    A new trade can sort before older trades of its account and can wash losses up to 30 days
-    earlier, so an account is matched again from all of its trades.
-    """
-    bucketed = all_trades.withColumn("key_bucket", key_bucket(*tax.ACCOUNT))
-    touched = new_trades.select(key_bucket(*tax.ACCOUNT).alias("key_bucket")).distinct()
-    affected = bucketed.join(touched, "key_bucket", "left_semi").drop("key_bucket")
-    lots = lot_detail(affected).withColumn("key_bucket", key_bucket(*tax.ACCOUNT))
-    _replace_buckets(_stage(spark, lots, staging), lots_path)
-
-
 def incremental_tax_refresh(spark: SparkSession, tables_dir: str,
                             cutoff: dt.datetime | None = None) -> DataFrame:
     """Lot detail from lines received up to ``cutoff``, refreshed with the lines received later."""
     lines = Tables(spark, tables_dir).confirmation_lines
     cutoff = cutoff or median_arrival(lines, "received_at")
-    root = job_dir(spark, "incremental_tax_refresh", tables_dir)
-    lots_path = f"{root}/lot_detail"
-
-    def trades_of(selected_lines: DataFrame) -> DataFrame:
-        normalized = extract.normalize_confirmations(selected_lines)
-        return tax.client_trades(quality.clean_transactions(quality.best_copies(normalized)))
-
-    early = trades_of(lines.where(F.col("received_at") <= zoneless(cutoff)))
-    lots = lot_detail(early).withColumn("key_bucket", key_bucket(*tax.ACCOUNT))
-    lots.write.mode("overwrite") \
-        .partitionBy("key_bucket").parquet(lots_path)
-    all_trades = _stage(spark, trades_of(lines), f"{root}/trades")
-    new_ids = extract.normalize_confirmations(lines).where(F.col("received_at") > zoneless(cutoff)).select("event_id")
-    new_trades = all_trades.join(new_ids, "event_id", "left_semi")
-    refresh_lots(spark, lots_path, all_trades, new_trades, f"{root}/staging/{cutoff:%Y%m%dT%H%M%S%f}")
-    return spark.read.schema(lots.schema).parquet(lots_path).drop("key_bucket")
+    store = LotStore(spark, job_dir(spark, "incremental_tax_refresh", tables_dir))
+    for arrived in (lines.where(F.col("received_at") <= zoneless(cutoff)), lines):
+        normalized = extract.normalize_confirmations(arrived)
+        store.refresh(tax.client_trades(quality.clean_transactions(quality.best_copies(normalized))))
+    return store.lots()
