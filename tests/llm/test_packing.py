@@ -21,6 +21,7 @@ needs_tokenizer = pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="TOKE
 def test_word_ids_equal_ids_of_whole_texts():
     tokenizer, words = Tokenizer.from_file(TOKENIZER), packing.WordIds(TOKENIZER)
     odd = ["Don't STOP, it's 12.5% ÉTÉ!!", "á é, x y\x1cz <|endoftext|> <|ENDOFTEXT|>!", "ΟΔΟΣ ß İstanbul ﬁn ...", "漢字 かな 123abc's 'll", "wait...|| !?", ""]
+    odd += ["EVDEKİ. İ. İ, AİLESİ! İstanbul'daKİ? Kİ|", "Ǆ. ŉ. Ω! ẞ, ᾈ."]
     for text in [*odd, prose(4, 500)]:
         ids = b"".join(words[word] for word in text.encode().split())
         assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids

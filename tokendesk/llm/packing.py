@@ -47,7 +47,8 @@ class WordIds(dict):
             ids = self.get(plain) or [token.id for token in self.tokenizer.model.tokenize(plain.decode())]
         else:
             core = word.rstrip(b".,!?|")
-            if core != word and core.decode("utf-8", "replace")[-1:].isalpha():  # letters and marks never merge
+            # Letters and stops never merge. Some capitals end in a combining mark once in lower case, and marks do.
+            if core != word and core.decode("utf-8", "replace").lower()[-1:].isalpha():
                 ids = self[core] + self[word[len(core) :]]
             else:
                 ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
