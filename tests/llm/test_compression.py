@@ -65,6 +65,16 @@ def test_short_noise_is_rejected_and_short_prose_kept():
     assert measure(note).kept and measure(note + more).kept
 
 
+def test_the_script_does_not_change_the_verdict():
+    """The same prose in Latin, Cyrillic, Devanagari and Thai letters, and the same repetition."""
+    measure = lambda text: compression.measure(text.encode(), zstandard.ZstdCompressor(level=3))
+    for first in (ord("a"), 0x430, 0x915, 0xE01):
+        letters = {ord("a") + n: first + n for n in range(26)}
+        for words in (60, 150, 500, 2000, 5000, 20_000):
+            assert measure(prose(words, words).translate(letters)).kept, (first, words)
+        assert not measure("\n".join(f"{prose(9, 40)} {i}" for i in range(60)).translate(letters)).kept
+
+
 def test_odd_rows(odd_documents, no_documents):
     rows = compression.apply_rules(odd_documents).collect()
     assert len(rows) == odd_documents.count()

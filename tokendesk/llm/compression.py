@@ -30,6 +30,7 @@ CHUNK_BYTES = 4096
 BAD_SHARE = 0.25
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\x0b\x0c\r"
+CONTINUATION = bytes(range(0x80, 0xC0))  # all bytes of a UTF-8 character but its first
 
 
 class Measures(NamedTuple):
@@ -68,10 +69,17 @@ def repeated_words(words: list[bytes]) -> int:
 
 
 def outside(raw: bytes, compressor: zstandard.ZstdCompressor, bands=BANDS) -> tuple[float, bool]:
-    """Compression ratio of ``raw`` and whether it lies outside the band of its size."""
+    """Compression ratio of ``raw`` and whether it lies outside the band of its size.
+
+    The bytes of one character are easy to tell from each other, so prose in letters of several bytes
+    compresses further; the upper limit grows with the bytes of a character.
+    """
     _, low, high = next(band for band in reversed(bands) if len(raw) >= band[0])
     ratio = len(raw) / len(compressor.compress(raw))
-    return ratio, not low <= ratio <= high
+    outside = not low <= ratio <= high
+    if outside and ratio > high:
+        outside = ratio > high * len(raw) / max(len(raw.translate(None, CONTINUATION)), 1)
+    return ratio, outside
 
 
 def measure(text: bytes, compressor: zstandard.ZstdCompressor) -> Measures:
