@@ -5,6 +5,7 @@ from __future__ import annotations
 from tests.compare import assert_same_rows, run_reference_sql
 from tokendesk.operators import tax
 from tokendesk.plans import jobs, queries, sql
+from tokendesk.sources import sinks
 
 
 def test_reports_equal_those_of_the_raw_feeds(spark, tiny_dir):
@@ -14,6 +15,15 @@ def test_reports_equal_those_of_the_raw_feeds(spark, tiny_dir):
     assert tuple(published) == (queries.clean_transactions(spark, tiny_dir).count(),) * 2
 
 
+def test_joins_on_the_event_id_do_not_shuffle_the_table(spark, tiny_dir, tmp_path):
+    sinks.publish_table(queries.clean_transactions(spark, tiny_dir), "bucketed_gold", f"file://{tmp_path}/bucketed", 8)
+    labels = spark.read.parquet(f"{tiny_dir}/ledger_labels.parquet")
+    joined = spark.table("bucketed_gold").join(labels.hint("merge"), "event_id")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and plan.count("Exchange") == 1
+    assert joined.count() == queries.clean_transactions(spark, tiny_dir).join(labels, "event_id").count()
+
+
 def test_reports_describe_the_rows_the_table_holds(spark, tiny_dir, tmp_path):
     early = queries.clean_transactions(spark, tiny_dir).where("trade_month <= '2025-09'")
     early.write.option("path", f"file://{tmp_path}/early").saveAsTable("early_gold")

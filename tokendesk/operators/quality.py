@@ -129,22 +129,30 @@ def clean_transactions(best: DataFrame) -> DataFrame:
     return derive_trade_columns(cast_transactions(best.where("valid")))
 
 
+def quality_counts() -> list[Column]:
+    """What the report needs to know of the output of :func:`best_copies`, whose ``copies`` hold the duplicates."""
+    return [
+        F.sum("copies").alias("rows_ingested"),
+        F.count(F.lit(1)).alias("keys"),
+        F.count_if(F.col("valid")).alias("rows_loaded_gold"),
+    ]
+
+
+COUNTED = "rows_ingested long, keys long, rows_loaded_gold long"
+
+
 def quality_report(best: DataFrame) -> DataFrame:
-    """One row: ingested = duplicates dropped + rejected + loaded, and the pass rate.
+    """One row: ingested = duplicates dropped + rejected + loaded, and the pass rate."""
+    return quality_summary(best.agg(*quality_counts()))
 
-    Counted from :func:`best_copies` alone (``copies`` carries the duplicate count), so the report
-    costs no extra pass over the raw feeds.
-    """
-    counts = best.agg(
-        F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("rows_ingested"),
-        F.count(F.lit(1)).alias("_keys"),
-        F.count_if(~F.col("valid")).alias("rows_rejected_quality_gate"),
-        F.count_if(F.col("valid")).alias("rows_loaded_gold"),
-    )
+
+def quality_summary(counts: DataFrame) -> DataFrame:
+    """The report from ``quality_counts``, which a job can also observe while it writes the rows."""
+    counts = counts.fillna(0, ["rows_ingested"])
     return counts.select(
         "rows_ingested",
-        (F.col("rows_ingested") - F.col("_keys")).alias("duplicate_rows_dropped"),
-        "rows_rejected_quality_gate",
+        (F.col("rows_ingested") - F.col("keys")).alias("duplicate_rows_dropped"),
+        (F.col("keys") - F.col("rows_loaded_gold")).alias("rows_rejected_quality_gate"),
         "rows_loaded_gold",
         F.bround(
             F.try_divide(F.col("rows_loaded_gold").cast("double"), F.col("rows_ingested")), 4

@@ -8,10 +8,10 @@ executor only recomputes from the last written table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tokendesk.operators import cases, evaluation, extract, features, forest, planning, quality, reports, tax
+from tokendesk.operators import cases, evaluation, extract, features, forest, history, planning, quality, reports, tax
 from tokendesk.operators.combine import side_by_side
 from tokendesk.plans.desk import Desk
 from tokendesk.plans.model import AnomalyModel
@@ -73,14 +73,16 @@ def ingest_raw_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_clean(spark: SparkSession, out: Outputs) -> None:
     """Deduplicate and gate the staged rows; write checked, silver, gold, quarantine and counts."""
-    best = quality.best_copies(_read(spark, out.normalized))
-    sinks.write_parquet(best, out.checked)
+    counts = Observation("quality")
+    best = quality.best_copies(_read(spark, out.normalized)).observe(counts, *quality.quality_counts())
+    sinks.write_parquet(best, out.checked)  # also counts the rows
     checked = _read(spark, out.checked)
     gold = quality.clean_transactions(checked)
     sinks.write_silver(gold, out.silver)
     sinks.publish_gold(gold, out.gold)
     sinks.write_parquet(quality.quarantined_transactions(checked), out.quarantine)
-    sinks.write_json(quality.quality_report(checked), out.quality_report)
+    counted = spark.createDataFrame([counts.get], quality.COUNTED)
+    sinks.write_json(quality.quality_summary(counted), out.quality_report)
 
 
 def clean_and_publish_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,6 +203,29 @@ def aml_alert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read(spark, out.alerts)
 
 
+def run_history(spark: SparkSession, tables_dir: str, out: Outputs) -> DataFrame:
+    """Store each day's statistics per symbol; returns the trades' z-scores against earlier days."""
+    sinks.write_parquet(Desk(spark, tables_dir).ledger_gold, out.trades)
+    trades = _read(spark, out.trades)
+    sinks.write_parquet(history.daily_statistics(trades), out.daily_statistics)
+    return history.point_in_time_zscores(trades, _read(spark, out.daily_statistics))
+
+
+def point_in_time_zscores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger trades standardized against what was known the day before."""
+    out = Outputs(spark, tables_dir, "point_in_time_zscores")
+    return run_history(spark, tables_dir, out)
+
+
+def rolling_alert_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's alert threshold over the trailing 30 days, from stored sketches of each day's scores."""
+    out = Outputs(spark, tables_dir, "rolling_alert_threshold")
+    sinks.write_parquet(history.scored(run_history(spark, tables_dir, out)), out.scores)
+    scores = _read(spark, out.scores)
+    sinks.write_parquet(history.daily_sketches(scores), out.daily_sketches)
+    return history.rolling_thresholds(scores, _read(spark, out.daily_sketches))
+
+
 # ----------------------------------------------------------------------------- cases
 
 

@@ -38,9 +38,15 @@ def publish_gold(df: DataFrame, path: str) -> None:
     df.sortWithinPartitions("symbol").write.mode("overwrite").parquet(path)
 
 
-def publish_table(df: DataFrame, table: str, path: str) -> None:
-    """Publish rows as a table that SQL reads by name, with its files at ``path``; replaces what it held."""
-    df.sortWithinPartitions("symbol").write.mode("overwrite").option("path", path).saveAsTable(table)
+def publish_table(df: DataFrame, table: str, path: str, buckets: int | None = None) -> None:
+    """Publish rows as a table that SQL reads by name, with its files at ``path``; replaces what it held.
+
+    Rows are bucketed by event id, in as many buckets as a shuffle has partitions unless told otherwise, so
+    joins on the id need not shuffle the table. Rows of one bucket meet first and share few files.
+    """
+    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = df.repartition(buckets, "event_id").sortWithinPartitions("event_id")
+    dealt.write.mode("overwrite").bucketBy(buckets, "event_id").sortBy("event_id").option("path", path).saveAsTable(table)
 
 
 def write_report_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> None:
