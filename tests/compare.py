@@ -1,4 +1,7 @@
-"""Comparing a Spark result with the rows of a reference SQL statement run in DuckDB."""
+"""Comparing a Spark result with the rows of a reference SQL statement run in DuckDB.
+
+Decimals must be equal to the last place; doubles may differ by rounding.
+"""
 
 from __future__ import annotations
 
@@ -35,7 +38,7 @@ def _canon(v):
     if isinstance(v, (int,)):
         return float(v)
     if isinstance(v, (float, decimal.Decimal)):
-        return float(v)
+        return v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat(sep=" ")
     if isinstance(v, dt.date):
@@ -50,7 +53,7 @@ def _canon(v):
 def _sort_key(row):
     out = []
     for v in row:
-        if isinstance(v, float):
+        if isinstance(v, (float, decimal.Decimal)):
             out.append((1, f"{v:.3f}"))
         elif v is None:
             out.append((0, ""))
@@ -62,8 +65,10 @@ def _sort_key(row):
 def _close(a, b) -> bool:
     if a is None or b is None:
         return a is None and b is None
-    if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, decimal.Decimal) and isinstance(b, decimal.Decimal):
+        return a == b
+    if isinstance(a, (float, decimal.Decimal)) and isinstance(b, (float, decimal.Decimal)):
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-6)
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
     return a == b
