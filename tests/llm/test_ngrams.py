@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tests.llm.conftest import prose
 from tokendesk.llm import ngrams
@@ -60,6 +61,23 @@ def test_word_pairs_seen_once_raise_the_score(spark, tmp_path):
     assert seen > turned + 1
 
 
+def test_ranges_that_cut_through_frequent_contexts_change_no_score(spark, tmp_path):
+    texts = [" ".join(f"the w{(i * j) % 97} of" for j in range(60)) for i in range(30)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    scores = []
+    for size in (50, 1 << 20):
+        model = ngrams.train(docs.select("text"), f"file://{tmp_path}/{size}", 3, size)
+        scores.append({row["doc_id"]: row["score"] for row in ngrams.score(docs, model).collect()})
+        contexts = [{shard.first // model.base for shard in level} for level in model.levels[1:]]
+        assert (len(contexts[0]) < len(model.levels[1])) == (size == 50)  # several ranges begin in one context
+    assert scores[0] == pytest.approx(scores[1], abs=1e-3)
+
+
+def test_packed_keys_return():
+    for keys in ([], [5], [-(2**63), -7, 0, 2**63 - 1]):
+        assert ngrams.unpack_sorted(ngrams.pack_sorted(np.array(keys, np.int64))).tolist() == keys
+
+
 def test_elias_fano_returns_every_value():
     rng = np.random.default_rng(4)
     for top in (1, 3, 500):

@@ -6,8 +6,9 @@ A word is looked up relative to its context, by a successor search within that r
 its discounted probability as a 16-bit logarithm, and each context the mass given to its children; the
 rest of the mass goes to the shorter context.
 
-A level is written in shards, one for each partition of the sorted k-grams, in a folder that all
-executors share. Tasks map the files, so they hold in memory only what they touch.
+A level is written in shards, one for each range of its sorted k-grams, in a folder that all executors
+share. Tasks map the files, so they hold in memory only what they touch. The counts of a level tell how to
+cut the next one into even ranges, so its k-grams are shuffled once, packed into blocks of sorted keys.
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tokendesk.operators.lineage import materialize
@@ -36,12 +36,17 @@ STEPS = 6000.0  # quantisation steps for each power of ten
 CHANCES = 10 ** (np.arange(1 << 16) / -STEPS)
 
 
+# A range of k-grams holds about this many occurrences, which bounds the memory of the task that writes it.
+RANGE_OCCURRENCES = 1 << 22
+
+
 class Shard(NamedTuple):
     first: int
     last: int
     n: int
     occurrences: int
     name: str
+    cuts: tuple[float, ...]
 
 
 class Manifest(NamedTuple):
@@ -65,10 +70,25 @@ class Manifest(NamedTuple):
 
 
 def elias_fano(values: np.ndarray) -> bytes:
-    """A monotone sequence from 0: for each value, the increase in zeros and then a one."""
-    bits = np.zeros(int(values[-1]) + len(values) + 63 & ~63, np.uint8)
-    bits[values + np.arange(len(values))] = 1
-    return np.packbits(bits, bitorder="little").tobytes()
+    """A monotone sequence from 0: the number of low bits, the number of values, low bits, and high parts.
+
+    Of the high parts, each value's increase stands as zeros and then a one.
+    """
+    width = max(int(values[-1]) // len(values), 1).bit_length() - 1
+    low = (values[:, None] >> np.arange(width) & 1).astype(np.uint8).ravel()
+    high = np.zeros((int(values[-1]) >> width) + len(values), np.uint8)
+    high[(values >> width) + np.arange(len(values))] = 1
+    packed = (np.packbits(np.pad(bits, (0, -len(bits) % 64)), bitorder="little").tobytes() for bits in (low, high))
+    return np.array([width, len(values)], np.uint64).tobytes() + b"".join(packed)
+
+
+def pack_sorted(values: np.ndarray) -> bytes:
+    """Ascending whole numbers as differences, byte by byte of all of them, which compresses well."""
+    return np.diff(values, prepend=0).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack_sorted(packed: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel())
 
 
 def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -78,12 +98,14 @@ def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class EliasFano:
-    def __init__(self, words: np.ndarray):
-        self.words = words
-        self.ones = np.cumsum(np.bitwise_count(words), dtype=np.int64)
+    def __init__(self, stored: np.ndarray):
+        self.width = int(stored[0])
+        split = 2 + (self.width * int(stored[1]) + 63) // 64
+        self.low, self.words = stored[2:split], stored[split:]
+        self.ones = np.cumsum(np.bitwise_count(self.words), dtype=np.int64)
 
     def __getitem__(self, at: np.ndarray) -> np.ndarray:
-        """The values at sorted or unsorted positions: where the one number ``at`` stands, less ``at``."""
+        """The values at sorted or unsorted positions; the high part is where the one number ``at`` stands, less ``at``."""
         word = np.searchsorted(self.ones, at, "right")
         nth = at - np.where(word > 0, self.ones[word - 1], 0)
         place = np.zeros(len(at), np.int64)
@@ -93,7 +115,11 @@ class EliasFano:
             up = nth >= low
             nth, place = nth - low * up, place + width * up
             left = np.where(up, left >> np.uint64(width), left)
-        return 64 * word + place - at
+        value = 64 * word + place - at << self.width
+        for bit in range(self.width):
+            stands = at * self.width + bit
+            value |= (self.low[stands >> 6] >> (stands & 63).astype(np.uint64) & np.uint64(1)).astype(np.int64) << bit
+        return value
 
 
 def successors(kept: np.ndarray, starts: np.ndarray, ends: np.ndarray, which: np.ndarray, sought: np.ndarray) -> np.ndarray:
@@ -149,10 +175,12 @@ class Trie:
         return ids, counts
 
     def counts(self, level: int, nodes: np.ndarray) -> np.ndarray:
+        """The counts of nodes in ascending order."""
         found, start = np.zeros(len(nodes), np.int64), 0
         for shard in self.manifest.levels[level]:
-            mine = (nodes >= start) & (nodes < start + shard.n)
-            found[mine] = self.array(shard, "counts", np.int64)[nodes[mine] - start]
+            mine = slice(*np.searchsorted(nodes, [start, start + shard.n]))
+            if mine.start < mine.stop:
+                found[mine] = self.array(shard, "counts", np.int64)[nodes[mine] - start]
             start += shard.n
         return found
 
@@ -162,7 +190,7 @@ class Trie:
         nodes, chance, mass, start = np.full(len(words), -1), np.zeros(len(words)), np.zeros(len(words)), 0
         for shard in self.manifest.levels[level]:
             first = shard.first // size
-            mine = np.flatnonzero((contexts >= first) & (contexts <= shard.last // size))
+            mine = np.arange(*np.searchsorted(contexts, [first, shard.last // size + 1]))
             if len(mine):
                 own, which = runs(contexts[mine] - first)
                 mass[mine] += self.array(shard, "mass", np.float32)[own][which]
@@ -231,24 +259,70 @@ def grams(trie: Trie, tokens: Tokens, ids: np.ndarray, order: int) -> Iterator[t
             nodes[places] = found
 
 
-def count_grams(texts: DataFrame, manifest: Manifest | None) -> DataFrame:
-    """``(key, n)`` of the next level: word hashes first, then ``context node * base + word``."""
+def range_ends(manifest: Manifest, partitions: int) -> np.ndarray:
+    """The keys at which ranges of the next level begin, but for the first one.
+
+    Words are cut by their hashes. A context has about as many children as occurrences, so longer k-grams are cut
+    where the occurrences of contexts reach the size of a range, also inside a frequent context.
+    """
+    if not manifest.levels:
+        return np.array([(2 * at - partitions) * 2**63 // partitions for at in range(1, partitions)], np.int64)
+    starts = np.cumsum([0, *(shard.n for shard in manifest.levels[-1])])
+    cuts = [(int(start) + int(cut)) * manifest.base + int(cut % 1 * manifest.base) for start, shard in zip(starts, manifest.levels[-1]) for cut in shard.cuts]
+    return np.array(cuts[1:], np.int64)
+
+
+def count_grams(texts: DataFrame, manifest: Manifest, ends: np.ndarray) -> DataFrame:
+    """``(range, keys, counts)`` of the next level, a row for each range that a slice of texts has k-grams in.
+
+    Keys are word hashes first, then ``context node * base + word``. A slice counts each of its k-grams once.
+    """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = manifest and Trie(manifest)
+        trie = Trie(manifest)
         for batch in batches:
             for tokens in slices(batch.column(0)):
-                if trie is None:
-                    keys, n = tokens.hashes, np.bincount(tokens.which)
+                if not manifest.levels:
+                    order = np.argsort(tokens.hashes)
+                    keys, n = tokens.hashes[order], np.bincount(tokens.which, minlength=len(order))[order]
                 else:
                     steps = grams(trie, tokens, trie.word_ids(tokens.hashes)[0], len(manifest.levels) + 1)
                     _, contexts, words = next(steps)
                     for level in range(1, len(manifest.levels)):
                         _, contexts, words = steps.send(distinct_children(trie, level, contexts, words)[0])
                     keys, n = np.unique(contexts * manifest.base + words, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
+                edges = [0, *np.searchsorted(keys, ends).tolist(), len(keys)]
+                filled = [(at, slice(*edge)) for at, edge in enumerate(pairwise(edges)) if edge[0] < edge[1]]
+                columns = [at for at, _ in filled], [pack_sorted(keys[own]) for _, own in filled], [pack_sorted(np.cumsum(n[own])) for _, own in filled]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.binary(), pa.binary()))], ["range", "keys", "counts"])
+
+    return texts.mapInArrow(counted, "range int, keys binary, counts binary")
+
+
+def merged(batches: Iterator[pa.RecordBatch], most: int) -> tuple[np.ndarray, np.ndarray]:
+    """All keys of a range in ascending order and their counts, added up over the slices.
 
-    return texts.mapInArrow(counted, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    At most ``most`` keys, or as many as there are distinct ones so far, wait to be added to the others.
+    """
+    keys, n, waiting = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
+    for batch in batches:
+        for more, counts in zip(batch.column(1), batch.column(2), strict=True):
+            keys.append(unpack_sorted(more.as_py()))
+            n.append(np.diff(unpack_sorted(counts.as_py()), prepend=0))
+            waiting += len(keys[-1])
+            if waiting > max(most, len(keys[0])):
+                (keys, n), waiting = add_equal(keys, n), 0
+    (keys,), (n,) = add_equal(keys, n)
+    return keys, n
+
+
+def add_equal(keys: list[np.ndarray], n: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """One run of distinct keys in place of several sorted runs, with the sums of their counts."""
+    joined = np.concatenate(keys)
+    order = np.argsort(joined, kind="stable")
+    joined = joined[order]
+    first = np.flatnonzero(np.diff(joined, prepend=joined[:1] - 1))
+    return [joined[first]], [np.add.reduceat(np.concatenate(n)[order], first) if len(first) else joined]
 
 
 def distinct_children(trie: Trie, level: int, contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -258,15 +332,18 @@ def distinct_children(trie: Trie, level: int, contexts: np.ndarray, words: np.nd
     return tuple(found[which] for found in trie.children(level, keys // size, keys % size))
 
 
-def write_level(counts: DataFrame, manifest: Manifest) -> Manifest:
-    """Sort the counted k-grams and write them as the next level; returns the manifest with it."""
+def write_level(texts: DataFrame, manifest: Manifest, range_size: int, last: bool) -> Manifest:
+    """Count the k-grams of the next level and write them; returns the manifest with it.
+
+    Nothing looks up the counts of the ``last`` level, so they are left out.
+    """
     level, size = len(manifest.levels), manifest.levels and manifest.base
+    ends = range_ends(manifest, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [[np.asarray(column) for column in batch.columns] for batch in batches if batch.num_rows]
-        if not parts:
+        keys, n = merged(batches, range_size)
+        if not len(keys):
             return
-        keys, n = (np.concatenate(column) for column in zip(*parts, strict=True))
         system, root = FileSystem.from_uri(manifest.folder)
         name = uuid.uuid4().hex
         files = {"keys": keys, "counts": n}
@@ -279,29 +356,35 @@ def write_level(counts: DataFrame, manifest: Manifest) -> Manifest:
             within = contexts - contexts[0]
             pointers = np.concatenate([[0], np.cumsum(np.bincount(within))])
             mass = np.bincount(within, CHANCES[stored]).astype(np.float32)
-            files = {"counts": n, "words": (keys % size).astype(np.uint32), "chances": stored, "mass": mass, "pointers": elias_fano(pointers)}
+            files = {"words": (keys % size).astype(np.uint32), "chances": stored, "mass": mass, "pointers": elias_fano(pointers)}
+            files |= {} if last else {"counts": n}
         for kind, values in files.items():
             with system.open_output_stream(f"{root}/{name}.{kind}", compression=None) as out:
                 out.write(values if isinstance(values, bytes) else values.tobytes())
-        yield pa.RecordBatch.from_pydict({"first": [int(keys[0])], "last": [int(keys[-1])], "n": [len(keys)], "occurrences": [int(n.sum())], "name": [name]})
-
-    counts = counts.persist()  # the sort reads the counts twice: once for its ranges, once to deal them out
-    schema = "first long, last long, n long, occurrences long, name string"
-    try:
-        shards = materialize(counts.orderBy("key").mapInArrow(written, schema)).collect()
-    finally:
-        counts.unpersist()
+        reached = np.cumsum(n)
+        marks = np.arange(range_size, reached[-1], range_size)
+        at = np.searchsorted(reached, marks, "right")
+        cuts = at + (marks - reached[at] + n[at]) / n[at]
+        yield pa.RecordBatch.from_pydict(
+            {"first": [int(keys[0])], "last": [int(keys[-1])], "n": [len(keys)], "occurrences": [int(n.sum())], "name": [name], "cuts": [[0.0, *cuts.tolist()]]}
+        )
+
+    packed = count_grams(texts, manifest, ends).repartitionById(len(ends) + 1, "range")
+    shards = materialize(packed.mapInArrow(written, "first long, last long, n long, occurrences long, name string, cuts array<double>")).collect()
     return manifest._replace(levels=(*manifest.levels, tuple(sorted(Shard(*row) for row in shards))))
 
 
-def train(texts: DataFrame, folder: str, order: int) -> Manifest:
-    """Count all k-grams up to ``order`` of ``texts(text)`` and write their trie below ``folder``."""
+def train(texts: DataFrame, folder: str, order: int, range_size: int = RANGE_OCCURRENCES) -> Manifest:
+    """Count all k-grams up to ``order`` of ``texts(text)`` and write their trie below ``folder``.
+
+    One task writes the k-grams of about ``range_size`` occurrences.
+    """
     system, root = FileSystem.from_uri(folder)
     system.create_dir(root, recursive=True)
-    manifest = write_level(count_grams(texts, None), Manifest(folder, ()))
-    for _ in range(2, order + 1):
+    manifest = write_level(texts, Manifest(folder, ()), range_size, last=False)
+    for k in range(2, order + 1):
         if manifest.levels[-1]:
-            manifest = write_level(count_grams(texts, manifest), manifest)
+            manifest = write_level(texts, manifest, range_size, last=k == order)
     return manifest
 
 
