@@ -38,6 +38,8 @@ CHANCES = 10 ** (np.arange(1 << 16) / -STEPS)
 
 # A range of k-grams holds about this many occurrences, which bounds the memory of the task that writes it.
 RANGE_OCCURRENCES = 1 << 22
+# A task adds up the k-grams of its texts until it holds this many.
+BLOCK_GRAMS = 1 << 21
 
 
 class Shard(NamedTuple):
@@ -155,7 +157,8 @@ class Trie:
     def array(self, shard: Shard, name: str, kind: type) -> np.ndarray:
         if (shard.name, name) not in self.opened:
             with self.system.open_input_file(f"{self.root}/{shard.name}.{name}") as source:
-                found = np.frombuffer(source.read_buffer(), kind)
+                stored = source.read_buffer()
+            found = np.frombuffer(stored, f"u{stored.size // shard.n}" if name == "counts" else kind)
             self.opened[shard.name, name] = EliasFano(found) if name == "pointers" else found
         return self.opened[shard.name, name]
 
@@ -273,32 +276,46 @@ def range_ends(manifest: Manifest, partitions: int) -> np.ndarray:
 
 
 def count_grams(texts: DataFrame, manifest: Manifest, ends: np.ndarray) -> DataFrame:
-    """``(range, keys, counts)`` of the next level, a row for each range that a slice of texts has k-grams in.
+    """``(range, keys, counts)`` of the next level, a row for each range that a block of texts has k-grams in.
 
-    Keys are word hashes first, then ``context node * base + word``. A slice counts each of its k-grams once.
+    Keys are word hashes first, then ``context node * base + word``. A block counts each of its k-grams once.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = Trie(manifest)
-        for batch in batches:
-            for tokens in slices(batch.column(0)):
-                if not manifest.levels:
-                    order = np.argsort(tokens.hashes)
-                    keys, n = tokens.hashes[order], np.bincount(tokens.which, minlength=len(order))[order]
-                else:
-                    steps = grams(trie, tokens, trie.word_ids(tokens.hashes)[0], len(manifest.levels) + 1)
-                    _, contexts, words = next(steps)
-                    for level in range(1, len(manifest.levels)):
-                        _, contexts, words = steps.send(distinct_children(trie, level, contexts, words)[0])
-                    keys, n = np.unique(contexts * manifest.base + words, return_counts=True)
-                edges = [0, *np.searchsorted(keys, ends).tolist(), len(keys)]
-                filled = [(at, slice(*edge)) for at, edge in enumerate(pairwise(edges)) if edge[0] < edge[1]]
-                columns = [at for at, _ in filled], [pack_sorted(keys[own]) for _, own in filled], [pack_sorted(np.cumsum(n[own])) for _, own in filled]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.binary(), pa.binary()))], ["range", "keys", "counts"])
+        trie, keys, n = Trie(manifest), [], []
+        for tokens in chain.from_iterable(slices(batch.column(0)) for batch in batches):
+            if not manifest.levels:
+                keys.append(tokens.hashes)
+                n.append(np.bincount(tokens.which, minlength=len(tokens.hashes)))
+            else:
+                steps = grams(trie, tokens, trie.word_ids(tokens.hashes)[0], len(manifest.levels) + 1)
+                _, contexts, words = next(steps)
+                for level in range(1, len(manifest.levels)):
+                    _, contexts, words = steps.send(distinct_children(trie, level, contexts, words)[0])
+                for column, values in zip((keys, n), np.unique(contexts * manifest.base + words, return_counts=True), strict=True):
+                    column.append(values)
+            if sum(map(len, keys)) > BLOCK_GRAMS:
+                yield by_range(*add_equal(keys, n), ends)
+                keys, n = [], []
+        if keys:
+            yield by_range(*add_equal(keys, n), ends)
 
     return texts.mapInArrow(counted, "range int, keys binary, counts binary")
 
 
+def by_range(keys: list[np.ndarray], n: list[np.ndarray], ends: np.ndarray) -> pa.RecordBatch:
+    """Distinct ascending keys and their counts, packed for each range that has any."""
+    (keys,), (n,) = keys, n
+    edges = [0, *np.searchsorted(keys, ends).tolist(), len(keys)]
+    filled = [(at, slice(*edge)) for at, edge in enumerate(pairwise(edges)) if edge[0] < edge[1]]
+    columns = [
+        pa.array([at for at, _ in filled], pa.int32()),
+        pa.array([pack_sorted(keys[own]) for _, own in filled], pa.binary()),
+        pa.array([pack_sorted(np.cumsum(n[own])) for _, own in filled], pa.binary()),
+    ]
+    return pa.RecordBatch.from_arrays(columns, ["range", "keys", "counts"])
+
+
 def merged(batches: Iterator[pa.RecordBatch], most: int) -> tuple[np.ndarray, np.ndarray]:
     """All keys of a range in ascending order and their counts, added up over the slices.
 
@@ -358,6 +375,8 @@ def write_level(texts: DataFrame, manifest: Manifest, range_size: int, last: boo
             mass = np.bincount(within, CHANCES[stored]).astype(np.float32)
             files = {"words": (keys % size).astype(np.uint32), "chances": stored, "mass": mass, "pointers": elias_fano(pointers)}
             files |= {} if last else {"counts": n}
+        if "counts" in files:
+            files["counts"] = n.astype(np.min_scalar_type(n.max()))  # the size of the file tells the width
         for kind, values in files.items():
             with system.open_output_stream(f"{root}/{name}.{kind}", compression=None) as out:
                 out.write(values if isinstance(values, bytes) else values.tobytes())
