@@ -56,3 +56,25 @@ def test_review_of_decided_cases(spark, small_dir):
     planted = {row["event_id"] for row in labels.collect()}
     means = [[row["anomaly_score"] for row in rows if (row["event_id"] in planted) == kind] for kind in (True, False)]
     assert sum(means[0]) / len(means[0]) > sum(means[1]) / len(means[1])
+
+
+def test_backtest_sees_earlier_months_only(spark, small_dir, tmp_path):
+    Desk(spark, small_dir).ledger_gold.write.parquet(f"{tmp_path}/trades")
+    trades, labels = spark.read.parquet(f"{tmp_path}/trades"), spark.read.parquet(f"{small_dir}/ledger_labels.parquet")
+    sizes = {row["trade_month"]: row["count"] for row in trades.groupBy("trade_month").count().collect()}
+    months, found = sorted(sizes), []
+    for last in (3, 2):
+        part = trades.where(F.col("trade_month") <= months[last])
+        found.append({row["trade_month"]: row for row in model.backtest(part, labels, f"{tmp_path}/{last}").collect()})
+    rows, earlier = found
+    assert {month: row["trades"] for month, row in rows.items()} == {month: sizes[month] for month in months[1:4]}
+    assert len(earlier) == 2 and all(rows[month] == row for month, row in earlier.items())
+    for row in rows.values():
+        hits = row["precision"] * row["n_flagged"], row["recall"] * row["n_ground_truth_anomalies"]
+        assert hits[0] == pytest.approx(hits[1], abs=0.1)
+        assert row["n_ground_truth_anomalies"] < 20 or row["roc_auc"] >= 0.9
+
+
+def test_backtest_of_one_month_is_empty(spark, tmp_path):
+    trades = spark.createDataFrame([("2025-01",)], "trade_month string")
+    assert model.backtest(trades, trades, str(tmp_path)).collect() == []

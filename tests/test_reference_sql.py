@@ -32,6 +32,7 @@ KEYS = {
     "ranked_alerts": ["event_id"],
     "case_log": ["case_id"],
     "open_cases": ["case_id"],
+    "case_stage_delays": ["case_id", "state"],
 }
 
 # Whole jobs whose rows equal a read-only query's rows.

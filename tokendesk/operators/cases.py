@@ -60,6 +60,31 @@ def case_log(events: DataFrame, sla_hours: float = float(sum(SLA_HOURS))) -> Dat
     )
 
 
+def case_stage_delays(events: DataFrame) -> DataFrame:
+    """One row per case and state: the hours spent in it over all stays, against that state's limit.
+
+    A stay lasts until the next change, so the time after a case's last change does not count and assigning the
+    case anew does not restart the clock. Copies of a change last no time.
+    """
+    changes = Window.partitionBy("case_id").orderBy("changed_at", F.coalesce(_stage_order(F.col("state")), F.lit(0)), "state")
+    until = F.lead("changed_at").over(changes)
+    stays = events.select("case_id", "state", "changed_at", until.alias("_until"))
+    spent = F.coalesce(epoch_micros(F.col("_until")) - epoch_micros(F.col("changed_at")), F.lit(0))
+    totals = stays.groupBy("case_id", "state").agg(F.sum(spent).alias("_spent"), F.bool_or(F.col("_until").isNull()).alias("is_current"))
+    limit = F.lit(None).cast("int")
+    for state, hours in zip(STAGES, SLA_HOURS):
+        limit = F.when(F.col("state") == state, F.lit(hours)).otherwise(limit)
+    hours = F.col("_spent") / F.lit(3.6e9)
+    return totals.withColumn("limit_hours", limit).select(
+        "case_id",
+        "state",
+        F.bround(hours, 2).alias("hours"),
+        "limit_hours",
+        F.coalesce(hours > F.col("limit_hours"), F.lit(False)).alias("breached"),
+        "is_current",
+    )
+
+
 def case_summary(log: DataFrame) -> DataFrame:
     """One row: cases opened, escalated, cleared, open, SLA breaches and mean rounded cycle time."""
     return log.agg(

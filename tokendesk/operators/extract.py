@@ -61,6 +61,14 @@ TEMPLATES = (
     ),
 )
 
+def _wider(template: Template) -> Template:
+    pattern = template.pattern.replace(r"[\p{L}\p{N}_\s]", r"[\p{L}\p{N}_&\s]")
+    return Template(pattern.replace("(BUY|SELL)", "([Bb][Uu][Yy]|[Ss][Ee][Ll][Ll])"), template.groups)
+
+
+# The same layouts for a second try: '&' in the broker's name, and the side in any mix of cases.
+WIDER_TEMPLATES = tuple(map(_wider, TEMPLATES))
+
 EXTRACTED_FIELDS = ("broker", "client_id", "side", "quantity", "symbol", "price_usd",
                     "settle_date", "ref")
 
@@ -206,6 +214,15 @@ def normalize_extracted(extracted: DataFrame) -> DataFrame:
     return numbered.select(*transaction_columns(F.col("_offset")))
 
 
+def recovered_transactions(retried: DataFrame, files: DataFrame) -> DataFrame:
+    """Normalized transactions from exceptions that match now, under the ids of their own places.
+
+    ``files`` holds the number of lines of every feed file (:func:`lines_per_file` of all lines).
+    """
+    matched = retried.where("matched").withColumn("side", F.upper("side"))
+    return matched.join(file_offsets(files), "feed_file", "inner").select(*transaction_columns(F.col("_offset")))
+
+
 def confirmation_id(offset: Column) -> Column:
     """The id of a line: its number over all files, given the lines of the files before."""
     return F.format_string("BRK%08d", F.col("line_no") + offset)

@@ -71,10 +71,11 @@ def ingest_raw_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ----------------------------------------------------------------------------- clean
 
 
-def run_clean(spark: SparkSession, out: Outputs) -> None:
-    """Deduplicate and gate the staged rows; write checked, silver, gold, quarantine and counts."""
+def run_clean(spark: SparkSession, out: Outputs, *more: DataFrame) -> None:
+    """Deduplicate and gate the staged rows, and ``more`` of them; write checked, silver, gold, quarantine and counts."""
     counts = Observation("quality")
-    best = quality.best_copies(_read(spark, out.normalized)).observe(counts, *quality.quality_counts())
+    staged = extract.union_feeds(_read(spark, out.normalized), *more)
+    best = quality.best_copies(staged).observe(counts, *quality.quality_counts())
     sinks.write_parquet(best, out.checked)  # also counts the rows
     checked = _read(spark, out.checked)
     gold = quality.clean_transactions(checked)
@@ -93,6 +94,24 @@ def clean_and_publish_transactions(spark: SparkSession, tables_dir: str) -> Data
     return _read(spark, out.gold)
 
 
+def reprocess_exceptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Match the exception queue again with wider layouts, and publish what is recovered with all other transactions.
+
+    Returns the recovered transactions. Their ids come from their lines' places, so no published id changes, and a
+    second run replaces them. Lines that still match no layout are written as the remaining queue.
+    """
+    out = Outputs(spark, tables_dir, "reprocess_exceptions")
+    run_extract(spark, tables_dir, out)
+    queue = _read(spark, out.extraction_exceptions)
+    sinks.write_parquet(extract.extract_confirmations(queue, extract.WIDER_TEMPLATES), out.retried_lines)
+    retried = _read(spark, out.retried_lines)
+    sinks.write_parquet(extract.extraction_exceptions(retried), out.remaining_exceptions)
+    files = extract.lines_per_file(_read(spark, out.extracted_lines))
+    sinks.write_parquet(extract.recovered_transactions(retried, files), out.recovered)
+    run_clean(spark, out, _read(spark, out.recovered))
+    return _read(spark, out.recovered)
+
+
 # ----------------------------------------------------------------------------- plan vs actual
 
 

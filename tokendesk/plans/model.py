@@ -8,6 +8,7 @@ stays the same whichever trades are scored with it or arrive after it.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,3 +102,45 @@ def alert_feedback_review(spark: SparkSession, tables_dir: str) -> DataFrame:
     measures = evaluation.alert_metrics(decided).select("precision", "recall")
     sinks.write_json(side_by_side(measures, evaluation.roc_auc(decided)), f"{root}/summary")
     return review
+
+
+BACKTEST = (
+    "trade_month string, trades long, n_ground_truth_anomalies long, n_flagged long, precision double, recall double, f1 double, roc_auc double"
+)
+
+
+# Models are small, so most of a fit is waiting for short jobs; this many run side by side.
+FITS_AT_ONCE = 4
+
+
+def backtest(trades: DataFrame, labels: DataFrame, root: str) -> DataFrame:
+    """How well a model fitted on earlier months alone finds each month's labelled anomalies.
+
+    One model is fitted and stored below ``root`` for every month but the first. Labels are joined to finished
+    scores only. ``trades`` are read for every month: pass a stored table.
+    """
+    spark = trades.sparkSession
+    months = [row[0] for row in trades.select("trade_month").distinct().orderBy("trade_month").collect()]
+    report = spark.createDataFrame([], BACKTEST)
+
+    def measure(month: str) -> str:
+        known = trades.where(F.col("trade_month") <= month)
+        model = AnomalyModel(spark, f"{root}/models/{month}")
+        model.fit(known.where(F.col("trade_month") < month))
+        scores = model.score(known, dt.datetime.strptime(month, "%Y-%m")).drop("timestamp")
+        sinks.write_parquet(features.attach_labels(known, labels).join(scores, "event_id"), f"{root}/scores/{month}")
+        scored = spark.read.parquet(f"{root}/scores/{month}")
+        size = scored.agg(F.lit(month).alias("trade_month"), F.count(F.lit(1)).alias("trades"))
+        measured = side_by_side(size, evaluation.alert_metrics(scored), evaluation.roc_auc(scored))
+        sinks.write_parquet(measured.select(*report.columns), f"{root}/months/{month}")
+        return f"{root}/months/{month}"
+
+    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
+        written = list(pool.map(measure, months[1:]))
+    return spark.read.schema(report.schema).parquet(*written) if written else report
+
+
+def model_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backtest the anomaly model on every month of clean ledger trades but the first."""
+    root = job_dir(spark, "model_backtest", tables_dir)
+    return backtest(_ledger_trades(spark, tables_dir, root), Tables(spark, tables_dir).ledger_labels, root)

@@ -230,6 +230,10 @@ def case_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Desk(spark, tables_dir).case_log
 
 
+def case_stage_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cases.case_stage_delays(Desk(spark, tables_dir).t.case_events)
+
+
 def case_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cases.case_summary(Desk(spark, tables_dir).case_log)
 
