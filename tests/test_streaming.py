@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tokendesk.plans import queries
+from tokendesk.streaming import changelog
 from tokendesk.streaming import jobs as streams
 
 
@@ -49,6 +50,11 @@ def _rows(df):
     return df.columns, [tuple(r) for r in df.collect()]
 
 
+@pytest.fixture(autouse=True)
+def merge_every_second_batch(monkeypatch):
+    monkeypatch.setattr(changelog, "FAN", 2)
+
+
 @pytest.fixture(scope="module")
 def ledger_landing(tiny_dir):
     return tiny_dir, _deliveries(tiny_dir, "ledger_events", "ingested_at", 3)

@@ -3,11 +3,10 @@
 Sources are the raw tables read as file streams. Every query keeps its progress and state in a
 checkpoint inside the shared folder, so a stopped query restarts where it left off.
 
-Upserts without a table format that supports MERGE are written as a *changelog*: each micro-batch
-writes the rows whose value changed to ``<sink>/batch_id=<n>``, replacing that folder if the batch is
-replayed after a failure, so a replay never doubles rows. The current table is the latest version of
-each key across batches. Per-key state (the best copy of each event, the record of each case) lives
-in Spark's state store through streaming aggregations, which run JVM-side.
+Tables that change by key are kept as changelogs (:mod:`tokendesk.streaming.changelog`); the current
+table is the latest version of each key. Per-key state (the best copy of each event, the record of
+each case) lives in Spark's state store through streaming aggregations, which run JVM-side. The store
+is RocksDB, so state may outgrow the executors' heap.
 
 Each function runs its stream until all available input is processed (``availableNow``) and returns
 the resulting table; calling it again after new input arrives processes only the new input.
@@ -22,13 +21,20 @@ from tokendesk.functions.parsing import hour_start
 from tokendesk.operators import cases, extract, features, planning, quality
 from tokendesk.plans.feeds import FeedStore
 from tokendesk.sources.schemas import NORMALIZED, TABLE_SCHEMAS
-from tokendesk.sources.tables import job_dir, read_or_empty, read_table
+from tokendesk.sources.tables import job_dir, read_table
+from tokendesk.streaming.changelog import ChangeLog, Progress, newest
 
 KEY = list(quality.KEY)
 
 # Version of the streaming plans. A checkpoint only resumes the plan that wrote it, so a change to
 # a plan's stateful part takes a new version and with it fresh checkpoints and sinks.
-PLAN_VERSION = "v5"
+PLAN_VERSION = "v6"
+
+# Used by streams whose session names no state store of its own.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamPaths:
@@ -65,20 +71,24 @@ def read_stream(spark: SparkSession, tables_dir: str, table: str, files_per_batc
     )
 
 
-def _run(writer, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run(spark: SparkSession, writer, checkpoint: str) -> None:
+    """Process all available input. A query takes the session's settings as they are when it starts."""
+    provider = next(iter(STATE_STORE))
+    heap_store = "HDFSBackedStateStoreProvider"  # Spark's default
+    chosen = {} if heap_store not in spark.conf.get(provider, heap_store) else STATE_STORE
+    before = {name: spark.conf.get(name, None) for name in chosen}
+    for name, value in chosen.items():
+        spark.conf.set(name, value)
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-def _write_batch(df: DataFrame, sink: str, batch_id: int, partition_by: str | None = None) -> None:
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(f"{sink}/batch_id={batch_id}")
-
-
 # Changelogs of keyed rows are also split by a hash bucket of the key, so a batch that needs the
 # earlier versions of its keys reads only the buckets those keys fall in.
 KEY_BUCKETS = 64
@@ -88,24 +98,11 @@ def _key_bucket(*cols: str) -> Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(KEY_BUCKETS)).cast("int")
 
 
-def _earlier_versions(spark: SparkSession, changes_path: str, batch: DataFrame, batch_id: int) -> DataFrame:
+def _earlier_versions(log: ChangeLog, batch: DataFrame, batch_id: int) -> DataFrame:
     """The latest version before ``batch_id`` of every key in ``batch``, reading only its buckets."""
     buckets = [r[0] for r in batch.select("key_bucket").distinct().collect()]
-    earlier = (
-        spark.read.parquet(changes_path)
-        .where((F.col("batch_id") < batch_id) & F.col("key_bucket").isin(buckets))
-        .join(batch.select(*KEY), KEY, "left_semi")
-    )
-    return latest_versions(earlier.drop("key_bucket"), KEY)
-
-
-def latest_versions(changes: DataFrame, key: list[str], before: int | None = None) -> DataFrame:
-    """The newest row of every key in a changelog (optionally among batches before ``before``)."""
-    if before is not None:
-        changes = changes.where(F.col("batch_id") < before)
-    cols = [c for c in changes.columns if c not in key and c != "batch_id"]
-    latest = changes.groupBy(*key).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("_v"))
-    return latest.select(*key, *[F.col("_v")[c].alias(c) for c in cols])
+    earlier = log.before(batch_id).where(F.col("key_bucket").isin(buckets))
+    return newest(earlier.join(batch.select(*KEY), KEY, "left_semi"), KEY)
 
 
 # ----------------------------------------------------------------------------- intake
@@ -115,7 +112,7 @@ def stream_ledger_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ledger rows normalized as they arrive into an append-only Parquet sink (exactly once)."""
     paths = StreamPaths(spark, tables_dir, "stream_ledger_ingest")
     rows = extract.normalize_ledger(read_stream(spark, tables_dir, "ledger_events"))
-    _run(rows.writeStream.format("parquet").outputMode("append").option("path", paths.sink), paths.checkpoint)
+    _run(spark, rows.writeStream.format("parquet").outputMode("append").option("path", paths.sink), paths.checkpoint)
     return spark.read.schema(NORMALIZED).parquet(paths.sink)
 
 
@@ -135,7 +132,7 @@ def stream_confirmation_feeds(spark: SparkSession, tables_dir: str) -> DataFrame
             batch.unpersist()
 
     lines = read_stream(spark, tables_dir, "confirmation_lines")
-    _run(lines.writeStream.foreachBatch(process), f"{store.root}-progress")
+    _run(spark, lines.writeStream.foreachBatch(process), f"{store.root}-progress")
     return store.transactions()
 
 
@@ -148,31 +145,32 @@ def _best_copy_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.best_copies(rows)
 
 
-def _gold_from_changes(changes: DataFrame) -> DataFrame:
-    if "key_bucket" in changes.columns:
-        changes = changes.drop("key_bucket")
-    best = latest_versions(changes, KEY)
-    return quality.clean_transactions(best)
+def _run_clean_stream(spark: SparkSession, tables_dir: str, paths: StreamPaths, after_batch=None) -> tuple[DataFrame, int]:
+    """Keep the best copies current; returns the gold rows and the number of batches so far.
 
+    ``after_batch(log, batch, batch_id)`` gets the changelog and what the batch changed in it.
+    """
+    best = _best_copy_stream(spark, tables_dir).withColumn("key_bucket", _key_bucket(*KEY))
+    log = ChangeLog(spark, paths.changes, best.schema, lambda rows: newest(rows, KEY), "key_bucket")
+    rejected = quality.quarantined_transactions(best)
+    quarantine = ChangeLog(spark, paths.quarantine, rejected.schema, lambda rows: newest(rows, KEY))
+    progress = Progress(spark, paths.progress)
 
-def _run_clean_stream(spark: SparkSession, tables_dir: str, paths: StreamPaths, after_batch=None) -> None:
     def process(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.withColumn("key_bucket", _key_bucket(*KEY))
-        _write_batch(keyed, paths.changes, batch_id, "key_bucket")
-        written = spark.read.parquet(f"{paths.changes}/batch_id={batch_id}")
-        _write_batch(quality.quarantined_transactions(written), paths.quarantine, batch_id)
+        written = log.add(batch, batch_id)
+        quarantine.add(quality.quarantined_transactions(written), batch_id)
         if after_batch is not None:
-            after_batch(written, batch_id)
+            after_batch(log, written, batch_id)
+        progress.complete(batch_id)
 
-    best = _best_copy_stream(spark, tables_dir)
-    _run(best.writeStream.outputMode("update").foreachBatch(process), paths.checkpoint)
+    _run(spark, best.writeStream.outputMode("update").foreachBatch(process), paths.checkpoint)
+    batches = progress.batches()
+    return quality.clean_transactions(newest(log.before(batches), KEY)), batches
 
 
 def stream_clean_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold ledger transactions kept current as rows stream in; later valid copies win."""
-    paths = StreamPaths(spark, tables_dir, "stream_clean_transactions")
-    _run_clean_stream(spark, tables_dir, paths)
-    return _gold_from_changes(spark.read.parquet(paths.changes))
+    return _run_clean_stream(spark, tables_dir, StreamPaths(spark, tables_dir, "stream_clean_transactions"))[0]
 
 
 def _hourly(gold: DataFrame, asset_classes: DataFrame, sign: int) -> DataFrame:
@@ -186,6 +184,17 @@ def _hourly(gold: DataFrame, asset_classes: DataFrame, sign: int) -> DataFrame:
     )
 
 
+HOURLY = "hour_start timestamp_ntz, asset_class string, gross_volume_usd decimal(38,12), trade_count long"
+
+
+def _summed(deltas: DataFrame) -> DataFrame:
+    return deltas.groupBy("hour_start", "asset_class").agg(
+        F.sum("gross_volume_usd").cast("decimal(38,12)").alias("gross_volume_usd"),
+        F.sum("trade_count").cast("long").alias("trade_count"),
+        F.max("batch_id").alias("batch_id"),
+    )
+
+
 def intraday_flash_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly gross volume and trade count per asset class, kept current as ledger rows stream in.
 
@@ -194,25 +203,25 @@ def intraday_flash_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     paths = StreamPaths(spark, tables_dir, "intraday_flash_stream")
     classes = read_table(spark, tables_dir, "asset_classes")
+    log = ChangeLog(spark, paths.deltas, HOURLY, _summed)
 
-    def deltas(batch: DataFrame, batch_id: int) -> None:
-        new_gold = quality.clean_transactions(batch.drop("key_bucket"))
-        old_gold = quality.clean_transactions(_earlier_versions(spark, paths.changes, batch, batch_id))
-        delta = _hourly(new_gold, classes, 1).unionByName(_hourly(old_gold, classes, -1))
-        _write_batch(delta, paths.deltas, batch_id)
+    def deltas(changes: ChangeLog, batch: DataFrame, batch_id: int) -> None:
+        new_gold = quality.clean_transactions(batch)
+        old_gold = quality.clean_transactions(_earlier_versions(changes, batch, batch_id))
+        log.add(_hourly(new_gold, classes, 1).unionByName(_hourly(old_gold, classes, -1)), batch_id)
 
-    _run_clean_stream(spark, tables_dir, paths, deltas)
-    summed = spark.read.parquet(paths.deltas).groupBy("hour_start", "asset_class").agg(
-        F.sum("gross_volume_usd").cast("decimal(38,12)").alias("gross_volume_usd"),
-        F.sum("trade_count").cast("long").alias("trade_count"),
-    )
-    return summed.where(F.col("trade_count") > 0)
+    _, batches = _run_clean_stream(spark, tables_dir, paths, deltas)
+    return _summed(log.before(batches)).drop("batch_id").where(F.col("trade_count") > 0)
 
 
 def _party_bucket() -> Column:
     return F.pmod(F.xxhash64(F.col("counterparty")), F.lit(KEY_BUCKETS)).cast("int")
 
 
+PARTY_ENTRY = "event_id string, counterparty string, timestamp timestamp_ntz, live boolean, party_bucket int"
+PARTY_COUNT = "event_id string, counterparty string, timestamp timestamp_ntz, client_trade_count_7d long"
+
+
 def stream_trailing_trade_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trailing seven-day trade counts per counterparty, recomputed where a micro-batch changes them.
 
@@ -226,31 +235,33 @@ def stream_trailing_trade_count(spark: SparkSession, tables_dir: str) -> DataFra
     paths = StreamPaths(spark, tables_dir, "stream_trailing_trade_count")
     window = F.expr(f"INTERVAL {features.COUNT_WINDOW_DAYS} DAYS")
     entry_cols = ["event_id", "counterparty", "timestamp"]
-
-    def recount(batch: DataFrame, batch_id: int) -> None:
-        old = quality.clean_transactions(_earlier_versions(spark, paths.changes, batch, batch_id))
-        new = quality.clean_transactions(batch.drop("key_bucket"))
+    # An entry replaces earlier ones at its own place only: a batch reads no other places of the trade.
+    order = F.struct("batch_id", "live")
+    parties = ChangeLog(spark, paths.parties, PARTY_ENTRY, lambda rows: newest(rows, [*entry_cols, "party_bucket"], order), "party_bucket")
+    counted = ChangeLog(spark, paths.counts, PARTY_COUNT, lambda rows: newest(rows, ["event_id"]))
+
+    def recount(changes: ChangeLog, batch: DataFrame, batch_id: int) -> None:
+        old = quality.clean_transactions(_earlier_versions(changes, batch, batch_id))
+        new = quality.clean_transactions(batch)
         entries = new.select(*entry_cols, F.lit(True).alias("live")).unionByName(
             old.select(*entry_cols, F.lit(False).alias("live"))
         ).withColumn("party_bucket", _party_bucket())
-        _write_batch(entries.sortWithinPartitions("timestamp"), paths.parties, batch_id, "party_bucket")
-
-        moved = spark.read.schema(entries.schema).parquet(f"{paths.parties}/batch_id={batch_id}")
+        moved = parties.add(entries.sortWithinPartitions("party_bucket", "timestamp"), batch_id)
         spans = moved.groupBy("counterparty").agg(
             F.min("timestamp").alias("_from"), F.max("timestamp").alias("_to")
         )
         bounds = spans.agg(F.min("_from"), F.max("_to")).first()
         buckets = [r[0] for r in moved.select("party_bucket").distinct().collect()]
         if bounds[0] is None:
+            counted.add(spark.createDataFrame([], PARTY_COUNT), batch_id)
             return
-        logged = spark.read.parquet(paths.parties).where(
-            (F.col("batch_id") <= batch_id)
-            & F.col("party_bucket").isin(buckets)
+        logged = parties.before(batch_id + 1).where(
+            F.col("party_bucket").isin(buckets)
             & (F.col("timestamp") > F.lit(str(bounds[0])).cast("timestamp_ntz") - window)
             & (F.col("timestamp") <= F.lit(str(bounds[1])).cast("timestamp_ntz") + window)
         )
         newest = logged.groupBy("event_id").agg(
-            F.max_by(F.struct("counterparty", "timestamp", "live"), F.struct("batch_id", "live")).alias("_v")
+            F.max_by(F.struct("counterparty", "timestamp", "live"), order).alias("_v")
         )
         current = newest.where("_v.live").select(
             "event_id", F.col("_v.counterparty").alias("counterparty"), F.col("_v.timestamp").alias("timestamp")
@@ -265,16 +276,11 @@ def stream_trailing_trade_count(spark: SparkSession, tables_dir: str) -> DataFra
         affected = counts.join(
             keyed.select("event_id", "_from", "_to"), "event_id", "inner"
         ).where((F.col("timestamp") >= F.col("_from")) & (F.col("timestamp") <= F.col("_to") + window))
-        _write_batch(affected.drop("_from", "_to"), paths.counts, batch_id)
-
-    _run_clean_stream(spark, tables_dir, paths, recount)
-    gold_keys = _gold_from_changes(spark.read.parquet(paths.changes)).select("event_id")
-    # Without a valid trade so far there are no counts yet.
-    schema = "event_id string, counterparty string, timestamp timestamp_ntz, client_trade_count_7d long, batch_id int"
-    counts = latest_versions(read_or_empty(spark, paths.counts, schema), ["event_id"])
-    return counts.join(gold_keys, "event_id", "left_semi").select(
-        "event_id", "counterparty", "timestamp", "client_trade_count_7d"
-    )
+        counted.add(affected, batch_id)
+
+    gold, batches = _run_clean_stream(spark, tables_dir, paths, recount)
+    counts = newest(counted.before(batches), ["event_id"])
+    return counts.join(gold.select("event_id"), "event_id", "left_semi").drop("batch_id")
 
 
 # ----------------------------------------------------------------------------- cases
@@ -285,11 +291,15 @@ def sla_breach_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = StreamPaths(spark, tables_dir, "sla_breach_monitor")
     log = cases.case_log(read_stream(spark, tables_dir, "case_events"))
 
+    changes = ChangeLog(spark, paths.changes, log.schema, lambda rows: newest(rows, ["case_id"]))
+    progress = Progress(spark, paths.progress)
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, paths.changes, batch_id)
+        changes.add(batch, batch_id)
+        progress.complete(batch_id)
 
-    _run(log.writeStream.outputMode("update").foreachBatch(process), paths.checkpoint)
-    current = latest_versions(spark.read.parquet(paths.changes), ["case_id"])
+    _run(spark, log.writeStream.outputMode("update").foreachBatch(process), paths.checkpoint)
+    current = newest(changes.before(progress.batches()), ["case_id"])
     return current.where("sla_breached").select(
         "case_id", "final_state", "opened_at", "last_changed_at", "cycle_time_hours"
     )
