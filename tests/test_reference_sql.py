@@ -33,6 +33,8 @@ KEYS = {
     "case_log": ["case_id"],
     "open_cases": ["case_id"],
     "case_stage_delays": ["case_id", "state"],
+    "client_monthly_statements": ["client_id", "symbol", "trade_month"],
+    "month_close_restatement": ["trade_month", "asset_class"],
 }
 
 # Whole jobs whose rows equal a read-only query's rows.

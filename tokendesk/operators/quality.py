@@ -50,16 +50,15 @@ def with_typed(normalized: DataFrame) -> DataFrame:
     )
 
 
-def best_copies(normalized: DataFrame) -> DataFrame:
-    """One row per (source, event_id): the preferred copy, its typed values and its copy count.
+def preference() -> Column:
+    """A copy with its typed values, as a struct of which the smallest is the preferred copy.
 
     Preference: a copy that passes the gate, then the latest ``received_at``, then the smallest tie
-    break texts (nulls first). The choice is ``min`` of one struct per key, a partial aggregation.
+    break texts (nulls first). Works on the output of :func:`with_typed`.
     """
-    typed = with_typed(normalized)
     latest_first = F.coalesce(-epoch_micros(F.col("received_at")), F.lit(9223372036854775807))
     carried = [c for c in NORMALIZED_COLUMNS if c not in KEY and c not in TIE_BREAK]
-    order = F.struct(
+    return F.struct(
         F.when(F.col("valid"), 0).otherwise(1).alias("_invalid"),
         latest_first.alias("_latest"),
         *[F.col(c) for c in TIE_BREAK],
@@ -69,7 +68,15 @@ def best_copies(normalized: DataFrame) -> DataFrame:
         "t_price_usd",
         "valid",
     )
-    best = typed.groupBy(*KEY).agg(F.min(order).alias("_best"), F.count(F.lit(1)).alias("copies"))
+
+
+def best_copies(normalized: DataFrame) -> DataFrame:
+    """One row per (source, event_id): the preferred copy, its typed values and its copy count.
+
+    The choice is ``min`` of one struct per key, a partial aggregation.
+    """
+    typed = with_typed(normalized)
+    best = typed.groupBy(*KEY).agg(F.min(preference()).alias("_best"), F.count(F.lit(1)).alias("copies"))
     fields = [c for c in NORMALIZED_COLUMNS if c not in KEY] + [
         "t_timestamp", "t_quantity", "t_price_usd", "valid"
     ]

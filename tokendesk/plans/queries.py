@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tokendesk.operators import cases, evaluation, extract, features, planning, quality, reports, tax
+from tokendesk.operators import cases, evaluation, extract, features, planning, quality, reports, restatement, statements, tax
 from tokendesk.plans.desk import Desk
 
 # ----------------------------------------------------------------------------- extract
@@ -114,6 +114,12 @@ def symbol_reference_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return planning.symbol_reference_gaps(d.gold, d.t.asset_classes)
 
 
+def month_close_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each month's volume at its close was off, split into late and corrected trades."""
+    d = Desk(spark, tables_dir)
+    return restatement.month_close_restatement(d.normalized, d.t.asset_classes)
+
+
 # ----------------------------------------------------------------------------- tax
 
 
@@ -173,6 +179,12 @@ def client_portfolio_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tax.portfolio_profit(d.client_trades, tax.last_prices(d.ledger_gold))
 
 
+def client_monthly_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each client's holding was worth at every month end, and what it gained or lost in the month."""
+    d = Desk(spark, tables_dir)
+    return statements.monthly_statements(d.client_trades, d.ledger_gold)
+
+
 # ----------------------------------------------------------------------------- anomaly stage
 
 
@@ -284,4 +296,4 @@ def kpi_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in (
     "DataFrame", "SparkSession", "Desk", "annotations", "cases", "evaluation", "extract",
-    "features", "planning", "quality", "reports", "tax")]
+    "features", "planning", "quality", "reports", "restatement", "statements", "tax")]
