@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from tokendesk.llm import embeddings
 
@@ -29,14 +30,32 @@ def test_links_equal_all_pairs(spark, monkeypatch):
     }
 
 
-def test_pairs_of_blocks_are_made_from_pairs_of_cells(spark):
-    schema = "i long, n_i long, j long, n_j long"
-    near = spark.createDataFrame([(0, 2, 0, 2), (0, 2, 2, 1)], schema)
-    pairs = [(0, 0), (0, 1), (1, 1), (0, 2), (1, 2)]
-    expected = sorted((block, *pair) for pair in pairs for block in set(pair))
-    assert sorted(map(tuple, embeddings.block_meetings(near).collect())) == expected
-    many = spark.createDataFrame([(0, 3000, 0, 3000)], schema)
-    assert embeddings.block_meetings(many).count() == 3000**2
+def test_vectors_meet_in_every_pair_of_blocks_they_reach(spark):
+    """Cell 0 has blocks 0 and 1, cell 1 has block 2, cell 2 very many."""
+    blocks = spark.createDataFrame([(0, 0, 2), (1, 2, 1), (2, 3, 3000)], "cell long, first long, blocks long")
+    trees = spark.createDataFrame([(7, 1, [0, 1]), (8, 2, [1]), (9, 3, [2])], "node long, block long, reached array<long>")
+    met = sorted((row["node"], row["p"], row["q"]) for row in embeddings.meetings(trees, blocks).collect())
+    assert met[:4] == [(7, 0, 1), (7, 1, 1), (7, 1, 2), (8, 2, 2)]
+    assert met[4:] == [(9, 3, q) for q in range(3, 3003)]
+
+
+@pytest.mark.parametrize("cosine", [0.9, 0.3, -0.2])
+def test_cells_out_of_reach_hold_no_partner(cosine):
+    """Also for centres close to each other; clustered vectors reach few cells, however many there are."""
+    rng = np.random.default_rng(5)
+    tight = np.repeat(rng.normal(size=(60, 32)), 20, axis=0) + rng.normal(size=(1200, 32)) * 0.1
+    for x in (rng.normal(size=(800, 3)), tight):
+        x = x / np.linalg.norm(x, axis=1)[:, None]
+        centres = x[::20]
+        dots = x @ centres.T
+        cell = dots.argmax(axis=1)
+        apart = np.sqrt(np.maximum(2 - 2 * dots.max(axis=1), 0))
+        radius = np.array([apart[cell == c].max(initial=-np.inf) for c in range(len(centres))])
+        reached = embeddings.reachable(x, cell, centres, radius, cosine)
+        i, j = np.nonzero(x @ x.T >= cosine)
+        assert reached[i, cell[j]].all()
+    if cosine == 0.9:
+        assert reached.sum(axis=1).mean() < 3
 
 
 def test_odd_rows(spark):

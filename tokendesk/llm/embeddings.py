@@ -1,7 +1,9 @@
 """Near-duplicate embeddings: every pair of vectors above a cosine threshold, by cover trees.
 
 On unit vectors a cosine of at least c means a distance of at most sqrt(2 - 2c). Vectors are dealt to the
-nearest of some centres; each resulting block gets a cover tree, whose nested levels hold nodes that
+cells of the nearest of some centres, and a vector is sent only to cells that can hold one so near to it:
+for clustered vectors these are few, for evenly scattered ones nearly all. Each block of a cell gets a
+cover tree, whose nested levels hold nodes that
 cover all vectors within radii that halve from level to level. Two trees are walked together from the
 top: a pair of nodes is followed only if the distance between them, less both covering radii, is within
 the threshold. What remains at the bottom is compared exactly.
@@ -127,13 +129,43 @@ def _with_tree(table: pa.Table) -> pa.Table:
     return table.append_column("owner", pa.array(owner.T.tolist(), pa.list_(pa.int64()))).append_column("at", pa.array(np.arange(len(table))))
 
 
+def reachable(unit: np.ndarray, cell: np.ndarray, centres: np.ndarray, radius: np.ndarray, cosine: float) -> np.ndarray:
+    """Which cells can hold a vector with at least this cosine to each row of ``unit``, as ``[row, cell]``.
+
+    A cell lies within its radius of its centre, and on its centre's side of the plane midway to any other
+    centre. Both the distance to the cell's ball and that to the plane must be within the threshold.
+    """
+    dots = unit @ centres.T
+    in_ball = np.sqrt(np.maximum(2 - 2 * dots, 0)) <= radius + math.sqrt(2 - 2 * cosine) + SLACK
+    beyond = dots[np.arange(len(unit)), cell][:, None] - dots
+    # The plane passes through the origin, so a vector within this angle is at most its sine away.
+    widest = math.sqrt(1 - cosine**2) if cosine > 0 else 2.0
+    return in_ball & (beyond <= widest * _distance(centres, centres)[cell] + SLACK)
+
+
+def _regrouped(owner: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """A tree's levels for those of its vectors that stood at ``at``, ascending.
+
+    A node is represented by its own vector, or if that is missing by the first one that it covers.
+    """
+    levels = np.empty_like(owner)
+    for level, own in enumerate(owner):
+        nodes, first, group = np.unique(own, return_index=True, return_inverse=True)
+        place = np.minimum(np.searchsorted(at, nodes), len(at) - 1)
+        levels[level] = np.where((at[place] == nodes) & (own[place] == nodes), place, first)[group]
+    return levels
+
+
 def _links(table: pa.Table, cosine: float) -> pa.Table:
-    """Links between two blocks, or within one: a row ``(node, links, root)`` for each linked vector."""
+    """Links between vectors of blocks ``p`` and ``q``, or within one: ``(node, links, root)`` per linked vector."""
     table = table.sort_by([("block", "ascending"), ("at", "ascending")])
     x, owner = _matrix(table["unit"]), np.array(table["owner"].to_pylist()).T
-    node, copies, block = (np.asarray(table[name]) for name in ("node", "copies", "block"))
+    node, copies, block, at = (np.asarray(table[name]) for name in ("node", "copies", "block", "at"))
     cut = int(np.searchsorted(block, block[0], "right"))
-    single = cut == len(block)
+    single = table["p"][0] == table["q"][0]
+    if cut == len(block) and not single:  # no vector of the other block reaches this one
+        return pa.table({name: pa.array([], pa.int64()) for name in ("node", "links", "root")})
+    owner = np.concatenate([_regrouped(owner[:, part], at[part]) for part in (slice(cut), slice(cut, None)) if len(at[part])], axis=1)
     other = 0 if single else cut
     links, left, right = np.zeros(len(node), np.int64), [], []
     for i, j in linked_pairs(x[:cut], x[other:], owner[:, :cut], owner[:, other:], cosine):
@@ -151,16 +183,16 @@ def _links(table: pa.Table, cosine: float) -> pa.Table:
     return pa.table({"node": node[found], "links": links[found], "root": node[label[found]]})
 
 
-def block_meetings(near: DataFrame) -> DataFrame:
-    """``(block, p, q)``: each block with the pairs p <= q it belongs to, for pairs of cells that may hold links.
+def meetings(trees: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each vector once for every pair of blocks p <= q in which it is compared.
 
-    ``near(i, n_i, j, n_j)`` has the first block and the number of blocks of both cells.
+    ``trees`` has the vector's own block and the cells it reaches, ``blocks(cell, first, blocks)`` the blocks of each cell.
     """
-    last = lambda first, n: F.col(first) + F.col(n) - 1
-    pairs = near.select("j", "n_j", F.explode(F.sequence("i", last("i", "n_i"))).alias("p")).select(
-        "p", F.explode(F.sequence("j", last("j", "n_j"))).alias("q")
-    )
-    return pairs.where("p <= q").select(F.explode(F.array_distinct(F.array("p", "q"))).alias("block"), "p", "q")
+    others = F.explode(F.sequence(F.col("first"), F.col("first") + F.col("blocks") - 1))
+    reached = trees.withColumn("cell", F.explode("reached")).drop("reached").join(F.broadcast(blocks), "cell")
+    return reached.withColumn("other", others).drop("cell", "first", "blocks").withColumns(
+        {"p": F.least("block", "other"), "q": F.greatest("block", "other")}
+    ).drop("other")
 
 
 def near_duplicates(vectors: DataFrame, cosine: float, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -206,24 +238,30 @@ def near_duplicates(vectors: DataFrame, cosine: float, id_col: str = "vec_id", v
     unit = "node long, copies long, unit array<double>"
     celled = materialize(distinct.select("node", "copies", "unit").mapInArrow(nearest, f"{unit}, cell long, apart double"))
     cells = celled.groupBy("cell").agg(F.count("*").alias("n"), F.max("apart").alias("radius")).orderBy("cell").collect()
-    reach, near, first_block = math.sqrt(2 - 2 * cosine), [], {}
+    radius, places, first = np.full(wanted, -np.inf), [], 0  # an empty cell is out of reach
     for row in cells:
-        first_block[row["cell"]] = (sum(count for _, count in first_block.values()), -(-row["n"] // BLOCK_ROWS))
-    for a in cells:
-        for b in cells:
-            apart = float(_distance(centres[a["cell"]][None], centres[b["cell"]][None])[0, 0])
-            if a["cell"] <= b["cell"] and apart <= a["radius"] + b["radius"] + reach + SLACK:
-                near.append((*first_block[a["cell"]], *first_block[b["cell"]]))
-    spark = vectors.sparkSession
-    blocks = spark.createDataFrame([(cell, *place) for cell, place in first_block.items()], "cell long, first long, blocks long")
-    meetings = block_meetings(spark.createDataFrame(near, "i long, n_i long, j long, n_j long"))
+        radius[row["cell"]] = row["radius"]
+        places.append((row["cell"], first, -(-row["n"] // BLOCK_ROWS)))
+        first += places[-1][2]
+
+    def with_reached(batches):
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1024):
+                part = batch.slice(start, 1024)
+                near = reachable(_matrix(part.column(2)), np.asarray(part.column(3)), centres, radius, cosine)
+                ends = np.concatenate([[0], np.cumsum(near.sum(axis=1))]).astype(np.int32)
+                reached = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.nonzero(near)[1]))
+                yield pa.RecordBatch.from_arrays([*part.columns[:4], reached], ["node", "copies", "unit", "cell", "reached"])
+
+    blocks = vectors.sparkSession.createDataFrame(places, "cell long, first long, blocks long")
     block = F.col("first") + F.pmod(F.xxhash64("node"), F.col("blocks"))
     trees = materialize(
-        celled.join(F.broadcast(blocks), "cell").select(block.alias("block"), "node", "copies", "unit")
-        .groupBy("block").applyInArrow(_with_tree, f"block long, {unit}, owner array<long>, at long")
+        celled.mapInArrow(with_reached, f"{unit}, cell long, reached array<long>")
+        .join(F.broadcast(blocks), "cell").select(block.alias("block"), "node", "copies", "unit", "reached")
+        .groupBy("block").applyInArrow(_with_tree, f"block long, {unit}, reached array<long>, owner array<long>, at long")
     )
     links = materialize(
-        trees.join(meetings, "block").groupBy("p", "q")
+        meetings(trees, blocks).groupBy("p", "q")
         .applyInArrow(lambda table: _links(table, cosine), "node long, links long, root long")
     )
     groups = connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
