@@ -154,3 +154,20 @@ def test_stream_reads_deliveries_in_nested_folders(spark, tiny_dir, tmp_path):
     query.awaitTermination()
     once = spark.read.parquet(os.path.join(tiny_dir, "case_events.parquet")).count()
     assert spark.table("nested_deliveries").count() == 2 * once
+
+
+def _batches(spark, source_dir, tmp_path, table, name, **options):
+    """The rows of each micro-batch of a table that is stored as four part files."""
+    spark.read.parquet(f"{source_dir}/{table}.parquet").repartition(4).write.mode("ignore").parquet(f"{tmp_path}/{table}.parquet")
+    sizes = []
+    rows = streams.read_stream(spark, str(tmp_path), table, **options)
+    writer = rows.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    writer.option("checkpointLocation", f"{tmp_path}-{name}").trigger(availableNow=True).start().awaitTermination()
+    return sizes
+
+
+def test_batches_are_bounded_by_bytes_not_by_files(spark, tiny_dir, tmp_path):
+    total = spark.read.parquet(f"{tiny_dir}/ledger_events.parquet").count()
+    assert _batches(spark, tiny_dir, tmp_path, "ledger_events", "whole") == [total]
+    parts = _batches(spark, tiny_dir, tmp_path, "ledger_events", "parts", bytes_per_batch=1)
+    assert len(parts) == 4 and sum(parts) == total
