@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tokendesk.operators import evaluation, forest
@@ -60,3 +63,26 @@ def test_quantile_by_halving(spark):
         want = values[k] + (values[k + 1] - values[k]) * 0.25
         assert evaluation._halved_quantile(x, k, k + 1, 0.25) == want
     assert evaluation._halved_quantile(x, 8, 8, 0.0) == 1e12
+
+
+def test_paths_equal_a_plain_walk_in_little_memory():
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(5000, 6)).round(1)  # rounded, so that values repeat
+    grown = [forest.grow_tree(x[rng.choice(5000, 256, replace=False)], rng, 8) for _ in range(40)]
+    nodes = pd.concat([pd.DataFrame({"tree_id": i, "node_id": range(len(t["feature"])), "sample_size": 256, **t}) for i, t in enumerate(grown)])
+    arrays = forest._forest_arrays(nodes)
+    tracemalloc.start()
+    found = forest.mean_path_length(x, arrays)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 * x.nbytes
+
+    def walk(tree, row):
+        node = 0
+        while tree["feature"][node] >= 0:
+            side = "left_child" if row[tree["feature"][node]] < tree["threshold"][node] else "right_child"
+            node = tree[side][node]
+        return tree["path_length"][node]
+
+    for i in range(0, 5000, 100):
+        assert abs(found[i] - np.mean([walk(tree, x[i]) for tree in grown])) < 1e-12

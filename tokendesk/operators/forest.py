@@ -7,8 +7,8 @@
   depend on how the input is partitioned.
 * **Fit.** Tree numbers are spread over tasks; each task grows its trees with NumPy from the broadcast
   pool. A tree has at most ``2 psi - 1`` nodes, so the whole forest is a small table.
-* **Score.** The forest is broadcast as flat arrays and every batch of rows walks all trees level by
-  level in vectorized NumPy (``mapInPandas``): map-only, no shuffle.
+* **Score.** The forest is broadcast as flat arrays and every batch of rows walks each tree level by
+  level in vectorized NumPy (``mapInArrow``): map-only, no shuffle.
 
 Raw score ``s = 2 ** (-mean path length / c(psi))``; higher means easier to isolate.
 """
@@ -20,6 +20,7 @@ import sys
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -152,35 +153,53 @@ def fit_isolation_forest(features: DataFrame, trees: int = TREES, sample_size: i
 
 
 def _forest_arrays(nodes: pd.DataFrame) -> dict[str, np.ndarray]:
-    trees = int(nodes["tree_id"].max()) + 1
-    width = int(nodes["node_id"].max()) + 1
-    arrays = {}
-    fill = {"feature": -1, "threshold": 0.0, "left_child": 0, "right_child": 0, "path_length": 0.0}
-    for name, default in fill.items():
-        a = np.full((trees, width), default, dtype=float if isinstance(default, float) else np.int32)
-        a[nodes["tree_id"].to_numpy(), nodes["node_id"].to_numpy()] = nodes[name].to_numpy()
-        arrays[name] = a
-    arrays["levels"] = int(nodes["depth"].max()) + 1
-    arrays["sample_size"] = int(nodes["sample_size"].iloc[0])
-    return arrays
+    """Every tree as a full binary tree: the children of place p on a level are places 2p and 2p + 1 of the next.
+
+    The right child comes first, so a row's next place is twice its place, plus one if it goes left. Below a
+    leaf all places hold that leaf, so every row takes the same number of steps.
+    """
+    trees, width = int(nodes["tree_id"].max()) + 1, int(nodes["node_id"].max()) + 1
+    node = {}
+    for name in ("feature", "threshold", "left_child", "right_child", "path_length"):
+        node[name] = np.full((trees, width), -1, dtype=nodes[name].dtype)
+        node[name][nodes["tree_id"].to_numpy(), nodes["node_id"].to_numpy()] = nodes[name].to_numpy()
+    tree, place = np.arange(trees)[:, None], np.zeros((trees, 1), dtype=np.int64)
+    features, thresholds = [], []
+    for _ in range(int(nodes["depth"].max())):
+        feature = node["feature"][tree, place]
+        leaf = feature < 0
+        features.append(np.where(leaf, 0, feature).astype(np.int64))
+        thresholds.append(node["threshold"][tree, place])
+        children = [np.where(leaf, place, node[side][tree, place]) for side in ("right_child", "left_child")]
+        place = np.stack(children, axis=2).reshape(trees, -1)
+    return {
+        "features": features,
+        "thresholds": thresholds,
+        "path_length": node["path_length"][tree, place],
+        "sample_size": int(nodes["sample_size"].iloc[0]),
+    }
 
 
 def mean_path_length(x: np.ndarray, forest: dict) -> np.ndarray:
-    """Mean over trees of each row's path length (depth plus c(leaf size))."""
-    feature, threshold = forest["feature"], forest["threshold"]
-    left, right = forest["left_child"], forest["right_child"]
-    trees = feature.shape[0]
-    m = x.shape[0]
-    t_idx = np.arange(trees)[:, None]
-    r_idx = np.arange(m)[None, :]
-    node = np.zeros((trees, m), dtype=np.int32)
-    for _ in range(forest["levels"]):
-        f = feature[t_idx, node]
-        leaf = f < 0
-        value = x[r_idx, np.where(leaf, 0, f)]
-        step = np.where(value < threshold[t_idx, node], left[t_idx, node], right[t_idx, node])
-        node = np.where(leaf, node, step)
-    return forest["path_length"][t_idx, node].mean(axis=0)
+    """Mean over trees of each row's path length (depth plus c(leaf size)).
+
+    One tree at a time, as its few nodes and the buffers of a batch then stay in the processor's cache.
+    """
+    m, paths = len(x), forest["path_length"]
+    values, rows = np.ascontiguousarray(x.T).ravel(), np.arange(m)
+    at, value, threshold, left = np.empty(m, np.int64), np.empty(m), np.empty(m), np.empty(m, bool)
+    total = np.zeros(m)
+    for tree in range(len(paths)):
+        place = np.zeros(m, np.int64)
+        for features, thresholds in zip(forest["features"], forest["thresholds"]):
+            (features[tree] * m).take(place, out=at, mode="clip")
+            values.take(np.add(at, rows, out=at), out=value, mode="clip")
+            thresholds[tree].take(place, out=threshold, mode="clip")
+            np.less(value, threshold, out=left)
+            np.add(place, place, out=place)
+            np.add(place, left, out=place)
+        total += paths[tree].take(place, out=value, mode="clip")
+    return total / len(paths)
 
 
 def score_anomalies(features: DataFrame, nodes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -193,15 +212,16 @@ def score_anomalies(features: DataFrame, nodes: DataFrame, keep: tuple[str, ...]
         f = shared.value
         norm = float(average_path_length([f["sample_size"]])[0]) or 1.0
         for batch in batches:
-            if len(batch) == 0:
+            if batch.num_rows == 0:
                 continue
-            x = np.stack(batch["features"].to_numpy()).astype(float)
+            x = batch["features"].flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
             s = np.power(2.0, -mean_path_length(x, f) / norm)
-            yield batch.drop(columns="features").assign(raw_score=s)
+            kept = [name for name in batch.schema.names if name != "features"]
+            yield pa.RecordBatch.from_arrays([*[batch[name] for name in kept], pa.array(s)], [*kept, "raw_score"])
 
     rows = features.select("event_id", *keep, "features")
     # Scoring is CPU-bound per row: spread it over every core even when the input has few files.
     target = spark.sparkContext.defaultParallelism
     if rows.rdd.getNumPartitions() < target:
         rows = rows.repartition(target)
-    return rows.mapInPandas(score, rows.drop("features").schema.add("raw_score", "double"))
+    return rows.mapInArrow(score, rows.drop("features").schema.add("raw_score", "double"))
