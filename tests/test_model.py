@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tokendesk.functions.parsing import zoneless
-from tokendesk.operators import evaluation
+from tokendesk.operators import evaluation, features
 from tokendesk.plans import model
 from tokendesk.plans.desk import Desk
 from tokendesk.sources.tables import job_dir
@@ -78,3 +78,12 @@ def test_backtest_sees_earlier_months_only(spark, small_dir, tmp_path):
 def test_backtest_of_one_month_is_empty(spark, tmp_path):
     trades = spark.createDataFrame([("2025-01",)], "trade_month string")
     assert model.backtest(trades, trades, str(tmp_path)).collect() == []
+
+
+def test_backtest_counts_trades_once_for_all_months(spark, tiny_dir, tmp_path, monkeypatch):
+    Desk(spark, tiny_dir).ledger_gold.write.parquet(f"{tmp_path}/trades")
+    trades = spark.read.parquet(f"{tmp_path}/trades").where("trade_month <= '2025-03'")
+    calls, count = [], features.trailing_trade_count
+    monkeypatch.setattr(features, "trailing_trade_count", lambda *args, **more: calls.append(1) or count(*args, **more))
+    rows = model.backtest(trades, spark.read.parquet(f"{tiny_dir}/ledger_labels.parquet"), str(tmp_path)).collect()
+    assert len(rows) == trades.select("trade_month").distinct().count() - 1 == 2 and len(calls) == 1

@@ -134,13 +134,26 @@ def trailing_trade_count(ledger_clean: DataFrame, key: str = "counterparty",
     return keyed_counts.unionByName(unkeyed)
 
 
+def has_trade_count(trades: DataFrame) -> bool:
+    return "client_trade_count_7d" in trades.columns
+
+
+def counted_trades(ledger_clean: DataFrame, *more: str) -> DataFrame:
+    """Trades with their trailing trade count and the columns the other features need, and ``more``.
+
+    Only earlier trades count, so later ones never change a trade's row.
+    """
+    return trailing_trade_count(ledger_clean, carry=("symbol", "quantity", "price_usd", "notional_usd", *more))
+
+
 def anomaly_features(ledger_clean: DataFrame, statistics: DataFrame | None = None) -> DataFrame:
     """The six-number feature vector per trade, nulls as 0, in model order: ``(event_id, timestamp, features)``.
 
     Z-scores are against the trades themselves, or against stored ``statistics``. The amounts travel through
-    the trade count, so the only join of whole trades is with the small table of symbol statistics.
+    the trade count, so the only join of whole trades is with the small table of symbol statistics. Trades that
+    already have their trade count keep it.
     """
-    counted = trailing_trade_count(ledger_clean, carry=("symbol", "quantity", "price_usd", "notional_usd"))
+    counted = ledger_clean if has_trade_count(ledger_clean) else counted_trades(ledger_clean)
     vector = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in FEATURES])
     scored = with_zscores(counted, symbol_statistics(ledger_clean) if statistics is None else statistics)
     return scored.select("event_id", "timestamp", vector.alias("features"))

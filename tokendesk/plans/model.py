@@ -42,7 +42,9 @@ class AnomalyModel:
         The threshold is written last. Without trades it is null, and nothing will be flagged.
         """
         symbols = self._store(features.symbol_statistics(trades), "symbols")
-        vectors = self._store(features.anomaly_features(trades, symbols), "fitted_features")
+        vectors = features.anomaly_features(trades, symbols)
+        if not features.has_trade_count(trades):  # counting is the only costly part
+            vectors = self._store(vectors, "fitted_features")
         nodes = self._store(forest.fit_isolation_forest(vectors), "forest")
         scores = self._store(forest.score_anomalies(vectors, nodes), "fitted_scores")
         threshold = evaluation.alert_threshold(scores, "raw_score")
@@ -116,28 +118,38 @@ FITS_AT_ONCE = 4
 def backtest(trades: DataFrame, labels: DataFrame, root: str) -> DataFrame:
     """How well a model fitted on earlier months alone finds each month's labelled anomalies.
 
-    One model is fitted and stored below ``root`` for every month but the first. Labels are joined to finished
-    scores only. ``trades`` are read for every month: pass a stored table.
+    One model is fitted and stored below ``root`` for every month but the first. What no later trade changes,
+    the trailing trade counts, is worked out once for all months. Labels are joined to finished scores only.
+    ``trades`` are read several times: pass a stored table.
     """
     spark = trades.sparkSession
     months = [row[0] for row in trades.select("trade_month").distinct().orderBy("trade_month").collect()]
     report = spark.createDataFrame([], BACKTEST)
+    if len(months) < 2:
+        return report
+    sinks.write_parquet(features.counted_trades(trades, "trade_month"), f"{root}/counted")
+    counted = spark.read.parquet(f"{root}/counted")
 
-    def measure(month: str) -> str:
-        known = trades.where(F.col("trade_month") <= month)
+    def score(month: str) -> str:
         model = AnomalyModel(spark, f"{root}/models/{month}")
-        model.fit(known.where(F.col("trade_month") < month))
-        scores = model.score(known, dt.datetime.strptime(month, "%Y-%m")).drop("timestamp")
-        sinks.write_parquet(features.attach_labels(known, labels).join(scores, "event_id"), f"{root}/scores/{month}")
-        scored = spark.read.parquet(f"{root}/scores/{month}")
+        model.fit(counted.where(F.col("trade_month") < month))
+        scores = model.score(counted.where(F.col("trade_month") == month)).drop("timestamp")
+        sinks.write_parquet(scores.withColumn("trade_month", F.lit(month)), f"{root}/scores/{month}")
+        return f"{root}/scores/{month}"
+
+    def measure(month: str) -> str:
+        scored = labelled.where(F.col("trade_month") == month)
         size = scored.agg(F.lit(month).alias("trade_month"), F.count(F.lit(1)).alias("trades"))
         measured = side_by_side(size, evaluation.alert_metrics(scored), evaluation.roc_auc(scored))
         sinks.write_parquet(measured.select(*report.columns), f"{root}/months/{month}")
         return f"{root}/months/{month}"
 
     with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
-        written = list(pool.map(measure, months[1:]))
-    return spark.read.schema(report.schema).parquet(*written) if written else report
+        scores = spark.read.parquet(*pool.map(score, months[1:]))
+        joined = features.attach_labels(trades, labels).select("event_id", "is_anomaly").join(scores, "event_id")
+        sinks.write_parquet(joined, f"{root}/labelled", ["trade_month"])
+        labelled = spark.read.schema(joined.schema).parquet(f"{root}/labelled")
+        return spark.read.schema(report.schema).parquet(*pool.map(measure, months[1:]))
 
 
 def model_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
