@@ -218,16 +218,18 @@ def _score_ranges(df: DataFrame, score_col: str, ranges: int) -> list[float]:
     return [-math.inf, *(cuts or [0.0]), math.inf]  # without scores any cut does; two ranges are the least
 
 
-def roc_auc(scored: DataFrame, score_col: str = "anomaly_score", label_col: str = "is_anomaly") -> DataFrame:
+def roc_auc(scored: DataFrame, score_col: str = "anomaly_score", label_col: str = "is_anomaly",
+            ranges: int | None = None) -> DataFrame:
     """Exact ROC AUC (ties count one half), 4 places; null when a class is empty.
 
     Per distinct score: positives p and negatives n. AUC = sum p x (negatives below + n / 2) / (P x N).
+    The scores are cut into ``ranges`` for this, by default as many as a shuffle has partitions.
     """
     positive = F.col(label_col) == 1
     per_score = scored.where(F.col(score_col).isNotNull()).groupBy(F.col(score_col).cast("double").alias("_s")).agg(
         F.count_if(positive).alias("_p"), F.count_if(~positive).alias("_n")
     )
-    terms = preceding_total(per_score, ["_s"], "_n", "_below").select(
+    terms = preceding_total(per_score, ["_s"], "_n", "_below", ranges).select(
         "_p", "_n", (F.col("_p") * (F.col("_below") + F.col("_n") / 2)).alias("_term")
     )
     total = terms.agg(*[F.sum(name).cast("double").alias(name) for name in ("_term", "_p", "_n")])
