@@ -166,8 +166,9 @@ def _batches(spark, source_dir, tmp_path, table, name, **options):
     return sizes
 
 
-def test_batches_are_bounded_by_bytes_not_by_files(spark, tiny_dir, tmp_path):
-    total = spark.read.parquet(f"{tiny_dir}/ledger_events.parquet").count()
-    assert _batches(spark, tiny_dir, tmp_path, "ledger_events", "whole") == [total]
-    parts = _batches(spark, tiny_dir, tmp_path, "ledger_events", "parts", bytes_per_batch=1)
+@pytest.mark.parametrize("table", ["ledger_events"])
+def test_batches_are_bounded_by_bytes_not_by_files(spark, tiny_dir, tmp_path, table):
+    total = spark.read.parquet(f"{tiny_dir}/{table}.parquet").count()
+    assert _batches(spark, tiny_dir, tmp_path, table, "whole") == [total]
+    parts = _batches(spark, tiny_dir, tmp_path, table, "parts", bytes_per_batch=1)
     assert len(parts) == 4 and sum(parts) == total
