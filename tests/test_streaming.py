@@ -166,7 +166,7 @@ def _batches(spark, source_dir, tmp_path, table, name, **options):
     return sizes
 
 
-@pytest.mark.parametrize("table", ["ledger_events", "case_events"])
+@pytest.mark.parametrize("table", ["ledger_events", "case_events", "confirmation_lines"])
 def test_batches_are_bounded_by_bytes_not_by_files(spark, tiny_dir, tmp_path, table):
     total = spark.read.parquet(f"{tiny_dir}/{table}.parquet").count()
     assert _batches(spark, tiny_dir, tmp_path, table, "whole") == [total]
