@@ -40,3 +40,9 @@ def test_case_scan_reads_only_needed_columns(spark, tiny_dir):
     plan = plan_text(queries.case_summary(spark, tiny_dir))
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     assert schemas and all("recorded_at" not in s for s in schemas)
+
+
+def test_deduplication_sorts_by_a_number_first(spark, tiny_dir):
+    # Ids and sources begin alike, so comparing them as text is slow.
+    sorts = re.findall(r"Sort \[(\S+) [^\]]*event_id#", plan_text(queries.dedupe_transactions(spark, tiny_dir)))
+    assert sorts and all(re.search(r"#\d+L$", first) for first in sorts)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.test_operators import LAYOUT_1, lines_df
 from tokendesk.functions import formatting, parsing
 from tokendesk.operators import extract
+from tokendesk.sources.schemas import LEDGER_EVENTS
 
 
 def test_a_line_break_makes_text_invalid(spark):
@@ -37,3 +38,12 @@ def test_text_after_a_memo_makes_it_unparseable(spark):
     rows = spark.createDataFrame(list(enumerate(memos)), "at int, memo string")
     got = [row[0] for row in rows.orderBy("at").select(extract.is_whole_object(F.col("memo"))).collect()]
     assert got == [True, True] + [False] * 8
+
+
+def test_wallets_come_only_from_whole_memos(spark):
+    # Made-up memos: whole ones first, with braces in texts and inner objects, then broken ones.
+    whole = ['{"chain": "a"}', '{"chain": "a"} ', '{"x": "}", "chain": "a"}', '{"x": {"y": 1}, "chain": "a"}']
+    broken = ['{"chain": "a"', '{"chain": "a", "x": "}', '{"chain": "a"} {}', '{"chain": "a"}, {"b": 1}', '{"chain": "a", }', '[{"chain": "a"}]', "}"]
+    rows = [(str(i), "2025-01-06", "S", "c", "BUY", "1", "1", memo, None) for i, memo in enumerate(whole + broken)]
+    found = extract.normalize_ledger(spark.createDataFrame(rows, LEDGER_EVENTS)).collect()
+    assert [r.chain_or_broker for r in sorted(found, key=lambda r: int(r.event_id))] == ["a"] * len(whole) + [None] * len(broken)

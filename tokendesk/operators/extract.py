@@ -91,6 +91,16 @@ def is_whole_object(memo: Column) -> Column:
     return F.coalesce((items == 1) & (F.size(keys) == 1) & F.json_object_keys(memo).isNotNull(), F.lit(False))
 
 
+def _first_object(memo: Column) -> Column:
+    """The text if nothing follows its first JSON object, else null; the object may still be broken.
+
+    An object ends with a brace. If the only closing brace is the last character, nothing can follow the
+    object, and most texts need not be parsed to know that.
+    """
+    closed = F.instr(memo, "}") == F.length(memo)
+    return F.when(closed | is_whole_object(memo), memo)
+
+
 def normalize_ledger(ledger: DataFrame) -> DataFrame:
     """Raw ledger rows to the normalized schema; one output row per input row, copies included.
 
@@ -101,7 +111,7 @@ def normalize_ledger(ledger: DataFrame) -> DataFrame:
     memo_cols = [f"_m_{name}" for name in MEMO_FIELDS]
     parsed = ledger.select(
         "event_id", "timestamp", "symbol", "direction", "quantity", "price_usd", "ingested_at",
-        F.json_tuple(F.when(is_whole_object(F.col("memo_json")), F.col("memo_json")), *MEMO_FIELDS).alias(*memo_cols),
+        F.json_tuple(_first_object(F.col("memo_json")), *MEMO_FIELDS).alias(*memo_cols),
     )
     side = F.when(F.col("direction").isin(*INFLOW_DIRECTIONS), "BUY").otherwise("SELL")
     return parsed.select(

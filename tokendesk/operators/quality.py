@@ -73,10 +73,11 @@ def preference() -> Column:
 def best_copies(normalized: DataFrame) -> DataFrame:
     """One row per (source, event_id): the preferred copy, its typed values and its copy count.
 
-    The choice is ``min`` of one struct per key, a partial aggregation.
+    The choice is ``min`` of one struct per key, a partial aggregation that sorts its rows. Keys begin alike, so
+    their hash goes first: comparing two numbers tells most of them apart.
     """
     typed = with_typed(normalized)
-    best = typed.groupBy(*KEY).agg(F.min(preference()).alias("_best"), F.count(F.lit(1)).alias("copies"))
+    best = typed.groupBy(F.xxhash64(*KEY).alias("_hash"), *KEY).agg(F.min(preference()).alias("_best"), F.count(F.lit(1)).alias("copies"))
     fields = [c for c in NORMALIZED_COLUMNS if c not in KEY] + [
         "t_timestamp", "t_quantity", "t_price_usd", "valid"
     ]

@@ -28,7 +28,7 @@ KEY = list(quality.KEY)
 
 # Version of the streaming plans. A checkpoint only resumes the plan that wrote it, so a change to
 # a plan's stateful part takes a new version and with it fresh checkpoints and sinks.
-PLAN_VERSION = "v6"
+PLAN_VERSION = "v7"
 
 # Used by streams whose session names no state store of its own.
 STATE_STORE = {
