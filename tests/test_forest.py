@@ -6,6 +6,7 @@ import tracemalloc
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tokendesk.operators import evaluation, forest
@@ -86,3 +87,13 @@ def test_paths_equal_a_plain_walk_in_little_memory():
 
     for i in range(0, 5000, 100):
         assert abs(found[i] - np.mean([walk(tree, x[i]) for tree in grown])) < 1e-12
+
+
+def test_many_small_batches_are_scored_together():
+    """Every comparison has a fixed cost, so a table in small batches took several times as long."""
+    batches = [pa.RecordBatch.from_pydict({"n": list(range(at, at + 7))}) for at in range(0, 70, 7)]
+    found = list(forest.gathered(batches, 30))
+    assert [batch.num_rows for batch in found] == [35, 35]
+    assert [n for batch in found for n in batch["n"].to_pylist()] == list(range(70))
+    assert [batch.num_rows for batch in forest.gathered(batches[:3], 30)] == [21]
+    assert list(forest.gathered([pa.RecordBatch.from_pydict({"n": pa.array([], pa.int64())})])) == []

@@ -7,8 +7,8 @@
   depend on how the input is partitioned.
 * **Fit.** Tree numbers are spread over tasks; each task grows its trees with NumPy from the broadcast
   pool. A tree has at most ``2 psi - 1`` nodes, so the whole forest is a small table.
-* **Score.** The forest is broadcast as flat arrays and every batch of rows walks each tree level by
-  level in vectorized NumPy (``mapInArrow``): map-only, no shuffle.
+* **Score.** The forest is broadcast and every batch of rows is compared with each split at once in
+  vectorized NumPy (``mapInArrow``): map-only, no shuffle.
 
 Raw score ``s = 2 ** (-mean path length / c(psi))``; higher means easier to isolate.
 """
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -152,70 +153,89 @@ def fit_isolation_forest(features: DataFrame, trees: int = TREES, sample_size: i
     )
 
 
-def _forest_arrays(nodes: pd.DataFrame) -> dict[str, np.ndarray]:
-    """Every tree as a full binary tree: the children of place p on a level are places 2p and 2p + 1 of the next.
+# Rows scored at once. Each comparison has a fixed cost, so Arrow's batches are put together first.
+ROWS_AT_ONCE = 1 << 16
 
-    The right child comes first, so a row's next place is twice its place, plus one if it goes left. Below a
-    leaf all places hold that leaf, so every row takes the same number of steps.
+
+def _forest_arrays(nodes: pd.DataFrame) -> dict:
+    """The node table as nested splits ``(feature, cut, left, right)`` down to leaf numbers, one for each tree.
+
+    A cut is a threshold's place among all thresholds of its feature, so rows are compared by small integers.
     """
-    trees, width = int(nodes["tree_id"].max()) + 1, int(nodes["node_id"].max()) + 1
-    node = {}
-    for name in ("feature", "threshold", "left_child", "right_child", "path_length"):
-        node[name] = np.full((trees, width), -1, dtype=nodes[name].dtype)
-        node[name][nodes["tree_id"].to_numpy(), nodes["node_id"].to_numpy()] = nodes[name].to_numpy()
-    tree, place = np.arange(trees)[:, None], np.zeros((trees, 1), dtype=np.int64)
-    features, thresholds = [], []
-    for _ in range(int(nodes["depth"].max())):
-        feature = node["feature"][tree, place]
-        leaf = feature < 0
-        features.append(np.where(leaf, 0, feature).astype(np.int64))
-        thresholds.append(node["threshold"][tree, place])
-        children = [np.where(leaf, place, node[side][tree, place]) for side in ("right_child", "left_child")]
-        place = np.stack(children, axis=2).reshape(trees, -1)
+    splits = nodes[nodes["feature"] >= 0]
+    thresholds = {int(f): np.unique(t) for f, t in splits.groupby("feature")["threshold"]}
+    number = np.min_scalar_type(int(nodes.groupby("tree_id").size().max()) // 2).type  # half of a tree's nodes are splits
+    trees = []
+    for _, tree in nodes.sort_values(["tree_id", "node_id"]).groupby("tree_id"):
+        feature, threshold, left, right, path_length = (
+            tree[name].tolist() for name in ("feature", "threshold", "left_child", "right_child", "path_length")
+        )
+        leaves = []
+
+        def nested(node: int):
+            f = feature[node]
+            if f < 0:
+                leaves.append(path_length[node])
+                return number(len(leaves) - 1)
+            return f, int(np.searchsorted(thresholds[f], threshold[node])), nested(left[node]), nested(right[node])
+
+        trees.append((nested(0), leaves))
     return {
-        "features": features,
         "thresholds": thresholds,
-        "path_length": node["path_length"][tree, place],
+        "trees": [(root, np.asarray(leaves)) for root, leaves in trees],
         "sample_size": int(nodes["sample_size"].iloc[0]),
     }
 
 
-def mean_path_length(x: np.ndarray, forest: dict) -> np.ndarray:
-    """Mean over trees of each row's path length (depth plus c(leaf size)).
-
-    One tree at a time, as its few nodes and the buffers of a batch then stay in the processor's cache.
-    """
-    m, paths = len(x), forest["path_length"]
-    values, rows = np.ascontiguousarray(x.T).ravel(), np.arange(m)
-    at, value, threshold, left = np.empty(m, np.int64), np.empty(m), np.empty(m), np.empty(m, bool)
-    total = np.zeros(m)
-    for tree in range(len(paths)):
-        place = np.zeros(m, np.int64)
-        for features, thresholds in zip(forest["features"], forest["thresholds"]):
-            (features[tree] * m).take(place, out=at, mode="clip")
-            values.take(np.add(at, rows, out=at), out=value, mode="clip")
-            thresholds[tree].take(place, out=threshold, mode="clip")
-            np.less(value, threshold, out=left)
-            np.add(place, place, out=place)
-            np.add(place, left, out=place)
-        total += paths[tree].take(place, out=value, mode="clip")
-    return total / len(paths)
+def _leaf(node, places: dict[int, np.ndarray]):
+    """The number of the leaf that each row ends in: both sides are worked out, and a mask picks one for each row."""
+    if not isinstance(node, tuple):
+        return node
+    feature, cut, left, right = node
+    left, right = _leaf(left, places), _leaf(right, places)
+    picked = np.less_equal(places[feature], cut).view(np.uint8).astype(right.dtype, copy=False)
+    np.negative(picked, out=picked)  # all bits set where the row goes left
+    picked &= left ^ right
+    picked ^= right
+    return picked
+
+
+def mean_path_length(x: np.ndarray, plan: dict) -> np.ndarray:
+    """Mean over trees of each row's path length (depth plus c(leaf size))."""
+    places = {}
+    for feature, thresholds in plan["thresholds"].items():
+        place = np.searchsorted(thresholds, x[:, feature], side="right")
+        places[feature] = place.astype(np.min_scalar_type(len(thresholds)))
+    total = np.zeros(len(x))
+    for root, leaves in plan["trees"]:
+        total += leaves.take(_leaf(root, places))
+    return total / len(plan["trees"])
+
+
+def gathered(batches: Iterable[pa.RecordBatch], rows: int = ROWS_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at least ``rows``, but for the last."""
+    waiting, count = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        count += batch.num_rows
+        if count >= rows:
+            yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+            waiting, count = [], 0
+    if count:
+        yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
 
 
 def score_anomalies(features: DataFrame, nodes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``(event_id, *keep, raw_score)`` per row of ``features``; the node table is collected (it is small)."""
     spark: SparkSession = features.sparkSession
-    forest = _forest_arrays(nodes.toPandas())
-    shared = spark.sparkContext.broadcast(forest)
+    shared = spark.sparkContext.broadcast(_forest_arrays(nodes.toPandas()))
 
     def score(batches):
-        f = shared.value
-        norm = float(average_path_length([f["sample_size"]])[0]) or 1.0
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
+        plan = shared.value
+        norm = float(average_path_length([plan["sample_size"]])[0]) or 1.0
+        for batch in gathered(batches):
             x = batch["features"].flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
-            s = np.power(2.0, -mean_path_length(x, f) / norm)
+            s = np.power(2.0, -mean_path_length(x, plan) / norm)
             kept = [name for name in batch.schema.names if name != "features"]
             yield pa.RecordBatch.from_arrays([*[batch[name] for name in kept], pa.array(s)], [*kept, "raw_score"])
 
