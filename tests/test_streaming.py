@@ -8,6 +8,7 @@ the batch query over the whole table.
 from __future__ import annotations
 
 import os
+import re
 import shutil
 import tempfile
 
@@ -135,6 +136,21 @@ def test_trailing_count_stream_on_odd_rows_in_five_deliveries(spark, odd_dir):
     assert_same_rows(got, *_rows(queries.trailing_trade_count(spark, odd_dir)), key=["event_id"])
 
 
+def test_recounted_trades_are_not_joined_back(spark, ledger_landing, monkeypatch):
+    """Counted trades carry the span that a batch touched; joining them to it by id read the party log once more."""
+    plans, add = [], changelog.ChangeLog.add
+
+    def noted(log, rows, batch_id):
+        if log.path.endswith("/counts"):
+            plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return add(log, rows, batch_id)
+
+    monkeypatch.setattr(changelog.ChangeLog, "add", noted)
+    tiny_dir, chunks = ledger_landing
+    _run_in_deliveries(spark, tiny_dir, chunks[:1], "ledger_events", streams.stream_trailing_trade_count)
+    assert plans and not [plan for plan in plans if re.search(r"event_id#\d+ = event_id#\d+", plan)]
+
+
 def test_stream_reads_a_table_stored_as_part_files(spark, tiny_dir):
     landing = _landing(tiny_dir)
     ledger = spark.read.parquet(f"{tiny_dir}/ledger_events.parquet")
