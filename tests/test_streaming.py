@@ -188,3 +188,14 @@ def test_batches_are_bounded_by_bytes_not_by_files(spark, tiny_dir, tmp_path, ta
     assert _batches(spark, tiny_dir, tmp_path, table, "whole") == [total]
     parts = _batches(spark, tiny_dir, tmp_path, table, "parts", bytes_per_batch=1)
     assert len(parts) == 4 and sum(parts) == total
+
+
+def test_state_is_written_without_counting_its_rows(spark, tiny_dir, tmp_path):
+    """Counting would look every key up once more. The session's own settings stay as they are."""
+    setting, seen = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", []
+    before = spark.conf.get(setting, None)
+    counts = streams.read_stream(spark, tiny_dir, "case_events").groupBy("case_id").count()
+    writer = counts.writeStream.outputMode("update").foreachBatch(lambda batch, _: seen.append((batch.sparkSession.conf.get(setting, None), batch.count())))
+    streams._run(spark, writer, str(tmp_path / "progress"))
+    assert seen and all(value == "false" and rows for value, rows in seen)
+    assert spark.conf.get(setting, None) == before
