@@ -97,7 +97,7 @@ def _first_object(memo: Column) -> Column:
     An object ends with a brace. If the only closing brace is the last character, nothing can follow the
     object, and most texts need not be parsed to know that.
     """
-    closed = F.instr(memo, "}") == F.length(memo)
+    closed = F.octet_length(F.substring_index(memo, "}", 1)) == F.octet_length(memo) - 1  # cheaper than counting characters
     return F.when(closed | is_whole_object(memo), memo)
 
 
