@@ -8,6 +8,9 @@ executor only recomputes from the last written table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +38,13 @@ def _read(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _at_once(*stages: Callable[[], None]) -> None:
+    """Run stages that do not read each other's outputs side by side, so one fills the cores another leaves idle."""
+    with ThreadPoolExecutor(len(stages)) as pool:
+        for stage in [pool.submit(stage) for stage in stages]:
+            stage.result()
+
+
 # ----------------------------------------------------------------------------- extract
 
 
@@ -79,9 +89,11 @@ def run_clean(spark: SparkSession, out: Outputs, *more: DataFrame) -> None:
     sinks.write_parquet(best, out.checked)  # also counts the rows
     checked = _read(spark, out.checked)
     gold = quality.clean_transactions(checked)
-    sinks.write_silver(gold, out.silver)
-    sinks.publish_gold(gold, out.gold)
-    sinks.write_parquet(quality.quarantined_transactions(checked), out.quarantine)
+    _at_once(
+        lambda: sinks.write_silver(gold, out.silver),
+        lambda: sinks.publish_gold(gold, out.gold),
+        lambda: sinks.write_parquet(quality.quarantined_transactions(checked), out.quarantine),
+    )
     counted = spark.createDataFrame([counts.get], quality.COUNTED)
     sinks.write_json(quality.quality_summary(counted), out.quality_report)
 
@@ -343,11 +355,18 @@ def nightly_desk_run(spark: SparkSession, tables_dir: str, use_model: bool = Fal
     out = Outputs(spark, tables_dir, "nightly_model" if use_model else "nightly")
     run_extract(spark, tables_dir, out)
     run_clean(spark, out)
-    run_flash(spark, tables_dir, out, _read(spark, out.gold))
-    run_tax(spark, out, _read(spark, out.gold))
-    run_aml(spark, tables_dir, out, _read(spark, out.gold), use_model=use_model)
-    run_case_intake(spark, out)
-    run_cases(spark, tables_dir, out)
+    gold = _read(spark, out.gold)
+
+    def alerts_and_cases() -> None:
+        run_aml(spark, tables_dir, out, gold, use_model=use_model)
+        run_case_intake(spark, out)
+
+    _at_once(
+        alerts_and_cases,
+        lambda: run_tax(spark, out, gold),
+        lambda: run_flash(spark, tables_dir, out, gold),
+        lambda: run_cases(spark, tables_dir, out),
+    )
     sinks.write_json(_summaries(spark, out), out.run_metrics)
     return spark.read.schema(_summaries(spark, out).schema).json(out.run_metrics)
 
