@@ -334,9 +334,11 @@ def gold_table_reports(spark: SparkSession, tables_dir: str, table: str) -> Data
     ``tax`` and ``aml`` (on the stand-in score); the reports behind them are written.
     """
     out, gold = Outputs(spark, tables_dir, f"gold_table_reports/{table}"), spark.table(table)
-    run_flash(spark, tables_dir, out, gold)
-    run_tax(spark, out, gold)
-    run_aml(spark, tables_dir, out, gold, use_model=False)
+    _at_once(
+        lambda: run_flash(spark, tables_dir, out, gold),
+        lambda: run_tax(spark, out, gold),
+        lambda: run_aml(spark, tables_dir, out, gold, use_model=False),
+    )
     return _analyses(spark, out)
 
 
